@@ -53,11 +53,12 @@ def drop_all_null_columns(df: DataFrame) -> DataFrame:
     return df.drop(*empty)
 
 
-def cast_and_rename(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
+def cast_and_rename(raw: DataFrame, pattern: str = DATE_PATTERN, keep=()) -> DataFrame:
     """Select, type and rename the 25 raw columns into the cleaned layout.
 
     Raw names match case-insensitively. An absent optional column becomes a typed
-    NULL; an absent identity or validity column raises. Extra columns are dropped.
+    NULL; an absent identity or validity column raises. Other columns are dropped,
+    except those named in ``keep``, which follow unchanged.
     """
     by_upper = {c.upper(): c for c in raw.columns}
     missing = [r for r in REQUIRED_RAW if r not in by_upper]
@@ -77,7 +78,7 @@ def cast_and_rename(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
         if name == "OrderDate":
             e = parse_order_date(e, pattern)
         exprs.append(e.alias(name))
-    return raw.select(*exprs)
+    return raw.select(*exprs, *[_q(c) for c in keep])
 
 
 def fill_numeric(df: DataFrame, columns=NUMERIC_FILL_COLUMNS, value=0) -> DataFrame:

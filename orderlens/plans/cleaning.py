@@ -33,9 +33,10 @@ from orderlens.schema import (
 )
 
 
-def typed_order_lines(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
+def typed_order_lines(raw: DataFrame, pattern: str = DATE_PATTERN, keep=()) -> DataFrame:
     """Typed, renamed and filled order lines; neither deduplicated nor validated."""
-    return raw.transform(cast_and_rename, pattern).transform(fill_numeric).transform(fill_string)
+    return (raw.transform(cast_and_rename, pattern, keep)
+            .transform(fill_numeric).transform(fill_string))
 
 
 def enrich(valid_lines: DataFrame, margin: float = PROFIT_MARGIN) -> DataFrame:

@@ -1,0 +1,137 @@
+"""A committed, resumable table of current order lines fed by the order-line feed.
+
+Layout under ``root``::
+
+    snapshots/seq=N/    the current lines after commit N (cleaned columns + version)
+    quarantine/seq=N/   invalid messages of commit N, with feed_id and reason
+    _commits/seq=N/     one JSON row: last applied batch_no and stream epoch
+
+A commit is complete once its marker exists; the marker is written last. A run
+that stops before writing it leaves an unreferenced snapshot that the next
+attempt overwrites, so restarting neither skips nor repeats a batch. Because the
+merge keeps the newest version of each key, re-applying already-merged messages
+changes nothing either.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.errors import AnalysisException
+
+from orderlens.operators.feed import (
+    feed_messages,
+    invalid_messages,
+    latest_valid_versions,
+    merge_line_versions,
+    with_no_version,
+)
+from orderlens.schema import CLEAN_COLUMNS, DATE_PATTERN, PROFIT_MARGIN
+
+COMMIT_SCHEMA = StructType([StructField("last_batch", LongType(), True),
+                            StructField("epoch", LongType(), True)])
+
+
+@dataclass(frozen=True)
+class Commit:
+    seq: int
+    last_batch: int | None
+    epoch: int | None
+
+
+class LineStore:
+    """Current cleaned lines with per-commit progress, stored under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, margin: float = PROFIT_MARGIN,
+                 pattern: str = DATE_PATTERN):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.margin = margin
+        self.pattern = pattern
+
+    def _path(self, kind: str, seq: int) -> str:
+        return f"{self.root}/{kind}/seq={seq}"
+
+    def last_commit(self) -> Commit | None:
+        """The newest complete commit, or None for a fresh store."""
+        try:
+            markers = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+            row = markers.where(F.col("seq").isNotNull()).orderBy(F.desc("seq")).first()
+        except AnalysisException:
+            return None
+        if row is None:
+            return None
+        return Commit(int(row["seq"]), row["last_batch"], row["epoch"])
+
+    def _commit(self, seq: int, last_batch: int | None, epoch: int | None) -> Commit:
+        marker = self.spark.createDataFrame([(last_batch, epoch)], COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("overwrite").json(self._path("_commits", seq))
+        return Commit(seq, last_batch, epoch)
+
+    def snapshot(self, commit: Commit | None = None) -> DataFrame:
+        """Stored lines of a commit, version columns included."""
+        commit = commit or self.last_commit()
+        if commit is None:
+            raise RuntimeError(f"no committed lines under {self.root}")
+        return self.spark.read.parquet(self._path("snapshots", commit.seq))
+
+    def current(self) -> DataFrame:
+        """The current cleaned lines (28 columns)."""
+        return self.snapshot().select(*CLEAN_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """Invalid messages of every commit so far."""
+        return self.spark.read.parquet(f"{self.root}/quarantine")
+
+    def initialize(self, lines: DataFrame) -> Commit:
+        """Store the starting lines as commit 0 unless the store already has commits."""
+        done = self.last_commit()
+        if done is not None:
+            return done
+        with_no_version(lines.select(*CLEAN_COLUMNS)).write.mode("overwrite").parquet(
+            self._path("snapshots", 0))
+        return self._commit(0, None, None)
+
+    def apply(self, feed_rows: DataFrame, last_batch: int | None = None,
+              epoch: int | None = None) -> Commit:
+        """Merge one slice of feed rows as the next commit.
+
+        ``last_batch`` and ``epoch`` are recorded with the data; an ``epoch`` at or
+        below the last committed one is skipped (a replayed stream micro-batch).
+        """
+        done = self.last_commit()
+        if done is None:
+            raise RuntimeError("initialize the store before applying feed rows")
+        if epoch is not None and done.epoch is not None and epoch <= done.epoch:
+            return done
+        seq = done.seq + 1
+        messages = feed_messages(feed_rows, self.pattern)
+        newest = latest_valid_versions(messages, self.margin)
+        merged = merge_line_versions(self.snapshot(done), newest)
+        merged.write.mode("overwrite").parquet(self._path("snapshots", seq))
+        invalid_messages(messages).write.mode("overwrite").parquet(self._path("quarantine", seq))
+        batch = last_batch if last_batch is not None else done.last_batch
+        return self._commit(seq, batch, epoch if epoch is not None else done.epoch)
+
+    def apply_feed(self, feed: DataFrame, through_batch: int | None = None) -> Commit:
+        """Apply the feed batches after the last committed one, up to ``through_batch``.
+
+        The pending batches are merged in one commit; since the merge keeps the
+        newest version per key, that equals applying them one at a time in
+        batch_no order.
+        """
+        done = self.last_commit()
+        if done is None:
+            raise RuntimeError("initialize the store before applying feed rows")
+        pending = feed
+        if done.last_batch is not None:
+            pending = pending.where(F.col("batch_no") > F.lit(done.last_batch))
+        if through_batch is not None:
+            pending = pending.where(F.col("batch_no") <= F.lit(through_batch))
+        top = pending.agg(F.max("batch_no").alias("b")).first()["b"]
+        if top is None:
+            return done
+        return self.apply(pending, last_batch=int(top))
