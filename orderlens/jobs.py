@@ -24,6 +24,7 @@ from orderlens.plans.batch import sales_report_batch as run_sales_report_batch
 from orderlens.plans.feed_store import LineStore
 from orderlens.plans.report_set import build_reports, report_set, summarise_reports
 from orderlens.plans.sql_reports import JOB_VIEW, sql_report_set
+from orderlens.schema import NULL_TOKENS, RAW_COLUMNS
 from orderlens.sinks import writers as W
 from orderlens.sources.csv_lines import malformed_csv_lines, scan_csv_lines
 from orderlens.sources.null_tokens import null_tokens
@@ -440,3 +441,214 @@ def refresh_reports_after_merge(spark, data_dir):
     store = _line_store(spark, data_dir, "refresh_reports_after_merge")
     store.apply_feed(feed(spark, data_dir))
     return publish_reports(store.current(), _store(spark, "refresh_reports_after_merge"))
+
+
+# --- reference SQL ---------------------------------------------------------
+# DuckDB statements over views named like the tables of the data folder. Each
+# states what the job of the same name returns; tests compare the two.
+
+_CLEAN = PC.CLEAN_ORDER_LINES_SQL
+
+
+def _with(relations: dict[str, str], body: str) -> str:
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in relations.items())
+    return f"WITH {ctes}\n{body}"
+
+
+def _money(c: str, places: int = 2) -> str:
+    return f"CAST(round(sum(CAST({c} AS DECIMAL(28,8))), {places}) AS DOUBLE)"
+
+
+def _summary(name: str, relation: str, measure: str) -> str:
+    return (f"SELECT '{name}' AS report_name, CAST(count(*) AS BIGINT) AS row_count, "
+            f"COALESCE({_money(measure, 4)}, 0.0) AS measure_total FROM {relation}")
+
+
+_REPORT_RELATIONS = {
+    "monthly": R.MONTHLY_SALES_BY_REGION_SQL,
+    "top": R.TOP_10_CUSTOMERS_BY_PROFIT_SQL,
+    "categories": R.CATEGORY_WISE_AVG_DISCOUNT_SQL,
+    "above": R.SALES_ABOVE_THRESHOLD_SQL,
+    "profitable": R.PROFITABLE_CATEGORIES_SQL,
+    "high_discount": R.CUSTOMERS_HIGH_DISCOUNT_SQL,
+}
+_REPORT_SUMMARY_SQL = "\nUNION ALL\n".join([
+    _summary("monthly_sales_by_region", "monthly", "TotalSales"),
+    _summary("top_10_customers_by_profit", "top", "TotalProfit"),
+    _summary("category_wise_avg_discount", "categories", "AverageDiscount"),
+    _summary("sales_above_threshold", "above", "Sales"),
+    _summary("profitable_categories", "profitable", "TotalProfit"),
+    _summary("customers_high_discount", "high_discount", "AverageDiscountUsed"),
+])
+_FLAT_SUMMARY_SQL = "\nUNION ALL\n".join([
+    _summary("top_10_customers_by_profit", "top", "TotalProfit"),
+    _summary("category_wise_avg_discount", "categories", "AverageDiscount"),
+    _summary("profitable_categories", "profitable", "TotalProfit"),
+    _summary("customers_high_discount", "high_discount", "AverageDiscountUsed"),
+])
+
+
+def _over_lines(body: str, lines_sql: str = _CLEAN) -> str:
+    return _with({"lines": lines_sql}, body)
+
+
+def _over_reports(body: str, lines_sql: str = _CLEAN) -> str:
+    return _with({"lines": lines_sql, **_REPORT_RELATIONS,
+                  "all_countries": MONTHLY_ALL_COUNTRIES_BODY}, body)
+
+
+MONTHLY_ALL_COUNTRIES_BODY = f"""
+SELECT SalesYear, SalesMonth, {_money('TotalSales')} AS TotalSales
+FROM monthly GROUP BY SalesYear, SalesMonth ORDER BY SalesYear, SalesMonth
+"""
+_LABEL_SQL = ("CASE WHEN length(CustomerName) > 20 THEN substring(CustomerName, 1, 20) || '...' "
+              "ELSE CustomerName END")
+_PERCENT_SQL = "CAST(CAST(AverageDiscount * 100 AS DECIMAL(20,2)) AS VARCHAR)"
+_CURRENCY_SQL = ("'$' || format('{:,.2f}', "
+                 "CAST(round(CAST(Sales AS DECIMAL(28,8)), 2) AS DOUBLE))")
+_PERIOD_SQL = "printf('%04d-%02d', SalesYear, SalesMonth)"
+_STORED_TOP = "(SELECT * FROM top ORDER BY TotalProfit DESC, CustomerName LIMIT 10)"
+
+_TOKEN_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+NULL_TOKENS_SQL = "SELECT " + ", ".join(
+    (f"CASE WHEN {c.raw_name} IN ({_TOKEN_LIST}) "
+     f"THEN NULL ELSE {c.raw_name} END AS {c.raw_name}") if c.dtype.typeName() == "string" else
+    (f"CASE WHEN isnan({c.raw_name}) THEN NULL ELSE {c.raw_name} END AS {c.raw_name}")
+    if c.dtype.typeName() == "double" else c.raw_name
+    for c in RAW_COLUMNS
+) + " FROM order_lines_raw"
+
+MONTHLY_SALES_BY_REGION_SQL = _over_lines(R.MONTHLY_SALES_BY_REGION_SQL)
+MONTHLY_SALES_TEXT_KEYS_SQL = _over_lines(R.MONTHLY_SALES_TEXT_KEYS_SQL)
+CATEGORY_WISE_AVG_DISCOUNT_SQL = _over_lines(R.CATEGORY_WISE_AVG_DISCOUNT_SQL)
+PROFITABLE_CATEGORIES_SQL = _over_lines(R.PROFITABLE_CATEGORIES_SQL)
+CUSTOMERS_HIGH_DISCOUNT_SQL = _over_lines(R.CUSTOMERS_HIGH_DISCOUNT_SQL)
+SALES_ABOVE_THRESHOLD_SQL = _over_lines(R.SALES_ABOVE_THRESHOLD_SQL)
+TOP_10_CUSTOMERS_BY_PROFIT_SQL = _over_lines(R.TOP_10_CUSTOMERS_BY_PROFIT_SQL)
+REPORT_SET_SQL = _over_reports(_REPORT_SUMMARY_SQL)
+SINK_PARQUET_FLAT_SQL = _over_reports(_FLAT_SUMMARY_SQL)
+SINK_PARQUET_BY_DATE_SQL = _over_reports(
+    "SELECT *, CAST(year(OrderDate) AS INTEGER) AS year, CAST(month(OrderDate) AS INTEGER) AS month "
+    "FROM above")
+
+MONTHLY_SALES_FOR_COUNTRY_SQL = _over_reports(
+    "SELECT SalesYear, SalesMonth, TotalSales FROM monthly WHERE Country = "
+    + "'" + EXAMPLE_COUNTRY.replace("'", "''") + "' ORDER BY SalesYear, SalesMonth")
+MONTHLY_SALES_ALL_COUNTRIES_SQL = _over_reports("SELECT * FROM all_countries ORDER BY 1, 2")
+MONTHLY_SALES_GRANULAR_SQL = _over_reports(
+    "SELECT * FROM monthly ORDER BY SalesYear, SalesMonth, Country")
+KPI_TOTAL_SALES_SQL = _over_reports(f"SELECT {_money('TotalSales')} AS total_sales FROM monthly")
+KPI_TOTAL_PROFIT_SQL = _over_reports(
+    f"SELECT {_money('TotalProfit')} AS total_profit FROM profitable")
+KPI_AVG_DISCOUNT_SQL = _over_reports(
+    "SELECT CAST(avg(CAST(AverageDiscount AS DECIMAL(28,8))) AS DOUBLE) AS avg_discount "
+    "FROM categories")
+KPI_TOTAL_ORDERS_SQL = _over_lines(
+    "SELECT CAST(count(*) AS BIGINT) AS order_lines, "
+    "CAST(count(DISTINCT OrderNumber) AS BIGINT) AS distinct_orders FROM lines")
+KPI_CARDS_SQL = _over_reports(f"""
+SELECT CASE WHEN s IS NULL OR s = 0 THEN 'N/A' ELSE printf('%.1fM', s / 1000000.0) END AS totalSales,
+       CASE WHEN p IS NULL OR p = 0 THEN 'N/A' ELSE printf('%.1fM', p / 1000000.0) END AS totalProfit,
+       CASE WHEN a IS NULL OR a = 0 THEN 'N/A' ELSE printf('%.1f%%', a * 100.0) END AS avgDiscount,
+       format('{{:,}}', n) AS totalOrders
+FROM (SELECT (SELECT {_money('TotalSales')} FROM monthly) AS s,
+             (SELECT {_money('TotalProfit')} FROM profitable) AS p,
+             (SELECT CAST(avg(CAST(AverageDiscount AS DECIMAL(28,8))) AS DOUBLE) FROM categories) AS a,
+             (SELECT count(*) FROM lines) AS n) k
+""")
+HIGH_VALUE_ORDERS_SQL = _over_reports(
+    "SELECT OrderNumber, CustomerName, Sales FROM above "
+    "ORDER BY Sales DESC, OrderNumber NULLS LAST, CustomerName")
+STORED_TOP_CUSTOMERS_SQL = _over_reports(f"SELECT * FROM {_STORED_TOP} t")
+STORED_CATEGORY_DISCOUNTS_SQL = _over_reports(
+    "SELECT * FROM categories ORDER BY AverageDiscount DESC, ProductLine")
+STORED_PROFITABLE_CATEGORIES_SQL = _over_reports(
+    "SELECT * FROM profitable ORDER BY TotalProfit DESC, ProductLine")
+MONTHLY_SALES_HEAD_SQL = _over_reports(
+    "SELECT * FROM monthly ORDER BY SalesYear, SalesMonth, TotalSales DESC, Country LIMIT 50")
+COUNTRY_OPTIONS_SQL = _over_reports(
+    "SELECT Country FROM (SELECT Country FROM monthly UNION SELECT 'All Countries') c "
+    "ORDER BY Country")
+MONTHLY_SERIES_LABELS_SQL = _over_reports(
+    f"SELECT {_PERIOD_SQL} AS Period, TotalSales FROM all_countries ORDER BY Period")
+CUSTOMER_LABELS_SQL = _over_lines(
+    f"SELECT CustomerName, {_LABEL_SQL} AS label FROM (SELECT DISTINCT CustomerName FROM lines) c")
+DISCOUNT_PERCENT_SQL = _over_reports(
+    f"SELECT ProductLine, {_PERCENT_SQL} AS discount_percent FROM categories")
+CURRENCY_LABELS_SQL = _over_reports(
+    f"SELECT Sales, {_CURRENCY_SQL} AS label FROM (SELECT DISTINCT Sales FROM above) s")
+TOP_CUSTOMERS_CHART_SQL = _over_reports(
+    f"SELECT CustomerName, {_LABEL_SQL} AS label, TotalProfit FROM {_STORED_TOP} t "
+    "ORDER BY TotalProfit DESC, CustomerName")
+CATEGORY_DISCOUNT_CHART_SQL = _over_reports(
+    f"SELECT ProductLine, AverageDiscount, {_PERCENT_SQL} AS discount_percent, "
+    f"{_PERCENT_SQL} || '%' AS tooltip FROM categories ORDER BY AverageDiscount DESC, ProductLine")
+HIGH_VALUE_ORDERS_TABLE_SQL = _over_reports(
+    f"SELECT OrderNumber, CustomerName, Sales, {_CURRENCY_SQL} AS sales_label FROM above "
+    "ORDER BY Sales DESC, OrderNumber NULLS LAST, CustomerName")
+COUNTRY_SERIES_LABELS_SQL = _over_reports(
+    f"SELECT Country, {_PERIOD_SQL} AS Period, TotalSales FROM monthly ORDER BY Country, Period")
+
+_MONTHLY_REQUESTS = ("(SELECT request_id, country FROM dashboard_requests "
+                     "WHERE endpoint = '/api/monthly_sales')")
+ANSWER_MONTHLY_SALES_REQUESTS_SQL = _over_reports(f"""
+SELECT r.request_id, m.SalesYear, m.SalesMonth, m.Country, m.TotalSales
+FROM {_MONTHLY_REQUESTS} r JOIN monthly m ON r.country IS NULL
+UNION ALL
+SELECT r.request_id, a.SalesYear, a.SalesMonth, 'All Countries' AS Country, a.TotalSales
+FROM {_MONTHLY_REQUESTS} r JOIN all_countries a ON r.country = 'All Countries'
+UNION ALL
+SELECT r.request_id, m.SalesYear, m.SalesMonth, r.country AS Country, m.TotalSales
+FROM {_MONTHLY_REQUESTS} r JOIN monthly m ON m.Country = r.country AND r.country <> 'All Countries'
+""")
+DASHBOARD_REQUEST_ANSWERS_SQL = _over_reports("""
+SELECT request_id, endpoint, CAST(CASE endpoint
+    WHEN '/api/kpis' THEN 1
+    WHEN '/api/monthly_sales' THEN CASE
+        WHEN d.country IS NULL THEN (SELECT count(*) FROM monthly)
+        WHEN d.country = 'All Countries' THEN (SELECT count(*) FROM all_countries)
+        ELSE (SELECT count(*) FROM monthly m WHERE m.Country = d.country) END
+    WHEN '/api/top_customers' THEN (SELECT count(*) FROM (SELECT * FROM top LIMIT 10) t)
+    WHEN '/api/category_discounts' THEN (SELECT count(*) FROM categories)
+    WHEN '/api/profitable_categories' THEN (SELECT count(*) FROM profitable)
+    WHEN '/api/high_value_orders' THEN (SELECT count(*) FROM above)
+  END AS BIGINT) AS record_count
+FROM dashboard_requests d
+""")
+
+# Feed: distinct messages, cleaned; the newest valid version per key.
+_FEED_MESSAGES_SQL = ("SELECT * EXCLUDE (copy_rank) FROM (SELECT *, row_number() OVER "
+                      "(PARTITION BY feed_id) AS copy_rank FROM order_line_feed) f WHERE copy_rank = 1")
+_FEED_TYPED_SQL = PC.duck_typed_select("messages", keep=("feed_id", "batch_no", "arrived_at"))
+_FEED_NEWEST_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY OrderNumber, OrderLineNumber, ProductCode
+                               ORDER BY arrived_at DESC, feed_id DESC) AS version_rank
+  FROM typed WHERE {PC.VALID_SQL}) v
+WHERE version_rank = 1
+"""
+_STREAM_LINES_SQL = _with(
+    {"messages": _FEED_MESSAGES_SQL, "typed": _FEED_TYPED_SQL, "newest": _FEED_NEWEST_SQL},
+    PC.duck_enrich("newest"))
+_UPSERT_LINES_SQL = _with({"base": _CLEAN, "incoming": _STREAM_LINES_SQL}, """
+SELECT * FROM incoming
+UNION ALL
+SELECT * FROM base b WHERE NOT EXISTS (
+  SELECT 1 FROM incoming n WHERE n.OrderNumber IS NOT DISTINCT FROM b.OrderNumber
+    AND n.OrderLineNumber = b.OrderLineNumber AND n.ProductCode = b.ProductCode)
+""")
+
+FEED_REDELIVERY_DEDUP_SQL = _FEED_MESSAGES_SQL
+FEED_BATCH_AUDIT_SQL = _with({"messages": _FEED_MESSAGES_SQL, "typed": _FEED_TYPED_SQL}, f"""
+SELECT a.batch_no, a.rows, b.messages, b.invalid_messages, a.first_arrival, a.last_arrival
+FROM (SELECT batch_no, CAST(count(*) AS BIGINT) AS rows, min(arrived_at) AS first_arrival,
+             max(arrived_at) AS last_arrival FROM order_line_feed GROUP BY batch_no) a
+JOIN (SELECT batch_no, CAST(count(*) AS BIGINT) AS messages,
+             CAST(count(*) FILTER (WHERE NOT {PC.VALID_SQL}) AS BIGINT) AS invalid_messages
+      FROM typed GROUP BY batch_no) b ON a.batch_no = b.batch_no
+ORDER BY a.batch_no
+""")
+INCREMENTAL_ORDER_LINE_UPSERT_SQL = _UPSERT_LINES_SQL
+RESUME_FEED_AFTER_STOP_SQL = _UPSERT_LINES_SQL
+REFRESH_REPORTS_AFTER_MERGE_SQL = _over_reports(_REPORT_SUMMARY_SQL, _UPSERT_LINES_SQL)
+STREAMING_CLEAN_ORDER_LINES_SQL = _STREAM_LINES_SQL

@@ -79,56 +79,102 @@ def cleaning_audit(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating the same results over a view
 # ``order_lines_raw``; tests compare the Spark plans with it.
 
-def _duck_typed_select(source: str) -> str:
+_DATE_SQL = ("CASE WHEN regexp_full_match({c}, "
+             "'[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}') "
+             "THEN CAST(try_strptime({c}, '%m/%d/%Y %H:%M') AS DATE) END")
+
+
+def duck_parse_date(column: str) -> str:
+    """SQL expression parsing a month-first date text as ``parse_order_date`` does."""
+    return _DATE_SQL.format(c=column)
+
+
+def duck_typed_select(source: str, fill: bool = True, fill_text: bool = True,
+                      keep=()) -> str:
+    """SQL selecting the cleaned layout from raw columns, optionally filled."""
     cols = []
     for name in CLEAN_ORDER:
         spec = BY_CLEAN_NAME[name]
         raw = spec.raw_name
         if name == "OrderDate":
-            e = ("CASE WHEN regexp_full_match(ORDERDATE, "
-                 "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}') "
-                 "THEN CAST(try_strptime(ORDERDATE, '%m/%d/%Y %H:%M') AS DATE) END")
-        elif name in NUMERIC_FILL_COLUMNS and spec.dtype == DOUBLE:
+            e = duck_parse_date(raw)
+        elif fill and name in NUMERIC_FILL_COLUMNS and spec.dtype == DOUBLE:
             e = f"CASE WHEN {raw} IS NULL OR isnan({raw}) THEN 0.0 ELSE {raw} END"
-        elif name in NUMERIC_FILL_COLUMNS:
+        elif fill and name in NUMERIC_FILL_COLUMNS:
             e = f"COALESCE({raw}, 0)"
-        elif name in STRING_FILL_COLUMNS:
+        elif fill and fill_text and name in STRING_FILL_COLUMNS:
             e = f"COALESCE({raw}, 'N/A')"
         else:
             e = raw
         cols.append(f"{e} AS {name}")
+    cols += list(keep)
     return "SELECT " + ",\n  ".join(cols) + f"\nFROM {source}"
 
 
-_VALID_SQL = "(OrderDate IS NOT NULL AND Sales >= 0 AND QuantityOrdered > 0 AND MSRP > 0)"
+VALID_SQL = "(OrderDate IS NOT NULL AND Sales >= 0 AND QuantityOrdered > 0 AND MSRP > 0)"
+REASON_SQL = ("CASE WHEN OrderDate IS NULL THEN 'date' WHEN Sales < 0 THEN 'sales' "
+              "WHEN QuantityOrdered <= 0 THEN 'quantity' WHEN MSRP <= 0 THEN 'msrp' END")
 _SURVIVOR_ORDER_SQL = ", ".join(
     ["is_valid DESC", "Sales DESC"]
     + [f"{c} ASC NULLS LAST" for c in CLEAN_ORDER if c not in LINE_KEY and c != "Sales"])
-_CLEAN_LIST = ", ".join(CLEAN_ORDER)
+CLEAN_LIST = ", ".join(CLEAN_ORDER)
+DISCOUNT_SQL = ("greatest(CAST(0.0 AS DOUBLE), 1 - Sales / "
+                "NULLIF(CAST(QuantityOrdered AS BIGINT) * CAST(MSRP AS BIGINT), 0))")
+
+
+def duck_enrich(source: str, extra: str = "") -> str:
+    """SQL adding DISCOUNT, COMMISSION and Profit (margin 0.30) to validated lines."""
+    tail = f", {extra}" if extra else ""
+    return f"""
+SELECT {CLEAN_LIST}, DISCOUNT, CAST(0.0 AS DOUBLE) AS COMMISSION,
+       Sales * (1 - DISCOUNT) * CAST(0.30 AS DOUBLE) AS Profit{tail}
+FROM (SELECT *, {DISCOUNT_SQL} AS DISCOUNT FROM {source}) d
+"""
+
 
-TYPED_ORDER_LINES_SQL = _duck_typed_select("order_lines_raw")
+CAST_AND_RENAME_SQL = duck_typed_select("order_lines_raw", fill=False)
+FILL_NUMERIC_SQL = duck_typed_select("order_lines_raw", fill_text=False)
+TYPED_ORDER_LINES_SQL = duck_typed_select("order_lines_raw")
 
 RANKED_ORDER_LINES_SQL = f"""
 SELECT *, row_number() OVER (PARTITION BY OrderNumber, OrderLineNumber, ProductCode
                              ORDER BY {_SURVIVOR_ORDER_SQL}) AS survivor_rank
-FROM (SELECT *, {_VALID_SQL} AS is_valid FROM ({TYPED_ORDER_LINES_SQL}) t) f
+FROM (SELECT *, {VALID_SQL} AS is_valid FROM ({TYPED_ORDER_LINES_SQL}) t) f
 """
 
 DEDUP_ORDER_LINES_SQL = f"""
-SELECT {_CLEAN_LIST} FROM ({RANKED_ORDER_LINES_SQL}) r WHERE survivor_rank = 1
+SELECT {CLEAN_LIST} FROM ({RANKED_ORDER_LINES_SQL}) r WHERE survivor_rank = 1
 """
 
-CLEAN_ORDER_LINES_SQL = f"""
-SELECT {_CLEAN_LIST}, DISCOUNT, CAST(0.0 AS DOUBLE) AS COMMISSION,
-       Sales * (1 - DISCOUNT) * CAST(0.30 AS DOUBLE) AS Profit
-FROM (
-  SELECT *, greatest(CAST(0.0 AS DOUBLE),
-                     1 - Sales / NULLIF(CAST(QuantityOrdered AS BIGINT) * CAST(MSRP AS BIGINT), 0)) AS DISCOUNT
-  FROM ({RANKED_ORDER_LINES_SQL}) r
-  WHERE survivor_rank = 1 AND is_valid
-) d
+DUPLICATE_ORDER_LINES_SQL = f"""
+SELECT {CLEAN_LIST} FROM ({RANKED_ORDER_LINES_SQL}) r WHERE survivor_rank > 1
 """
 
+INVALID_ORDER_LINES_SQL = f"""
+SELECT {CLEAN_LIST}, {REASON_SQL} AS reason
+FROM ({RANKED_ORDER_LINES_SQL}) r WHERE survivor_rank = 1 AND NOT is_valid
+"""
+
+FILTER_VALID_SQL = f"SELECT * FROM ({TYPED_ORDER_LINES_SQL}) t WHERE {VALID_SQL}"
+
+VALID_DEDUPLICATED_SQL = f"""
+SELECT {CLEAN_LIST} FROM ({RANKED_ORDER_LINES_SQL}) r WHERE survivor_rank = 1 AND is_valid
+"""
+
+DERIVE_DISCOUNT_SQL = f"""
+SELECT *, {DISCOUNT_SQL} AS DISCOUNT FROM ({VALID_DEDUPLICATED_SQL}) v
+"""
+
+DEFAULT_COMMISSION_SQL = f"""
+SELECT *, CAST(0.0 AS DOUBLE) AS COMMISSION FROM ({VALID_DEDUPLICATED_SQL}) v
+"""
+
+DERIVE_PROFIT_SQL = f"""
+SELECT *, Sales * (1 - DISCOUNT) * CAST(0.30 AS DOUBLE) AS Profit FROM ({DERIVE_DISCOUNT_SQL}) d
+"""
+
+CLEAN_ORDER_LINES_SQL = duck_enrich(f"({VALID_DEDUPLICATED_SQL}) v")
+
 CLEANING_AUDIT_SQL = f"""
 WITH r AS ({RANKED_ORDER_LINES_SQL})
 SELECT CAST(count(*) AS BIGINT) AS input_rows,
@@ -137,3 +183,19 @@ SELECT CAST(count(*) AS BIGINT) AS input_rows,
        CAST(count(*) FILTER (WHERE survivor_rank = 1 AND is_valid) AS BIGINT) AS clean_rows
 FROM r
 """
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+    f"CAST(count(*) AS BIGINT) AS row_count FROM order_lines_raw"
+    for c in [spec.raw_name for spec in BY_CLEAN_NAME.values()])
+
+PARSE_ORDER_DATE_SQL = f"""
+SELECT ORDERDATE, {duck_parse_date('ORDERDATE')} AS OrderDate
+FROM (SELECT DISTINCT ORDERDATE FROM order_lines_raw) d
+"""
+
+CALENDAR_PARTS_SQL = f"""
+SELECT OrderDate, CAST(year(OrderDate) AS INTEGER) AS SalesYear,
+       CAST(month(OrderDate) AS INTEGER) AS SalesMonth
+FROM (SELECT DISTINCT OrderDate FROM ({CLEAN_ORDER_LINES_SQL}) c) d
+"""
