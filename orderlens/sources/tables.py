@@ -1,8 +1,41 @@
-"""Parquet tables of a data folder, one ``<name>.parquet`` per table."""
+"""Parquet tables of a data folder, one ``<name>.parquet`` per table.
+
+The project's tables are read with their declared schemas, so opening a table
+runs no schema-inference job over file footers; column pruning and filters
+still reach the scan.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    BinaryType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from orderlens.schema import FEED_SCHEMA, RAW_SCHEMA
+
+CSV_LINES_SCHEMA = StructType([
+    StructField("file_name", StringType(), True),
+    StructField("line_number", LongType(), True),
+    StructField("line", BinaryType(), True),
+])
+REQUESTS_SCHEMA = StructType([
+    StructField("request_id", LongType(), True),
+    StructField("requested_at", TimestampType(), True),
+    StructField("endpoint", StringType(), True),
+    StructField("country", StringType(), True),
+])
+TABLE_SCHEMAS = {
+    "order_lines_raw": RAW_SCHEMA,
+    "order_line_feed": FEED_SCHEMA,
+    "order_csv_lines": CSV_LINES_SCHEMA,
+    "dashboard_requests": REQUESTS_SCHEMA,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -10,5 +43,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one table of a data folder, with its declared schema when it has one."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
