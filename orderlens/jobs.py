@@ -30,6 +30,9 @@ from orderlens.sources.csv_lines import malformed_csv_lines, scan_csv_lines
 from orderlens.sources.null_tokens import null_tokens
 from orderlens.sources.reports import scan_report
 from orderlens.sources.tables import read_table
+from orderlens.streaming import feed_stream as ST
+from orderlens.streaming.feed_stream import FeedStreamSink, read_feed_stream, run_feed_stream
+from orderlens.streaming.watermarked import run_watermarked
 from orderlens.workspace import run_database, run_folder
 
 EXAMPLE_COUNTRY = "Côte d'Ivoire"
@@ -443,6 +446,52 @@ def refresh_reports_after_merge(spark, data_dir):
     return publish_reports(store.current(), _store(spark, "refresh_reports_after_merge"))
 
 
+
+# --- streaming -------------------------------------------------------------
+
+FEED_FILES = "order_line_feed.parquet"
+
+
+def _streamed(spark, data_dir, job) -> FeedStreamSink:
+    folder = run_folder(spark, job)
+    return run_feed_stream(read_feed_stream(spark, data_dir, FEED_FILES),
+                           f"{folder}/lines", f"{folder}/checkpoint")
+
+
+def streaming_clean_order_lines(spark, data_dir):
+    return _streamed(spark, data_dir, "streaming_clean_order_lines").store.current()
+
+
+def streaming_monthly_sales_by_region(spark, data_dir):
+    return ST.monthly_sales(_streamed(spark, data_dir, "streaming_monthly_sales").states())
+
+
+def streaming_top_customers_by_profit(spark, data_dir):
+    return ST.top_customers(_streamed(spark, data_dir, "streaming_top_customers").states())
+
+
+def streaming_high_value_lines(spark, data_dir):
+    return ST.high_value_lines(_streamed(spark, data_dir, "streaming_high_value_lines"))
+
+
+def streaming_category_avg_discount(spark, data_dir):
+    return ST.category_avg_discount(
+        _streamed(spark, data_dir, "streaming_category_avg_discount").states())
+
+
+def streaming_kpis(spark, data_dir):
+    return ST.kpis(_streamed(spark, data_dir, "streaming_kpis").states())
+
+
+def streaming_cleaning_audit(spark, data_dir):
+    return ST.cleaning_audit(_streamed(spark, data_dir, "streaming_cleaning_audit"))
+
+
+def streaming_monthly_sales_watermarked(spark, data_dir):
+    folder = run_folder(spark, "streaming_monthly_sales_watermarked")
+    return run_watermarked(read_feed_stream(spark, data_dir, FEED_FILES),
+                           f"{folder}/monthly", f"{folder}/checkpoint")
+
 # --- reference SQL ---------------------------------------------------------
 # DuckDB statements over views named like the tables of the data folder. Each
 # states what the job of the same name returns; tests compare the two.
@@ -652,3 +701,26 @@ INCREMENTAL_ORDER_LINE_UPSERT_SQL = _UPSERT_LINES_SQL
 RESUME_FEED_AFTER_STOP_SQL = _UPSERT_LINES_SQL
 REFRESH_REPORTS_AFTER_MERGE_SQL = _over_reports(_REPORT_SUMMARY_SQL, _UPSERT_LINES_SQL)
 STREAMING_CLEAN_ORDER_LINES_SQL = _STREAM_LINES_SQL
+
+STREAMING_MONTHLY_SALES_BY_REGION_SQL = _over_lines(R.MONTHLY_SALES_BY_REGION_SQL, _STREAM_LINES_SQL)
+STREAMING_TOP_CUSTOMERS_BY_PROFIT_SQL = _over_lines(R.TOP_10_CUSTOMERS_BY_PROFIT_SQL,
+                                                    _STREAM_LINES_SQL)
+STREAMING_HIGH_VALUE_LINES_SQL = _over_lines(R.SALES_ABOVE_THRESHOLD_SQL, _STREAM_LINES_SQL)
+STREAMING_CATEGORY_AVG_DISCOUNT_SQL = _over_lines(R.CATEGORY_WISE_AVG_DISCOUNT_SQL,
+                                                  _STREAM_LINES_SQL)
+STREAMING_KPIS_SQL = _over_reports(f"""
+SELECT (SELECT {_money('TotalSales')} FROM monthly) AS total_sales,
+       (SELECT {_money('TotalProfit')} FROM profitable) AS total_profit,
+       (SELECT CAST(count(*) AS BIGINT) FROM lines) AS order_lines,
+       (SELECT CAST(count(DISTINCT OrderNumber) AS BIGINT) FROM lines) AS distinct_orders
+""", _STREAM_LINES_SQL)
+STREAMING_CLEANING_AUDIT_SQL = _with(
+    {"messages": _FEED_MESSAGES_SQL, "typed": _FEED_TYPED_SQL, "newest": _FEED_NEWEST_SQL}, f"""
+SELECT CAST((SELECT count(*) FROM order_line_feed) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM order_line_feed) - (SELECT count(*) FROM messages) AS BIGINT)
+         AS redelivered_rows,
+       CAST((SELECT count(*) FROM typed WHERE NOT {PC.VALID_SQL}) AS BIGINT) AS invalid_messages,
+       CAST((SELECT count(*) FROM typed WHERE {PC.VALID_SQL}) - (SELECT count(*) FROM newest)
+         AS BIGINT) AS superseded_messages,
+       CAST((SELECT count(*) FROM newest) AS BIGINT) AS current_lines
+""")

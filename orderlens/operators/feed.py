@@ -57,6 +57,42 @@ def _newer(a_arr: Column, a_fid: Column, b_arr: Column, b_fid: Column) -> Column
     return (b_arr.isNull() | (a_arr > b_arr) | ((a_arr == b_arr) & (a_fid > b_fid)))
 
 
+def _incoming(newest: DataFrame) -> DataFrame:
+    return newest.select(*[F.col(k).alias(f"__n_{k}") for k in LINE_KEY],
+                         F.col("arrived_at").alias("__n_arr"), F.col("feed_id").alias("__n_fid"))
+
+
+def _beaten_by_incoming(current: DataFrame, inc: DataFrame) -> list[Column]:
+    cond = [current[k].eqNullSafe(inc[f"__n_{k}"]) for k in LINE_KEY]
+    cond.append(_newer(inc["__n_arr"], inc["__n_fid"], current["arrived_at"], current["feed_id"]))
+    return cond
+
+
+def replaced_lines(current: DataFrame, newest: DataFrame) -> DataFrame:
+    """Current lines that a newer incoming version replaces."""
+    inc = _incoming(newest)
+    return current.join(inc, _beaten_by_incoming(current, inc), "left_semi")
+
+
+def kept_lines(current: DataFrame, newest: DataFrame) -> DataFrame:
+    """Current lines that no incoming version replaces."""
+    inc = _incoming(newest)
+    return current.join(inc, _beaten_by_incoming(current, inc), "left_anti")
+
+
+def added_versions(current: DataFrame, newest: DataFrame) -> DataFrame:
+    """Incoming versions newer than the stored version of their key (or of a new key).
+
+    A redelivered message that already won is not newer than itself, so it is not
+    added again.
+    """
+    cur = current.select(*[F.col(k).alias(f"__c_{k}") for k in LINE_KEY],
+                         F.col("arrived_at").alias("__c_arr"), F.col("feed_id").alias("__c_fid"))
+    stays = [newest[k].eqNullSafe(cur[f"__c_{k}"]) for k in LINE_KEY]
+    stays.append(~_newer(newest["arrived_at"], newest["feed_id"], cur["__c_arr"], cur["__c_fid"]))
+    return newest.join(cur, stays, "left_anti")
+
+
 def merge_line_versions(current: DataFrame, newest: DataFrame) -> DataFrame:
     """Merge newest versions into current lines, keeping the newer version of each key.
 
@@ -66,27 +102,8 @@ def merge_line_versions(current: DataFrame, newest: DataFrame) -> DataFrame:
     small adaptive execution broadcasts it and the large table is not shuffled;
     the reverse check shuffles only the key and version columns.
     """
-    inc = newest.select(*[F.col(k).alias(f"__n_{k}") for k in LINE_KEY],
-                        F.col("arrived_at").alias("__n_arr"), F.col("feed_id").alias("__n_fid"))
-    replaced = [current[k].eqNullSafe(inc[f"__n_{k}"]) for k in LINE_KEY]
-    replaced.append(_newer(inc["__n_arr"], inc["__n_fid"], current["arrived_at"], current["feed_id"]))
-    kept = current.join(inc, replaced, "left_anti")
-
-    cur = current.select(*[F.col(k).alias(f"__c_{k}") for k in LINE_KEY],
-                         F.col("arrived_at").alias("__c_arr"), F.col("feed_id").alias("__c_fid"))
-    stays = [newest[k].eqNullSafe(cur[f"__c_{k}"]) for k in LINE_KEY]
-    stays.append(~_newer(newest["arrived_at"], newest["feed_id"], cur["__c_arr"], cur["__c_fid"]))
-    added = newest.join(cur, stays, "left_anti")
-    return kept.unionByName(added.select(*kept.columns))
-
-
-def replaced_lines(current: DataFrame, newest: DataFrame) -> DataFrame:
-    """Current lines that a merge with ``newest`` replaces (the complement of the kept rows)."""
-    inc = newest.select(*[F.col(k).alias(f"__n_{k}") for k in LINE_KEY],
-                        F.col("arrived_at").alias("__n_arr"), F.col("feed_id").alias("__n_fid"))
-    cond = [current[k].eqNullSafe(inc[f"__n_{k}"]) for k in LINE_KEY]
-    cond.append(_newer(inc["__n_arr"], inc["__n_fid"], current["arrived_at"], current["feed_id"]))
-    return current.join(inc, cond, "left_semi")
+    kept = kept_lines(current, newest)
+    return kept.unionByName(added_versions(current, newest).select(*kept.columns))
 
 
 def with_no_version(lines: DataFrame) -> DataFrame:
