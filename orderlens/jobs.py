@@ -400,9 +400,10 @@ def _published(spark, data_dir, job) -> dict[str, DataFrame]:
 
 
 def answer_monthly_sales_requests(spark, data_dir):
-    stored = _published(spark, data_dir, "answer_monthly_sales_requests")
+    base = f"{run_folder(spark, 'answer_monthly_sales_requests')}/reports"
+    W.write_parquet_by_period(monthly(spark, data_dir), f"{base}/monthly_sales_by_region")
     return RQ.answer_monthly_sales_requests(read_table(spark, data_dir, "dashboard_requests"),
-                                            stored["monthly_sales_by_region"])
+                                            scan_report(spark, base, "monthly_sales_by_region"))
 
 
 def dashboard_request_answers(spark, data_dir):

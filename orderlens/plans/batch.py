@@ -8,6 +8,7 @@ Parquet, release the cache, and summarise what was stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -37,8 +38,18 @@ class ReportStore:
     parquet_base: str
 
     def write(self, reports: dict[str, DataFrame]) -> None:
-        write_report_tables(reports, self.database)
-        store_reports_parquet(reports, self.parquet_base)
+        """Replace every report's table and Parquet folder; the six run as concurrent jobs.
+
+        The reports are small next to the shared input, so one at a time would leave
+        most of the cluster idle. A failed write raises after the others finish.
+        """
+        def one(name: str) -> None:
+            write_report_tables({name: reports[name]}, self.database)
+            store_reports_parquet({name: reports[name]}, self.parquet_base)
+
+        with ThreadPoolExecutor(max_workers=max(1, len(reports))) as pool:
+            for future in [pool.submit(one, n) for n in reports]:
+                future.result()
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         return {n: scan_report_table(spark, self.database, n) for n in REPORT_NAMES}
@@ -57,6 +68,7 @@ def publish_reports(lines: DataFrame, store: ReportStore, threshold: float = SAL
     """
     shared = lines.select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        shared.count()  # fill the cache once before the report jobs start together
         store.write(build_reports(shared, threshold, k, min_discount, min_profit))
     finally:
         shared.unpersist()

@@ -51,12 +51,19 @@ class LineStore:
         self.root = root.rstrip("/")
         self.margin = margin
         self.pattern = pattern
+        self._last: Commit | None = None
 
     def _path(self, kind: str, seq: int) -> str:
         return f"{self.root}/{kind}/seq={seq}"
 
-    def last_commit(self) -> Commit | None:
-        """The newest complete commit, or None for a fresh store."""
+    def last_commit(self, refresh: bool = False) -> Commit | None:
+        """The newest complete commit, or None for a fresh store.
+
+        Read from the markers once per store object (and after ``refresh``); this
+        object's own commits keep it current.
+        """
+        if self._last is not None and not refresh:
+            return self._last
         try:
             markers = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
             row = markers.where(F.col("seq").isNotNull()).orderBy(F.desc("seq")).first()
@@ -64,12 +71,14 @@ class LineStore:
             return None
         if row is None:
             return None
-        return Commit(int(row["seq"]), row["last_batch"], row["epoch"])
+        self._last = Commit(int(row["seq"]), row["last_batch"], row["epoch"])
+        return self._last
 
     def _commit(self, seq: int, last_batch: int | None, epoch: int | None) -> Commit:
         marker = self.spark.createDataFrame([(last_batch, epoch)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(self._path("_commits", seq))
-        return Commit(seq, last_batch, epoch)
+        self._last = Commit(seq, last_batch, epoch)
+        return self._last
 
     def snapshot(self, commit: Commit | None = None) -> DataFrame:
         """Stored lines of a commit, version columns included."""
