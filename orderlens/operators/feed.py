@@ -10,9 +10,12 @@ which messages are applied.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.broadcast import MAX_BROADCAST_ROWS, bounded_broadcast
 from orderlens.operators.cleaning import invalid_reason, is_valid
 from orderlens.plans.cleaning import enrich, typed_order_lines
 from orderlens.schema import CLEAN_ORDER, DATE_PATTERN, LINE_KEY, PROFIT_MARGIN
@@ -62,48 +65,51 @@ def _incoming(newest: DataFrame) -> DataFrame:
                          F.col("arrived_at").alias("__n_arr"), F.col("feed_id").alias("__n_fid"))
 
 
-def _beaten_by_incoming(current: DataFrame, inc: DataFrame) -> list[Column]:
-    cond = [current[k].eqNullSafe(inc[f"__n_{k}"]) for k in LINE_KEY]
-    cond.append(_newer(inc["__n_arr"], inc["__n_fid"], current["arrived_at"], current["feed_id"]))
-    return cond
-
+def _same_key(current: DataFrame, inc: DataFrame) -> list[Column]:
+    return [current[k].eqNullSafe(inc[f"__n_{k}"]) for k in LINE_KEY]
 
-def replaced_lines(current: DataFrame, newest: DataFrame) -> DataFrame:
-    """Current lines that a newer incoming version replaces."""
-    inc = _incoming(newest)
-    return current.join(inc, _beaten_by_incoming(current, inc), "left_semi")
 
+def _incoming_newer(current: DataFrame, inc: DataFrame) -> Column:
+    return _newer(inc["__n_arr"], inc["__n_fid"], current["arrived_at"], current["feed_id"])
 
-def kept_lines(current: DataFrame, newest: DataFrame) -> DataFrame:
-    """Current lines that no incoming version replaces."""
-    inc = _incoming(newest)
-    return current.join(inc, _beaten_by_incoming(current, inc), "left_anti")
 
+@dataclass
+class VersionMerge:
+    """The three parts of merging newest versions into current lines."""
 
-def added_versions(current: DataFrame, newest: DataFrame) -> DataFrame:
-    """Incoming versions newer than the stored version of their key (or of a new key).
+    kept: DataFrame       # current lines no incoming version replaces
+    replaced: DataFrame   # current lines an incoming version replaces
+    added: DataFrame      # incoming versions newer than what is stored for their key
 
-    A redelivered message that already won is not newer than itself, so it is not
-    added again.
-    """
-    cur = current.select(*[F.col(k).alias(f"__c_{k}") for k in LINE_KEY],
-                         F.col("arrived_at").alias("__c_arr"), F.col("feed_id").alias("__c_fid"))
-    stays = [newest[k].eqNullSafe(cur[f"__c_{k}"]) for k in LINE_KEY]
-    stays.append(~_newer(newest["arrived_at"], newest["feed_id"], cur["__c_arr"], cur["__c_fid"]))
-    return newest.join(cur, stays, "left_anti")
+    def merged(self) -> DataFrame:
+        return self.kept.unionByName(self.added.select(*self.kept.columns))
 
 
-def merge_line_versions(current: DataFrame, newest: DataFrame) -> DataFrame:
-    """Merge newest versions into current lines, keeping the newer version of each key.
+def version_merge(current: DataFrame, newest: DataFrame,
+                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> VersionMerge:
+    """Split a merge of ``newest`` into ``current`` by line key, newer version winning.
 
-    Both inputs carry the cleaned columns plus ``arrived_at`` and ``feed_id`` (NULL for
-    lines that never came from the feed). Current lines are only streamed through a
-    left anti join against the incoming versions, so when the incoming side is
-    small adaptive execution broadcasts it and the large table is not shuffled;
-    the reverse check shuffles only the key and version columns.
+    Both inputs carry the cleaned columns plus ``arrived_at`` and ``feed_id`` (NULL
+    for lines that never came from the feed). The incoming key and version columns
+    are broadcast when their row count is within ``max_broadcast_rows``; then every
+    join streams the current table where it lies, with no shuffle of it. Past the
+    bound the joins shuffle.
     """
-    kept = kept_lines(current, newest)
-    return kept.unionByName(added_versions(current, newest).select(*kept.columns))
+    inc, _ = bounded_broadcast(_incoming(newest), max_broadcast_rows)
+    key = _same_key(current, inc)
+    kept = current.join(inc, key + [_incoming_newer(current, inc)], "left_anti")
+    replaced = current.join(inc, key + [_incoming_newer(current, inc)], "left_semi")
+    blocked = (current.join(inc, key, "inner").where(~_incoming_newer(current, inc))
+               .select(*[F.col(f"__n_{k}").alias(f"__b_{k}") for k in LINE_KEY]))
+    added = newest.join(blocked, [newest[k].eqNullSafe(blocked[f"__b_{k}"]) for k in LINE_KEY],
+                        "left_anti")
+    return VersionMerge(kept, replaced, added)
+
+
+def merge_line_versions(current: DataFrame, newest: DataFrame,
+                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Current lines with the newest versions merged in, one row per key."""
+    return version_merge(current, newest, max_broadcast_rows).merged()
 
 
 def with_no_version(lines: DataFrame) -> DataFrame:

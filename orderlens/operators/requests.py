@@ -14,22 +14,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.broadcast import MAX_BROADCAST_ROWS, bounded_broadcast
 from orderlens.operators.dashboard import monthly_sales_all_countries
 from orderlens.schema import ALL_COUNTRIES, TOP_K
 
 MONTHLY_ENDPOINT = "/api/monthly_sales"
-MAX_BROADCAST_ROWS = 2_000_000
 
 # Kinds of monthly-sales request: no country, the all-countries sentinel, one country.
 GRANULAR, ALL, ONE = 0, 1, 2
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def request_selector(requests: DataFrame) -> DataFrame:
     """Add (kind, key): which slice of the monthly report a request asks for."""
     c = F.col("__country")
@@ -55,7 +49,7 @@ def answer_monthly_sales_requests(requests: DataFrame, monthly: DataFrame,
     """request_id with each row of the series its monthly-sales request returns."""
     reqs = request_selector(requests.where(F.col("endpoint") == MONTHLY_ENDPOINT)
                             .select("request_id", F.col("country").alias("__country")))
-    answers = bounded_broadcast(monthly_answers(monthly), max_broadcast_rows)
+    answers, _ = bounded_broadcast(monthly_answers(monthly), max_broadcast_rows)
     return (reqs.join(answers, ["kind", "key"])
             .select("request_id", "SalesYear", "SalesMonth", "Country", "TotalSales"))
 
@@ -90,7 +84,7 @@ def dashboard_request_answers(requests: DataFrame, reports: dict[str, DataFrame]
     reqs = request_selector(requests.select("request_id", "endpoint",
                                             F.col("country").alias("__country")))
     joined = (reqs.join(F.broadcast(fixed), "endpoint", "left")
-              .join(bounded_broadcast(slice_counts, max_broadcast_rows), ["kind", "key"], "left"))
+              .join(bounded_broadcast(slice_counts, max_broadcast_rows)[0], ["kind", "key"], "left"))
     count = (F.when(F.col("endpoint") == MONTHLY_ENDPOINT, F.coalesce("monthly_count", F.lit(0)))
              .otherwise(F.col("fixed_count")).cast("long"))
     return joined.select("request_id", "endpoint", count.alias("record_count"))

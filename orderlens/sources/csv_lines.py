@@ -21,8 +21,10 @@ from orderlens.schema import DOUBLE, INT, NULL_TOKENS, RAW_COLUMNS, RAW_SCHEMA
 
 ENCODING = "ISO-8859-1"
 
-# A comma is a separator when an even number of double quotes follows it.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field, preceded by its separator: a quoted text (doubled quotes inside) or
+# anything up to the next comma. The line gets a leading comma so that every
+# field, the first included, starts at a separator; one left-to-right pass.
+FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 INT_TEXT = r"^[+-]?[0-9]+$"
 DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 FIELD_COUNT = len(RAW_COLUMNS)
@@ -44,13 +46,19 @@ def decode_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(field)
 
 
 def split_fields(text: Column) -> Column:
-    """Array of unquoted field texts of one CSV line (empty field: empty string)."""
-    return F.transform(F.split(text, SEPARATOR, -1), _unquote)
+    """Array of the raw field texts of one CSV line, quotes still on."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), 1)
+
+
+def field(fields: Column, position: int) -> Column:
+    """Unquoted text of the field at ``position`` (from 1); NULL past the last field."""
+    return _unquote(F.try_element_at(fields, F.lit(position)))
 
 
 def _typed(value: Column, dtype) -> Column:
@@ -62,9 +70,18 @@ def _typed(value: Column, dtype) -> Column:
 
 
 def _data_lines(lines: DataFrame, encoding: str) -> DataFrame:
-    return (decode_lines(lines, encoding)
-            .where((F.col("line_number") != 1) & (F.col("line_text") != ""))
-            .withColumn("__fields", split_fields(F.col("line_text"))))
+    """Data lines with their 25 unquoted field texts (f1..f25) and field count.
+
+    The fields are computed in a projection of their own, so each is evaluated
+    once per line however often the typing step refers to it.
+    """
+    parsed = (decode_lines(lines, encoding)
+              .where((F.col("line_number") != 1) & (F.col("line_text") != ""))
+              .withColumn("__fields", split_fields(F.col("line_text"))))
+    return parsed.select("file_name", "line_number", "line_text",
+                         F.size("__fields").alias("__count"),
+                         *[field(F.col("__fields"), i).alias(f"f{i}")
+                           for i in range(1, FIELD_COUNT + 1)])
 
 
 def scan_csv_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
@@ -77,9 +94,8 @@ def scan_csv_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
     parsed = _data_lines(lines, encoding)
     cols = [F.col("file_name"), F.col("line_number")]
     for i, spec in enumerate(RAW_COLUMNS, start=1):
-        v = F.try_element_at(F.col("__fields"), F.lit(i))
-        v = F.when(v != "", v)
-        cols.append(_typed(v, spec.dtype).alias(spec.raw_name))
+        v = F.col(f"f{i}")
+        cols.append(_typed(F.when(v != "", v), spec.dtype).alias(spec.raw_name))
     return parsed.select(*cols)
 
 
@@ -96,10 +112,10 @@ def malformed_csv_lines(lines: DataFrame, encoding: str = ENCODING,
     for i, spec in enumerate(RAW_COLUMNS, start=1):
         if spec.dtype not in (INT, DOUBLE):
             continue
-        v = F.try_element_at(F.col("__fields"), F.lit(i))
-        bad.append((v != "") & ~v.isin(list(tokens)) & _typed(v, spec.dtype).isNull())
-    any_bad = F.greatest(*[F.coalesce(b, F.lit(False)) for b in bad])
-    reason = (F.when(F.size("__fields") != FIELD_COUNT, F.lit("field_count"))
-              .when(any_bad, F.lit("bad_number")))
+        v = F.col(f"f{i}")
+        bad.append(F.coalesce((v != "") & ~v.isin(list(tokens)) & _typed(v, spec.dtype).isNull(),
+                              F.lit(False)))
+    reason = (F.when(F.col("__count") != FIELD_COUNT, F.lit("field_count"))
+              .when(F.greatest(*bad), F.lit("bad_number")))
     return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("file_name", "line_number", "reason", "line_text"))

@@ -22,13 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import calendar_parts
-from orderlens.operators.feed import (
-    added_versions,
-    feed_messages,
-    kept_lines,
-    latest_valid_versions,
-    replaced_lines,
-)
+from orderlens.operators.feed import feed_messages, latest_valid_versions, version_merge
 from orderlens.operators.reports import sales_above_threshold
 from orderlens.plans.feed_store import LineStore
 from orderlens.schema import CLEAN_SCHEMA, FEED_SCHEMA, MIN_PROFIT, SALES_THRESHOLD, TOP_K
@@ -120,12 +114,10 @@ class FeedStreamSink:
             self._log(batch, epoch)
             messages = feed_messages(batch, self.store.pattern)
             newest = latest_valid_versions(messages, self.store.margin).persist()
-            current = self.store.snapshot(done)
-            arrived = added_versions(current, newest)
-            merged = kept_lines(current, newest).unionByName(arrived.select(*current.columns))
+            parts = version_merge(self.store.snapshot(done), newest)
+            merged = parts.merged()
             seq = done.seq + 1
-            states = fold_states(self.states(done.seq), arrived,
-                                 replaced_lines(current, newest))
+            states = fold_states(self.states(done.seq), parts.added, parts.replaced)
             merged.write.mode("overwrite").parquet(f"{self.root}/snapshots/seq={seq}")
             for name, df in states.items():
                 df.write.mode("overwrite").parquet(self._state_path(seq, name))
