@@ -117,11 +117,18 @@ class LineStore:
         if epoch is not None and done.epoch is not None and epoch <= done.epoch:
             return done
         seq = done.seq + 1
-        messages = feed_messages(feed_rows, self.pattern)
-        newest = latest_valid_versions(messages, self.margin)
-        merged = merge_line_versions(self.snapshot(done), newest)
-        merged.write.mode("overwrite").parquet(self._path("snapshots", seq))
-        invalid_messages(messages).write.mode("overwrite").parquet(self._path("quarantine", seq))
+        # The feed slice is small next to the stored lines and is read three times
+        # (size check, merge, quarantine): keep its cleaned messages for the commit.
+        messages = feed_messages(feed_rows, self.pattern).persist()
+        newest = latest_valid_versions(messages, self.margin).persist()
+        try:
+            merged = merge_line_versions(self.snapshot(done), newest)
+            merged.write.mode("overwrite").parquet(self._path("snapshots", seq))
+            invalid_messages(messages).write.mode("overwrite").parquet(
+                self._path("quarantine", seq))
+        finally:
+            newest.unpersist()
+            messages.unpersist()
         batch = last_batch if last_batch is not None else done.last_batch
         return self._commit(seq, batch, epoch if epoch is not None else done.epoch)
 
