@@ -19,7 +19,7 @@ from orderlens.operators import measures as M
 from orderlens.operators import reports as R
 from orderlens.operators import requests as RQ
 from orderlens.plans import cleaning as PC
-from orderlens.plans.batch import ReportStore, publish_reports
+from orderlens.plans.batch import ReportStore, publish_reports, shared_lines
 from orderlens.plans.batch import sales_report_batch as run_sales_report_batch
 from orderlens.plans.feed_store import LineStore
 from orderlens.plans.report_set import build_reports, report_set, summarise_reports
@@ -218,8 +218,9 @@ def sales_report_batch(spark, data_dir):
 def sink_tables(spark, data_dir):
     folder = run_folder(spark, "sink_tables")
     db = run_database(spark, folder)
-    built = reports(spark, data_dir)
-    W.write_report_tables(built, db)
+    with shared_lines(lines(spark, data_dir)) as shared:
+        built = build_reports(shared)
+        W.write_report_tables(built, db)
     return summarise_reports({n: spark.table(f"{db}.{n}") for n in built})
 
 
@@ -248,9 +249,10 @@ FLAT_REPORTS = ("top_10_customers_by_profit", "category_wise_avg_discount",
 
 def sink_parquet_flat(spark, data_dir):
     base = f"{run_folder(spark, 'sink_parquet_flat')}/reports"
-    built = reports(spark, data_dir)
-    for name in FLAT_REPORTS:
-        W.write_parquet_flat(built[name], f"{base}/{name}")
+    with shared_lines(lines(spark, data_dir)) as shared:
+        built = build_reports(shared)
+        for name in FLAT_REPORTS:
+            W.write_parquet_flat(built[name], f"{base}/{name}")
     return summarise_reports({n: scan_report(spark, base, n) for n in FLAT_REPORTS})
 
 
@@ -266,12 +268,14 @@ EXPORTED = ("monthly_sales_head", "top_10_customers_by_profit", "category_wise_a
 
 
 def export_reports_json(spark, data_dir):
-    built = reports(spark, data_dir)
-    built["monthly_sales_head"] = D.monthly_sales_head(built["monthly_sales_by_region"])
     base = run_folder(spark, "export_reports_json")
+    with shared_lines(lines(spark, data_dir)) as shared:
+        built = build_reports(shared)
+        built["monthly_sales_head"] = D.monthly_sales_head(built["monthly_sales_by_region"])
+        for name in EXPORTED:
+            W.write_json_lines(built[name], f"{base}/{name}")
     parts = []
     for name in EXPORTED:
-        W.write_json_lines(built[name], f"{base}/{name}")
         parts.append(spark.read.text(f"{base}/{name}")
                      .select(F.lit(name).alias("report_name"), F.col("value").alias("json")))
     out = parts[0]

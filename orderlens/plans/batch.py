@@ -8,7 +8,9 @@ Parquet, release the cache, and summarise what was stored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -58,6 +60,21 @@ class ReportStore:
         return {n: scan_report(spark, self.parquet_base, n) for n in REPORT_NAMES}
 
 
+@contextmanager
+def shared_lines(lines: DataFrame) -> Iterator[DataFrame]:
+    """The report columns of ``lines``, cached while several jobs read them, then released.
+
+    The cache is filled once up front so that report jobs started together do not
+    each compute the cleaning shuffle.
+    """
+    shared = lines.select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        shared.count()
+        yield shared
+    finally:
+        shared.unpersist()
+
+
 def publish_reports(lines: DataFrame, store: ReportStore, threshold: float = SALES_THRESHOLD,
                     k: int = TOP_K, min_discount: float = MIN_DISCOUNT,
                     min_profit: float = MIN_PROFIT) -> DataFrame:
@@ -66,12 +83,8 @@ def publish_reports(lines: DataFrame, store: ReportStore, threshold: float = SAL
     Only the columns the reports read are cached, and the cache is released
     whether or not the writes succeed. Write errors propagate.
     """
-    shared = lines.select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        shared.count()  # fill the cache once before the report jobs start together
+    with shared_lines(lines) as shared:
         store.write(build_reports(shared, threshold, k, min_discount, min_profit))
-    finally:
-        shared.unpersist()
     return summarise_reports(store.tables(lines.sparkSession))
 
 
