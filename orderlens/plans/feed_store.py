@@ -2,37 +2,55 @@
 
 Layout under ``root``::
 
-    snapshots/seq=N/    the current lines after commit N (cleaned columns + version)
-    quarantine/seq=N/   invalid messages of commit N, with feed_id and reason
-    _commits/seq=N/     one JSON row: last applied batch_no and stream epoch
-
-A commit is complete once its marker exists; the marker is written last. A run
-that stops before writing it leaves an unreferenced snapshot that the next
-attempt overwrites, so restarting neither skips nor repeats a batch. Because the
-merge keeps the newest version of each key, re-applying already-merged messages
-changes nothing either.
+    lines/order_bucket=B/   current lines (cleaned columns + version), by order-number range
+    quarantine/seq=N/       invalid messages of commit N, with feed_id and reason
+    _commits/seq=N/         one JSON row: last applied batch_no and stream epoch
+
+A line key never changes its order number, so it always lives in the same
+bucket. A commit reads only the buckets its incoming versions touch (partition
+pruning), merges them, and replaces just those bucket folders (dynamic partition
+overwrite); the rest of the table is neither read nor written. A day's batch
+carries few keys, so it touches few buckets: with the default width of 1,000
+order numbers, a median of 6 of 41 buckets on a 360,000-line table, and a
+smaller share as the table grows.
+
+A commit is complete once its marker exists; the marker is written last. The
+merge keeps the newest version of each key, so applying a slice again changes
+nothing: a run that stops after replacing some buckets but before its marker is
+repaired by simply running again, and no batch is skipped or counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from pyspark.errors import AnalysisException
 
 from orderlens.operators.feed import (
+    VersionMerge,
     feed_messages,
     invalid_messages,
     latest_valid_versions,
-    merge_line_versions,
+    version_merge,
     with_no_version,
 )
-from orderlens.schema import CLEAN_COLUMNS, DATE_PATTERN, PROFIT_MARGIN
+from orderlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DATE_PATTERN, PROFIT_MARGIN
+
+BUCKET = "order_bucket"
+BUCKET_WIDTH = 1_000
+MAX_PRUNED_BUCKETS = 100_000
 
 COMMIT_SCHEMA = StructType([StructField("last_batch", LongType(), True),
                             StructField("epoch", LongType(), True)])
+STORED_SCHEMA = StructType(CLEAN_SCHEMA.fields + [
+    StructField("arrived_at", TimestampType(), True),
+    StructField("feed_id", LongType(), True),
+    StructField(BUCKET, LongType(), True),
+])
 
 
 @dataclass(frozen=True)
@@ -46,16 +64,28 @@ class LineStore:
     """Current cleaned lines with per-commit progress, stored under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, margin: float = PROFIT_MARGIN,
-                 pattern: str = DATE_PATTERN):
+                 pattern: str = DATE_PATTERN, bucket_width: int = BUCKET_WIDTH):
         self.spark = spark
         self.root = root.rstrip("/")
         self.margin = margin
         self.pattern = pattern
+        self.bucket_width = bucket_width
         self._last: Commit | None = None
 
     def _path(self, kind: str, seq: int) -> str:
         return f"{self.root}/{kind}/seq={seq}"
 
+    @property
+    def data_path(self) -> str:
+        return f"{self.root}/lines"
+
+    def bucket(self) -> Column:
+        """Order-number range of a line; lines without an order number share bucket -1."""
+        return F.coalesce(F.floor(F.col("OrderNumber") / F.lit(self.bucket_width)),
+                          F.lit(-1)).cast("long")
+
+    # --- commits -----------------------------------------------------------
+
     def last_commit(self, refresh: bool = False) -> Commit | None:
         """The newest complete commit, or None for a fresh store.
 
@@ -80,36 +110,57 @@ class LineStore:
         self._last = Commit(seq, last_batch, epoch)
         return self._last
 
-    def snapshot(self, commit: Commit | None = None) -> DataFrame:
-        """Stored lines of a commit, version columns included."""
-        commit = commit or self.last_commit()
-        if commit is None:
-            raise RuntimeError(f"no committed lines under {self.root}")
-        return self.spark.read.parquet(self._path("snapshots", commit.seq))
+    # --- reading -----------------------------------------------------------
+
+    def stored(self) -> DataFrame:
+        """All stored lines with version and bucket columns."""
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.data_path)
 
     def current(self) -> DataFrame:
         """The current cleaned lines (28 columns)."""
-        return self.snapshot().select(*CLEAN_COLUMNS)
+        return self.stored().select(*CLEAN_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Invalid messages of every commit so far."""
         return self.spark.read.parquet(f"{self.root}/quarantine")
 
+    def touched(self, newest: DataFrame) -> DataFrame:
+        """Stored lines in the buckets of ``newest``, read with partition pruning.
+
+        The bucket ids are metadata (at most one per order-number range); past
+        ``MAX_PRUNED_BUCKETS`` of them a semi join selects the buckets instead.
+        """
+        ids = newest.select(self.bucket().alias(BUCKET)).distinct()
+        found = [r[0] for r in ids.limit(MAX_PRUNED_BUCKETS + 1).collect()]
+        if len(found) <= MAX_PRUNED_BUCKETS:
+            return self.stored().where(F.col(BUCKET).isin(found))
+        return self.stored().join(ids, BUCKET, "left_semi")
+
+    # --- writing -----------------------------------------------------------
+
     def initialize(self, lines: DataFrame) -> Commit:
         """Store the starting lines as commit 0 unless the store already has commits."""
         done = self.last_commit()
         if done is not None:
             return done
-        with_no_version(lines.select(*CLEAN_COLUMNS)).write.mode("overwrite").parquet(
-            self._path("snapshots", 0))
+        start = with_no_version(lines.select(*CLEAN_COLUMNS)).withColumn(BUCKET, self.bucket())
+        (start.hint("rebalance", BUCKET).write.mode("overwrite")
+         .partitionBy(BUCKET).parquet(self.data_path))
         return self._commit(0, None, None)
 
+    def _replace_buckets(self, rows: DataFrame) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.data_path))
+
     def apply(self, feed_rows: DataFrame, last_batch: int | None = None,
-              epoch: int | None = None) -> Commit:
+              epoch: int | None = None,
+              before_replace: Callable[[VersionMerge, int], None] | None = None) -> Commit:
         """Merge one slice of feed rows as the next commit.
 
         ``last_batch`` and ``epoch`` are recorded with the data; an ``epoch`` at or
         below the last committed one is skipped (a replayed stream micro-batch).
+        ``before_replace`` sees the merge parts (lines replaced and versions added)
+        while the stored buckets still hold their previous contents.
         """
         done = self.last_commit()
         if done is None:
@@ -117,13 +168,16 @@ class LineStore:
         if epoch is not None and done.epoch is not None and epoch <= done.epoch:
             return done
         seq = done.seq + 1
-        # The feed slice is small next to the stored lines and is read three times
-        # (size check, merge, quarantine): keep its cleaned messages for the commit.
+        # The feed slice is small next to the stored lines and is read several times
+        # (bucket ids, size check, merge, quarantine): keep its cleaned messages.
         messages = feed_messages(feed_rows, self.pattern).persist()
-        newest = latest_valid_versions(messages, self.margin).persist()
+        newest = (latest_valid_versions(messages, self.margin)
+                  .withColumn(BUCKET, self.bucket()).persist())
         try:
-            merged = merge_line_versions(self.snapshot(done), newest)
-            merged.write.mode("overwrite").parquet(self._path("snapshots", seq))
+            parts = version_merge(self.touched(newest), newest)
+            if before_replace is not None:
+                before_replace(parts, seq)
+            self._replace_buckets(parts.merged())
             invalid_messages(messages).write.mode("overwrite").parquet(
                 self._path("quarantine", seq))
         finally:

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import calendar_parts
-from orderlens.operators.feed import feed_messages, latest_valid_versions, version_merge
+from orderlens.operators.feed import feed_messages
 from orderlens.operators.reports import sales_above_threshold
 from orderlens.plans.feed_store import LineStore
+from orderlens.workspace import path_exists
 from orderlens.schema import CLEAN_SCHEMA, FEED_SCHEMA, MIN_PROFIT, SALES_THRESHOLD, TOP_K
 
 EXACT = "decimal(38,8)"
@@ -112,20 +113,27 @@ class FeedStreamSink:
         batch = batch.persist()
         try:
             self._log(batch, epoch)
-            messages = feed_messages(batch, self.store.pattern)
-            newest = latest_valid_versions(messages, self.store.margin).persist()
-            parts = version_merge(self.store.snapshot(done), newest)
-            merged = parts.merged()
-            seq = done.seq + 1
-            states = fold_states(self.states(done.seq), parts.added, parts.replaced)
-            merged.write.mode("overwrite").parquet(f"{self.root}/snapshots/seq={seq}")
-            for name, df in states.items():
-                df.write.mode("overwrite").parquet(self._state_path(seq, name))
-            self.store._commit(seq, done.last_batch, epoch)
-            newest.unpersist()
+            self.store.apply(batch, epoch=epoch, before_replace=self._fold(done.seq))
         finally:
             batch.unpersist()
 
+    def _fold(self, previous_seq: int):
+        """Write the states of the next commit from the merge parts, once.
+
+        A marker records that the states of a commit are complete; if a restart
+        finds it, the stored lines may already hold this micro-batch, so the
+        states are not derived a second time.
+        """
+        def fold(parts, seq: int) -> None:
+            done_marker = f"{self.root}/states/seq={seq}/_complete"
+            if path_exists(self.spark, done_marker):
+                return
+            states = fold_states(self.states(previous_seq), parts.added, parts.replaced)
+            for name, df in states.items():
+                df.write.mode("overwrite").parquet(self._state_path(seq, name))
+            self.spark.range(1).write.mode("overwrite").parquet(done_marker)
+        return fold
+
     def _log(self, batch: DataFrame, epoch: int) -> None:
         valid = feed_messages(batch, self.store.pattern).select("feed_id", "is_valid")
         copies = batch.groupBy("feed_id").agg(F.count(F.lit(1)).cast("long").alias("copies"))

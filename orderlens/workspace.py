@@ -40,3 +40,11 @@ def run_database(spark: SparkSession, folder: str) -> str:
     """A fresh catalog database whose tables live under ``folder/warehouse``."""
     name = "orderlens_" + uuid.uuid4().hex[:12]
     return ensure_database(spark, name, f"{folder}/warehouse")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
