@@ -1,5 +1,7 @@
 """Feed merging: resume after a stop equals one run; re-applying changes nothing."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +57,27 @@ def test_redelivery_and_audit(spark, small):
     assert feed_redelivery_dedup(feed).count() == distinct_ids
     audit = feed_batch_audit(feed).agg(F.sum("rows"), F.sum("messages")).first()
     assert audit[0] == feed.count() and audit[1] == distinct_ids
+
+
+def test_commit_rewrites_only_touched_buckets(spark, small, scratch):
+    store = LineStore(spark, f"{scratch}/lines", bucket_width=100)
+    store.initialize(jobs.lines(spark, small))
+
+    def files():
+        out = {}
+        for folder in os.listdir(store.data_path):
+            if folder.startswith("order_bucket="):
+                out[folder] = sorted(os.listdir(os.path.join(store.data_path, folder)))
+        return out
+
+    before = files()
+    feed = jobs.feed(spark, small)
+    first = feed.agg(F.min("batch_no")).first()[0]
+    one_batch = feed.where(F.col("batch_no") == first)
+    touched = {f"order_bucket={-1 if r[0] is None else r[0] // 100}"
+               for r in one_batch.select("ORDERNUMBER").distinct().collect()}
+    store.apply_feed(feed, through_batch=first)
+    after = files()
+    unchanged = [b for b in before if b not in touched]
+    assert unchanged and all(before[b] == after[b] for b in unchanged)
+    assert len(touched) < len(before)
