@@ -15,6 +15,8 @@ def g(on, line, code, date, qty, msrp, sales, pl, cust, country):
                    CUSTOMERNAME=cust, COUNTRY=country)
 
 
+# made-up order lines with known outcomes: duplicates, invalid dates, quantities,
+# MSRP and sales, a missing sales value and a missing order number
 GOLDEN = [
     g(1, 1, "A", "1/6/2003 0:00", 10, 100, 800.0, "Cars", "Acme", "USA"),
     g(1, 1, "A", "1/6/2003 0:00", 10, 100, 700.0, "Cars", "Acme", "USA"),
