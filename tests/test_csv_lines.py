@@ -1,6 +1,7 @@
 """CSV export lines: parsing against a straightforward Python parser, and quarantine."""
 
 import csv
+import os
 import re
 
 import pytest
@@ -125,3 +126,28 @@ def test_tables_match_brute_force(spark, scale):
     quarantined = {(r.file_name, r.line_number): r.reason
                    for r in malformed_csv_lines(table).collect()}
     assert quarantined == bad
+
+
+def test_file_reader_matches_line_parser(spark, scratch):
+    """Export lines written back as Latin-1 files read the same through Spark's CSV scan."""
+    from orderlens.sources.csv_lines import read_csv_exports
+    table = read_table(spark, data_dir("sf0.001"), "order_csv_lines")
+    rows = sorted((r.file_name, r.line_number, bytes(r.line)) for r in table.collect())
+    files = {}
+    for name, _, raw in rows:
+        files.setdefault(name, []).append(raw)
+    for i, (_, lines) in enumerate(sorted(files.items())):
+        with open(os.path.join(scratch, f"export_{i}.csv"), "wb") as handle:
+            handle.write(b"\n".join(lines) + b"\n")
+    typed, bad = brute_force(rows)
+    text = {(n, m): raw.decode("latin-1") for n, m, raw in rows}
+    # well-formed lines without quoted empty fields, which the two readers treat alike
+    comparable = [k for k in typed if k not in bad and '""' not in text[k]]
+    by_line = {(r[0], r[1]): tuple(r[2:]) for r in scan_csv_lines(table).collect()}
+
+    def key(values):
+        return repr(tuple(None if isinstance(v, float) and v != v else v for v in values))
+
+    from_files = {key(tuple(r)) for r in read_csv_exports(spark, scratch).collect()}
+    assert comparable
+    assert all(key(by_line[k]) in from_files for k in comparable)
