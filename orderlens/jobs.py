@@ -219,27 +219,29 @@ def sink_tables(spark, data_dir):
     folder = run_folder(spark, "sink_tables")
     db = run_database(spark, folder)
     with shared_lines(lines(spark, data_dir)) as shared:
-        built = build_reports(shared)
+        built = build_reports(shared, ordered=False)
         W.write_report_tables(built, db)
     return summarise_reports({n: spark.table(f"{db}.{n}") for n in built})
 
 
 def scan_report_job(spark, data_dir):
     base = f"{run_folder(spark, 'scan_report')}/reports"
-    W.write_parquet_by_period(monthly(spark, data_dir), f"{base}/monthly_sales_by_region")
+    W.write_parquet_by_period(R.monthly_sales_by_region(lines(spark, data_dir), ordered=False),
+                              f"{base}/monthly_sales_by_region")
     return scan_report(spark, base, "monthly_sales_by_region")
 
 
 def sink_parquet_by_date(spark, data_dir):
     base = f"{run_folder(spark, 'sink_parquet_by_date')}/reports"
-    W.write_parquet_by_date(R.sales_above_threshold(lines(spark, data_dir)),
+    W.write_parquet_by_date(R.sales_above_threshold(lines(spark, data_dir), ordered=False),
                             f"{base}/sales_above_threshold")
     return scan_report(spark, base, "sales_above_threshold", with_partitions=True)
 
 
 def sink_parquet_by_period(spark, data_dir):
     base = f"{run_folder(spark, 'sink_parquet_by_period')}/reports"
-    W.write_parquet_by_period(monthly(spark, data_dir), f"{base}/monthly_sales_by_region")
+    W.write_parquet_by_period(R.monthly_sales_by_region(lines(spark, data_dir), ordered=False),
+                              f"{base}/monthly_sales_by_region")
     return scan_report(spark, base, "monthly_sales_by_region")
 
 
@@ -250,7 +252,7 @@ FLAT_REPORTS = ("top_10_customers_by_profit", "category_wise_avg_discount",
 def sink_parquet_flat(spark, data_dir):
     base = f"{run_folder(spark, 'sink_parquet_flat')}/reports"
     with shared_lines(lines(spark, data_dir)) as shared:
-        built = build_reports(shared)
+        built = build_reports(shared, ordered=False)
         for name in FLAT_REPORTS:
             W.write_parquet_flat(built[name], f"{base}/{name}")
     return summarise_reports({n: scan_report(spark, base, n) for n in FLAT_REPORTS})
@@ -405,7 +407,8 @@ def _published(spark, data_dir, job) -> dict[str, DataFrame]:
 
 def answer_monthly_sales_requests(spark, data_dir):
     base = f"{run_folder(spark, 'answer_monthly_sales_requests')}/reports"
-    W.write_parquet_by_period(monthly(spark, data_dir), f"{base}/monthly_sales_by_region")
+    W.write_parquet_by_period(R.monthly_sales_by_region(lines(spark, data_dir), ordered=False),
+                              f"{base}/monthly_sales_by_region")
     return RQ.answer_monthly_sales_requests(read_table(spark, data_dir, "dashboard_requests"),
                                             scan_report(spark, base, "monthly_sales_by_region"))
 

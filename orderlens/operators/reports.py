@@ -17,12 +17,21 @@ from orderlens.functions.money import exact, money_sum
 from orderlens.schema import MIN_DISCOUNT, MIN_PROFIT, SALES_THRESHOLD, TOP_K
 
 
-def monthly_sales_by_region(lines: DataFrame) -> DataFrame:
+def _in_order(df: DataFrame, ordered: bool, *keys) -> DataFrame:
+    """Sort into report order, unless the caller stores or aggregates the rows.
+
+    Stored Parquet keeps no row order, so sorting before a write only adds a
+    range shuffle; readers sort what they read.
+    """
+    return df.orderBy(*keys) if ordered else df
+
+
+def monthly_sales_by_region(lines: DataFrame, ordered: bool = True) -> DataFrame:
     """Total sales per calendar year, month and Country of the order date ("region")."""
     year, month = calendar_parts("OrderDate")
-    return (lines.groupBy(year.alias("SalesYear"), month.alias("SalesMonth"), "Country")
-            .agg(money_sum("Sales").alias("TotalSales"))
-            .orderBy("SalesYear", "SalesMonth", F.desc("TotalSales"), "Country"))
+    out = (lines.groupBy(year.alias("SalesYear"), month.alias("SalesMonth"), "Country")
+           .agg(money_sum("Sales").alias("TotalSales")))
+    return _in_order(out, ordered, "SalesYear", "SalesMonth", F.desc("TotalSales"), "Country")
 
 
 def monthly_sales_text_keys(lines: DataFrame) -> DataFrame:
@@ -33,38 +42,39 @@ def monthly_sales_text_keys(lines: DataFrame) -> DataFrame:
             .orderBy("SalesYear", "SalesMonth", F.desc("TotalSales"), "Country"))
 
 
-def category_wise_avg_discount(lines: DataFrame) -> DataFrame:
+def category_wise_avg_discount(lines: DataFrame, ordered: bool = True) -> DataFrame:
     """Unweighted mean DISCOUNT per ProductLine, four places."""
-    return (lines.groupBy("ProductLine")
-            .agg(F.round(F.avg("DISCOUNT"), 4).alias("AverageDiscount"))
-            .orderBy(F.desc("AverageDiscount"), "ProductLine"))
+    out = lines.groupBy("ProductLine").agg(F.round(F.avg("DISCOUNT"), 4).alias("AverageDiscount"))
+    return _in_order(out, ordered, F.desc("AverageDiscount"), "ProductLine")
 
 
-def profitable_categories(lines: DataFrame, min_profit: float = MIN_PROFIT) -> DataFrame:
+def profitable_categories(lines: DataFrame, min_profit: float = MIN_PROFIT,
+                          ordered: bool = True) -> DataFrame:
     """Total profit per ProductLine, kept when the exact total exceeds ``min_profit``."""
-    return (lines.groupBy("ProductLine")
-            .agg(F.sum(exact("Profit")).alias("__exact"))
-            .where(F.col("__exact") > F.lit(min_profit).cast("decimal(38,8)"))
-            .select("ProductLine", F.round("__exact", 2).cast("double").alias("TotalProfit"))
-            .orderBy(F.desc("TotalProfit"), "ProductLine"))
+    out = (lines.groupBy("ProductLine")
+           .agg(F.sum(exact("Profit")).alias("__exact"))
+           .where(F.col("__exact") > F.lit(min_profit).cast("decimal(38,8)"))
+           .select("ProductLine", F.round("__exact", 2).cast("double").alias("TotalProfit")))
+    return _in_order(out, ordered, F.desc("TotalProfit"), "ProductLine")
 
 
-def customers_high_discount(lines: DataFrame, min_discount: float = MIN_DISCOUNT) -> DataFrame:
+def customers_high_discount(lines: DataFrame, min_discount: float = MIN_DISCOUNT,
+                            ordered: bool = True) -> DataFrame:
     """Customers whose unrounded mean discount exceeds ``min_discount``."""
-    return (lines.groupBy("CustomerName")
-            .agg(F.avg("DISCOUNT").alias("__avg"), money_sum("Sales").alias("TotalSales"))
-            .where(F.col("__avg") > F.lit(float(min_discount)))
-            .select("CustomerName", F.round("__avg", 4).alias("AverageDiscountUsed"),
-                    "TotalSales")
-            .orderBy(F.desc("AverageDiscountUsed"), "CustomerName"))
+    out = (lines.groupBy("CustomerName")
+           .agg(F.avg("DISCOUNT").alias("__avg"), money_sum("Sales").alias("TotalSales"))
+           .where(F.col("__avg") > F.lit(float(min_discount)))
+           .select("CustomerName", F.round("__avg", 4).alias("AverageDiscountUsed"), "TotalSales"))
+    return _in_order(out, ordered, F.desc("AverageDiscountUsed"), "CustomerName")
 
 
-def sales_above_threshold(lines: DataFrame, threshold: float = SALES_THRESHOLD) -> DataFrame:
+def sales_above_threshold(lines: DataFrame, threshold: float = SALES_THRESHOLD,
+                          ordered: bool = True) -> DataFrame:
     """Single order lines with Sales strictly above ``threshold``, largest first."""
-    return (lines.where(F.col("Sales") > F.lit(float(threshold)))
-            .select("OrderNumber", "OrderDate", "CustomerName", "ProductLine", "Sales")
-            .orderBy(F.desc("Sales"), F.asc_nulls_last("OrderNumber"),
-                     F.asc_nulls_last("OrderDate"), "CustomerName", "ProductLine"))
+    out = (lines.where(F.col("Sales") > F.lit(float(threshold)))
+           .select("OrderNumber", "OrderDate", "CustomerName", "ProductLine", "Sales"))
+    return _in_order(out, ordered, F.desc("Sales"), F.asc_nulls_last("OrderNumber"),
+                     F.asc_nulls_last("OrderDate"), "CustomerName", "ProductLine")
 
 
 def top_customers_by_profit(lines: DataFrame, k: int = TOP_K) -> DataFrame:

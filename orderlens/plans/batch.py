@@ -84,7 +84,8 @@ def publish_reports(lines: DataFrame, store: ReportStore, threshold: float = SAL
     whether or not the writes succeed. Write errors propagate.
     """
     with shared_lines(lines) as shared:
-        store.write(build_reports(shared, threshold, k, min_discount, min_profit))
+        store.write(build_reports(shared, threshold, k, min_discount, min_profit,
+                                  ordered=False))
     return summarise_reports(store.tables(lines.sparkSession))
 
 

@@ -24,16 +24,20 @@ REPORT_INPUT_COLUMNS = ("OrderNumber", "OrderDate", "ProductLine", "Sales", "Cus
 
 
 def build_reports(lines: DataFrame, threshold: float = SALES_THRESHOLD, k: int = TOP_K,
-                  min_discount: float = MIN_DISCOUNT,
-                  min_profit: float = MIN_PROFIT) -> dict[str, DataFrame]:
-    """The six reports, keyed by their names, as lazy plans over ``lines``."""
+                  min_discount: float = MIN_DISCOUNT, min_profit: float = MIN_PROFIT,
+                  ordered: bool = True) -> dict[str, DataFrame]:
+    """The six reports, keyed by their names, as lazy plans over ``lines``.
+
+    ``ordered=False`` leaves out the report sort where rows are stored or
+    summarised; the top-k report is always a top-k.
+    """
     return {
-        "monthly_sales_by_region": R.monthly_sales_by_region(lines),
+        "monthly_sales_by_region": R.monthly_sales_by_region(lines, ordered),
         "top_10_customers_by_profit": R.top_customers_by_profit(lines, k),
-        "category_wise_avg_discount": R.category_wise_avg_discount(lines),
-        "sales_above_threshold": R.sales_above_threshold(lines, threshold),
-        "profitable_categories": R.profitable_categories(lines, min_profit),
-        "customers_high_discount": R.customers_high_discount(lines, min_discount),
+        "category_wise_avg_discount": R.category_wise_avg_discount(lines, ordered),
+        "sales_above_threshold": R.sales_above_threshold(lines, threshold, ordered),
+        "profitable_categories": R.profitable_categories(lines, min_profit, ordered),
+        "customers_high_discount": R.customers_high_discount(lines, min_discount, ordered),
     }
 
 
@@ -58,4 +62,4 @@ def report_set(lines: DataFrame, **params) -> DataFrame:
     The six branches share the cleaned input: in a single plan Spark reuses the
     deduplication exchange instead of cleaning six times.
     """
-    return summarise_reports(build_reports(lines, **params))
+    return summarise_reports(build_reports(lines, ordered=False, **params))
