@@ -149,7 +149,9 @@ class LineStore:
         return self._commit(0, None, None)
 
     def _replace_buckets(self, rows: DataFrame) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # rebalance on the bucket: few files per bucket, a large bucket split by AQE
+        (rows.hint("rebalance", BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.data_path))
 
     def apply(self, feed_rows: DataFrame, last_batch: int | None = None,
@@ -173,16 +175,21 @@ class LineStore:
         messages = feed_messages(feed_rows, self.pattern).persist()
         newest = (latest_valid_versions(messages, self.margin)
                   .withColumn(BUCKET, self.bucket()).persist())
+        cached = [messages, newest]
         try:
-            parts = version_merge(self.touched(newest), newest)
+            merge = version_merge(self.touched(newest), newest)
+            # both are bounded by the incoming versions; keep them for the commit
+            replaced, added = merge.replaced.persist(), merge.added.persist()
+            cached += [replaced, added]
+            parts = VersionMerge(merge.kept, replaced, added)
             if before_replace is not None:
                 before_replace(parts, seq)
             self._replace_buckets(parts.merged())
             invalid_messages(messages).write.mode("overwrite").parquet(
                 self._path("quarantine", seq))
         finally:
-            newest.unpersist()
-            messages.unpersist()
+            for df in cached:
+                df.unpersist()
         batch = last_batch if last_batch is not None else done.last_batch
         return self._commit(seq, batch, epoch if epoch is not None else done.epoch)
 
