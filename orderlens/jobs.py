@@ -695,9 +695,13 @@ SELECT * FROM base b WHERE NOT EXISTS (
     AND n.OrderLineNumber = b.OrderLineNumber AND n.ProductCode = b.ProductCode)
 """)
 
-FEED_REDELIVERY_DEDUP_SQL = _FEED_MESSAGES_SQL
+FEED_REDELIVERY_DEDUP_SQL = (
+    "SELECT * REPLACE (timezone('UTC', arrived_at) AS arrived_at) FROM ("
+    + _FEED_MESSAGES_SQL + ") m")
 FEED_BATCH_AUDIT_SQL = _with({"messages": _FEED_MESSAGES_SQL, "typed": _FEED_TYPED_SQL}, f"""
-SELECT a.batch_no, a.rows, b.messages, b.invalid_messages, a.first_arrival, a.last_arrival
+SELECT a.batch_no, a.rows, b.messages, b.invalid_messages,
+       timezone('UTC', a.first_arrival) AS first_arrival,
+       timezone('UTC', a.last_arrival) AS last_arrival
 FROM (SELECT batch_no, CAST(count(*) AS BIGINT) AS rows, min(arrived_at) AS first_arrival,
              max(arrived_at) AS last_arrival FROM order_line_feed GROUP BY batch_no) a
 JOIN (SELECT batch_no, CAST(count(*) AS BIGINT) AS messages,
