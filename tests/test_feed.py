@@ -81,3 +81,15 @@ def test_commit_rewrites_only_touched_buckets(spark, small, scratch):
     unchanged = [b for b in before if b not in touched]
     assert unchanged and all(before[b] == after[b] for b in unchanged)
     assert len(touched) < len(before)
+
+
+def test_commit_with_only_invalid_messages_changes_nothing(spark, small, scratch):
+    store = LineStore(spark, f"{scratch}/lines")
+    store.initialize(jobs.lines(spark, small))
+    before = sorted_rows(store.current())
+    # made-up feed slice: every message fails validation (date text is not a date)
+    invalid = jobs.feed(spark, small).limit(5).withColumn("ORDERDATE", F.lit("not a date"))
+    commit = store.apply(invalid, last_batch=0)
+    assert commit.seq == 1 and commit.last_batch == 0
+    assert sorted_rows(store.current()) == before
+    assert store.quarantine().count() == invalid.dropDuplicates(["feed_id"]).count()
