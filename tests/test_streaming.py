@@ -98,3 +98,12 @@ def test_watermarked_months_match_batch_for_final_months(spark, scratch):
         assert expected[(y, m, c)] == pytest.approx(t)
     final_months = {(y, m) for y, m, _, _ in got}
     assert len(got) == sum(1 for k in expected if (k[0], k[1]) in final_months)
+
+
+def test_watermarked_months_final_once_across_micro_batches(spark, feed_files, scratch):
+    out = run_watermarked(ST.read_feed_stream(spark, feed_files, max_files_per_trigger=1),
+                          f"{scratch}/monthly", f"{scratch}/ck")
+    rows = out.collect()
+    keys = [(r.SalesYear, r.SalesMonth, r.Country) for r in rows]
+    assert rows and len(keys) == len(set(keys))
+    assert all(r.TotalSales is not None and r.TotalSales >= 0 for r in rows)
