@@ -101,7 +101,7 @@ def fit_severity(sample: DataFrame, grades: int = 4, min_documents: int = 5, min
 
 
 def fit_cumulative_link(row: np.ndarray, feature: np.ndarray, grade: np.ndarray, n_features: int, grades: int,
-                        penalty: float = 0.002, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+                        penalty: float = 0.0004, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the ordinal likelihood with an absolute penalty.
 
     ``row`` and ``feature`` list the features present in each text. Accelerated proximal gradient
