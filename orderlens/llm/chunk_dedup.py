@@ -55,40 +55,48 @@ def chunk_ends(text: str, mean: int = 32, least: int = 24, most: int = 256) -> l
 
 
 def with_chunks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, ends, digests)`` for each row that has text; a digest is 128 bits as two integers."""
-    @pandas_udf("ends array<int>, digests array<struct<high: long, low: long>>")
+    """One row per chunk of each text: ``(doc_id, text_key, start, end, again, high, low)``.
+
+    The digest is 128 bits, as two integers. ``again`` says that the chunk occurred before in the same text.
+    """
+    @pandas_udf("ends array<int>, high array<long>, low array<long>, again array<boolean>")
     def chunks(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for text in texts:
                 ends = chunk_ends(text)
-                raw = b"".join(xxhash.xxh3_128_digest(text[a:b].encode("utf-8", "replace")) for a, b in zip([0, *ends], ends))
-                rows.append((ends, np.frombuffer(raw, dtype=">i8").reshape(-1, 2).tolist()))
-            yield pd.DataFrame({"ends": [e for e, _ in rows],
-                                "digests": [[{"high": h, "low": w} for h, w in d] for _, d in rows]})
+                raw = [xxhash.xxh3_128_digest(text[a:b].encode("utf-8", "replace")) for a, b in zip([0, *ends], ends)]
+                first = {digest: i for i, digest in reversed(list(enumerate(raw)))}
+                digests = np.frombuffer(b"".join(raw), dtype=">i8").astype("int64").reshape(-1, 2)
+                rows.append((ends, digests[:, 0], digests[:, 1], [first[d] < i for i, d in enumerate(raw)]))
+            yield pd.DataFrame(rows, columns=["ends", "high", "low", "again"])
 
-    return (docs.where("text != ''").select("doc_id", F.xxhash64("text").alias("text_key"), chunks("text").alias("c"))
-            .select("doc_id", "text_key", "c.*"))
+    cut = stored(docs.where("text != ''").select("doc_id", F.xxhash64("text").alias("text_key"), chunks("text").alias("c"))
+                 .select("doc_id", "text_key", "c.*"), "chunks")
+    starts = F.slice(F.concat(F.array(F.lit(0)), F.col("ends")), 1, F.size("ends"))
+    each = F.arrays_zip(starts.alias("start"), *[F.col(c) for c in ("ends", "again", "high", "low")])
+    return cut.select("doc_id", "text_key", F.explode(each).alias("c")).select(
+        "doc_id", "text_key", "c.start", F.col("c.ends").alias("end"), "c.again", "c.high", "c.low")
 
 
 def drop_repeated_passages(docs: DataFrame, min_chars: int = 100) -> DataFrame:
     """``(doc_id, text, repeated)`` for every row of ``docs(doc_id, text)``.
 
     ``repeated`` lists the spans ``(start, end)`` in code points that were dropped from the text:
-    runs of chunks that occurred before, of at least ``min_chars`` characters. The first
-    occurrence, by document id and position, stays. Shorter repeats are ordinary phrases and
-    stay. Equal rows (same id and text) are treated alike and keep what the first one keeps;
-    rows with a null id come last. Null and empty texts stay; other columns are ignored.
+    runs of chunks that occurred before, of at least ``min_chars`` characters. A chunk stays where
+    it occurs first in the document with the smallest id. Shorter repeats are ordinary phrases
+    and stay. Rows that share an id do not count as repeats of each other; rows with a null id
+    lose what a row with an id holds. Null and empty texts stay; other columns are ignored.
     """
-    chunks = stored(with_chunks(docs), "chunks")
-    starts = F.concat(F.array(F.lit(0)), F.col("ends"))
-    placed = chunks.select("doc_id", "text_key", F.explode(F.arrays_zip(
-        starts.alias("start"), F.col("ends").alias("end"), F.col("digests").alias("digest"))).alias("c")).where(
-        "c.end is not null").select("doc_id", "text_key", "c.start", "c.end", "c.digest")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "start")
-    firsts = placed.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    again = placed.join(firsts, "digest").where(place != F.col("first"))
-    spans = again.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    chunks = with_chunks(docs)
+    new = chunks.where("not again")
+    firsts = (new.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+              .where("n > 1 and first_id is not null").drop("n"))
+    elsewhere = new.join(firsts, ["high", "low"]).where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    place = ["doc_id", "text_key", "start", "end"]
+    spans = (elsewhere.select(place).unionByName(chunks.where("again").select(place))
+             .groupBy(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
+             .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     @pandas_udf("text string, repeated array<struct<start: int, end: int>>")
     def without(rows: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -96,18 +104,17 @@ def drop_repeated_passages(docs: DataFrame, min_chars: int = 100) -> DataFrame:
             cut = [cut_spans(text, runs(found, min_chars)) for text, found in zip(texts, spans)]
             yield pd.DataFrame(cut, columns=["text", "repeated"])
 
-    spans = spans.select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), "spans")
     return (docs.select("doc_id", "text")
             .join(spans, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_key")), "left")
             .select("doc_id", without("text", "spans").alias("kept")).select("doc_id", "kept.*"))
 
 
 def runs(spans: list[dict] | None, min_chars: int) -> list[tuple[int, int]]:
-    """Sorted spans that touch, joined; only those of at least ``min_chars``."""
+    """Sorted spans that touch or repeat, joined; only those of at least ``min_chars``."""
     out: list[tuple[int, int]] = []
     for span in spans if spans is not None else ():
-        if out and out[-1][1] == span["start"]:
-            out[-1] = (out[-1][0], span["end"])
+        if out and out[-1][0] <= span["start"] <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], span["end"]))
         else:
             out.append((span["start"], span["end"]))
     return [(a, b) for a, b in out if b - a >= min_chars]
