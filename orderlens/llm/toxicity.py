@@ -76,12 +76,13 @@ def fit_severity(sample: DataFrame, grades: int = 4, min_documents: int = 5, min
         if sample.select("toxic").distinct().count() < 2:
             return SeverityModel({}, tuple(50.0 + k for k in range(grades - 1)))
         counter = CountVectorizer(inputCol="features", outputCol="found", minDF=min_documents, binary=True).fit(sample)
-        rows = counter.transform(sample).select("found", "toxic", "weight").collect()
+        rows = [(r["found"].indices, r["toxic"], r["weight"]) for r in  # one partition at a time, without the ones
+                counter.transform(sample).select("found", "toxic", "weight").toLocalIterator()]
     finally:
         sample.unpersist()
-    toxic = np.array([r["toxic"] for r in rows])
-    row = np.repeat(np.arange(len(rows)), [len(r["found"].indices) for r in rows])
-    feature = np.concatenate([r["found"].indices for r in rows]).astype(np.int64)
+    toxic = np.array([label for _, label, _ in rows])
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(held) for held, _, _ in rows])
+    feature = np.concatenate([held for held, _, _ in rows])
     names = np.array(counter.vocabulary)
 
     shares = [np.bincount(feature[toxic[row] == label], minlength=len(names)) / (toxic == label).sum() for label in (0, 1)]
@@ -94,7 +95,7 @@ def fit_severity(sample: DataFrame, grades: int = 4, min_documents: int = 5, min
 
     row, feature = row[useful[feature]], (np.cumsum(useful) - 1)[feature[useful[feature]]]
     weights, thresholds = fit_cumulative_link(row, feature, grade, int(useful.sum()), grades)
-    stands_for = np.array([r["weight"] for r in rows])
+    stands_for = np.array([weight for _, _, weight in rows])
     rarer = np.log(stands_for[toxic == 0].mean() / stands_for[toxic == 1].mean())  # than in the sample
     return SeverityModel({str(n): float(w) for n, w in zip(names[useful], weights) if w},
                          tuple(float(t + rarer) for t in thresholds))
