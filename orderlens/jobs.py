@@ -22,14 +22,14 @@ from orderlens.plans import cleaning as PC
 from orderlens.plans.batch import ReportStore, publish_reports, shared_lines
 from orderlens.plans.batch import sales_report_batch as run_sales_report_batch
 from orderlens.plans.feed_store import LineStore
-from orderlens.plans.report_set import build_reports, report_set, summarise_reports
+from orderlens.plans.report_set import REPORT_INPUT_COLUMNS, build_reports, report_set, summarise_reports
 from orderlens.plans.sql_reports import JOB_VIEW, sql_report_set
 from orderlens.schema import NULL_TOKENS, RAW_COLUMNS
 from orderlens.sinks import writers as W
 from orderlens.sources.csv_lines import malformed_csv_lines, scan_csv_lines
 from orderlens.sources.null_tokens import null_tokens
 from orderlens.sources.reports import scan_report
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import read_table, table_path
 from orderlens.streaming import feed_stream as ST
 from orderlens.streaming.feed_stream import FeedStreamSink, read_feed_stream, run_feed_stream
 from orderlens.streaming.watermarked import run_watermarked
@@ -200,12 +200,17 @@ def top_10_customers_by_profit(spark, data_dir):
     return R.top_customers_by_profit(lines(spark, data_dir))
 
 
+def _report_input(spark, data_dir, job) -> DataFrame:
+    """The cleaned columns that reports read, cleaned once and stored for all of them."""
+    return _written(lines(spark, data_dir).select(*REPORT_INPUT_COLUMNS), f"{run_folder(spark, job)}/lines")
+
+
 def report_set_job(spark, data_dir):
-    return report_set(lines(spark, data_dir))
+    return report_set(_report_input(spark, data_dir, "report_set"))
 
 
 def sql_reports(spark, data_dir):
-    return sql_report_set(spark, lines(spark, data_dir), view=JOB_VIEW)
+    return sql_report_set(spark, _report_input(spark, data_dir, "sql_reports"), view=JOB_VIEW)
 
 
 # --- storing ---------------------------------------------------------------
@@ -320,14 +325,14 @@ def approx_distinct_orders(spark, data_dir):
     return D.approx_distinct_orders(lines(spark, data_dir))
 
 
-def _kpis(spark, data_dir):
-    built = reports(spark, data_dir)
+def _kpis(cleaned: DataFrame) -> DataFrame:
+    built = build_reports(cleaned)
     return D.kpi_values(built["monthly_sales_by_region"], built["profitable_categories"],
-                        built["category_wise_avg_discount"], lines(spark, data_dir))
+                        built["category_wise_avg_discount"], cleaned)
 
 
 def kpi_cards(spark, data_dir):
-    return D.kpi_cards(_kpis(spark, data_dir))
+    return D.kpi_cards(_kpis(_report_input(spark, data_dir, "kpi_cards")))
 
 
 def high_value_orders(spark, data_dir):
@@ -390,8 +395,9 @@ def country_series_labels(spark, data_dir):
 
 
 def endpoint_payloads(spark, data_dir):
-    built = reports(spark, data_dir)
-    cards = D.kpi_cards(_kpis(spark, data_dir))
+    cleaned = _report_input(spark, data_dir, "endpoint_payloads")
+    built = build_reports(cleaned)
+    cards = D.kpi_cards(_kpis(cleaned))
     return D.endpoint_payloads(
         cards, built["monthly_sales_by_region"],
         D.stored_top_customers(built["top_10_customers_by_profit"]),
@@ -457,12 +463,9 @@ def refresh_reports_after_merge(spark, data_dir):
 
 # --- streaming -------------------------------------------------------------
 
-FEED_FILES = "order_line_feed.parquet"
-
-
 def _streamed(spark, data_dir, job) -> FeedStreamSink:
     folder = run_folder(spark, job)
-    return run_feed_stream(read_feed_stream(spark, data_dir, FEED_FILES),
+    return run_feed_stream(read_feed_stream(spark, table_path(data_dir, "order_line_feed")),
                            f"{folder}/lines", f"{folder}/checkpoint")
 
 
@@ -497,7 +500,7 @@ def streaming_cleaning_audit(spark, data_dir):
 
 def streaming_monthly_sales_watermarked(spark, data_dir):
     folder = run_folder(spark, "streaming_monthly_sales_watermarked")
-    return run_watermarked(read_feed_stream(spark, data_dir, FEED_FILES),
+    return run_watermarked(read_feed_stream(spark, table_path(data_dir, "order_line_feed")),
                            f"{folder}/monthly", f"{folder}/checkpoint")
 
 # --- reference SQL ---------------------------------------------------------

@@ -62,7 +62,8 @@ def kpi_total_profit(profitable: DataFrame) -> DataFrame:
 def kpi_avg_discount(category_discounts: DataFrame) -> DataFrame:
     """Plain mean of the per-product-line averages, each line of business weighted equally."""
     return category_discounts.agg(
-        F.avg(F.col("AverageDiscount").cast("decimal(28,8)")).cast("double").alias("avg_discount"))
+        (F.sum(F.col("AverageDiscount").cast("decimal(28,8)")).cast("double")
+         / F.count("AverageDiscount")).alias("avg_discount"))
 
 
 def kpi_total_orders(lines: DataFrame) -> DataFrame:

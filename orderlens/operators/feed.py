@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.broadcast import MAX_BROADCAST_ROWS, bounded_broadcast
 from orderlens.operators.cleaning import invalid_reason, is_valid
 from orderlens.plans.cleaning import enrich, typed_order_lines
 from orderlens.schema import CLEAN_ORDER, DATE_PATTERN, LINE_KEY, PROFIT_MARGIN
@@ -85,17 +84,14 @@ class VersionMerge:
         return self.kept.unionByName(self.added.select(*self.kept.columns))
 
 
-def version_merge(current: DataFrame, newest: DataFrame,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> VersionMerge:
+def version_merge(current: DataFrame, newest: DataFrame) -> VersionMerge:
     """Split a merge of ``newest`` into ``current`` by line key, newer version winning.
 
     Both inputs carry the cleaned columns plus ``arrived_at`` and ``feed_id`` (NULL
-    for lines that never came from the feed). The incoming key and version columns
-    are broadcast when their row count is within ``max_broadcast_rows``; then every
-    join streams the current table where it lies, with no shuffle of it. Past the
-    bound the joins shuffle.
+    for lines that never came from the feed). Adaptive execution chooses the joins by
+    the measured size of the incoming versions.
     """
-    inc, _ = bounded_broadcast(_incoming(newest), max_broadcast_rows)
+    inc = _incoming(newest)
     key = _same_key(current, inc)
     kept = current.join(inc, key + [_incoming_newer(current, inc)], "left_anti")
     replaced = current.join(inc, key + [_incoming_newer(current, inc)], "left_semi")
@@ -106,10 +102,9 @@ def version_merge(current: DataFrame, newest: DataFrame,
     return VersionMerge(kept, replaced, added)
 
 
-def merge_line_versions(current: DataFrame, newest: DataFrame,
-                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def merge_line_versions(current: DataFrame, newest: DataFrame) -> DataFrame:
     """Current lines with the newest versions merged in, one row per key."""
-    return version_merge(current, newest, max_broadcast_rows).merged()
+    return version_merge(current, newest).merged()
 
 
 def with_no_version(lines: DataFrame) -> DataFrame:

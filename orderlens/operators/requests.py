@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.broadcast import MAX_BROADCAST_ROWS, bounded_broadcast
 from orderlens.operators.dashboard import monthly_sales_all_countries
 from orderlens.schema import ALL_COUNTRIES, TOP_K
 
@@ -44,19 +43,16 @@ def monthly_answers(monthly: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [granular, everywhere, per_country])
 
 
-def answer_monthly_sales_requests(requests: DataFrame, monthly: DataFrame,
-                                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def answer_monthly_sales_requests(requests: DataFrame, monthly: DataFrame) -> DataFrame:
     """request_id with each row of the series its monthly-sales request returns."""
     reqs = request_selector(requests.where(F.col("endpoint") == MONTHLY_ENDPOINT)
                             .select("request_id", F.col("country").alias("__country")))
-    answers, _ = bounded_broadcast(monthly_answers(monthly), max_broadcast_rows)
-    return (reqs.join(answers, ["kind", "key"])
+    return (reqs.join(monthly_answers(monthly), ["kind", "key"])
             .select("request_id", "SalesYear", "SalesMonth", "Country", "TotalSales"))
 
 
 def dashboard_request_answers(requests: DataFrame, reports: dict[str, DataFrame],
-                              k: int = TOP_K,
-                              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                              k: int = TOP_K) -> DataFrame:
     """request_id, endpoint and the number of records each request returns.
 
     NULL for routes that return no records ('/', '/health').
@@ -84,7 +80,7 @@ def dashboard_request_answers(requests: DataFrame, reports: dict[str, DataFrame]
     reqs = request_selector(requests.select("request_id", "endpoint",
                                             F.col("country").alias("__country")))
     joined = (reqs.join(F.broadcast(fixed), "endpoint", "left")
-              .join(bounded_broadcast(slice_counts, max_broadcast_rows)[0], ["kind", "key"], "left"))
+              .join(slice_counts, ["kind", "key"], "left"))
     count = (F.when(F.col("endpoint") == MONTHLY_ENDPOINT, F.coalesce("monthly_count", F.lit(0)))
              .otherwise(F.col("fixed_count")).cast("long"))
     return joined.select("request_id", "endpoint", count.alias("record_count"))

@@ -2,32 +2,27 @@
 
 Layout under ``root``::
 
-    lines/order_bucket=B/   current lines (cleaned columns + version), by order-number range
-    quarantine/seq=N/       invalid messages of commit N, with feed_id and reason
-    _commits/seq=N/         one JSON row: last applied batch_no and stream epoch
-
-A line key never changes its order number, so it always lives in the same
-bucket. A commit reads only the buckets its incoming versions touch (partition
-pruning), merges them, and replaces just those bucket folders (dynamic partition
-overwrite); the rest of the table is neither read nor written. A day's batch
-carries few keys, so it touches few buckets: with the default width of 1,000
-order numbers, a median of 6 of 41 buckets on a 360,000-line table, and a
-smaller share as the table grows.
-
-A commit is complete once its marker exists; the marker is written last. The
-merge keeps the newest version of each key, so applying a slice again changes
-nothing: a run that stops after replacing some buckets but before its marker is
-repaired by simply running again, and no batch is skipped or counted twice.
+    lines/part=P/order_bucket=B/   cleaned lines with their version, by order-number range
+    quarantine/part=P/             invalid messages, with feed_id and reason
+    _manifests/part=P/             for each bucket, the part that holds its current lines
+    _commits/seq=N/                one JSON row: the part of commit N, last batch_no, stream epoch
+
+A line key never changes its order number, so it always lives in the same bucket. A
+commit reads only the buckets its incoming versions touch, merges them, and writes them
+as a new part beside the old ones, which it never changes. The commit marker comes last and
+publishes data, progress and quarantine together: a run that stops anywhere before it
+leaves the store as it was, and running again repeats the commit from there.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 from pyspark.errors import AnalysisException
 
 from orderlens.operators.feed import (
@@ -38,30 +33,37 @@ from orderlens.operators.feed import (
     version_merge,
     with_no_version,
 )
-from orderlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DATE_PATTERN, PROFIT_MARGIN
+from orderlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DATE_PATTERN, FEED_SCHEMA, PROFIT_MARGIN
 
 BUCKET = "order_bucket"
-BUCKET_WIDTH = 1_000
-MAX_PRUNED_BUCKETS = 100_000
+# Order numbers per bucket: at about nine lines an order, some 256 MB of Parquet.
+BUCKET_WIDTH = 250_000
 
-COMMIT_SCHEMA = StructType([StructField("last_batch", LongType(), True),
+COMMIT_SCHEMA = StructType([StructField("part", StringType(), True),
+                            StructField("bucket_width", LongType(), True),
+                            StructField("last_batch", LongType(), True),
                             StructField("epoch", LongType(), True)])
 STORED_SCHEMA = StructType(CLEAN_SCHEMA.fields + [
     StructField("arrived_at", TimestampType(), True),
     StructField("feed_id", LongType(), True),
     StructField(BUCKET, LongType(), True),
 ])
+MANIFEST_SCHEMA = StructType([StructField(BUCKET, LongType(), True), StructField("held_by", StringType(), True)])
 
 
 @dataclass(frozen=True)
 class Commit:
     seq: int
+    part: str
     last_batch: int | None
     epoch: int | None
 
 
 class LineStore:
-    """Current cleaned lines with per-commit progress, stored under ``root``."""
+    """Current cleaned lines with per-commit progress, stored under ``root``.
+
+    ``bucket_width`` is for a new store; an existing one keeps the width it was made with.
+    """
 
     def __init__(self, spark: SparkSession, root: str, margin: float = PROFIT_MARGIN,
                  pattern: str = DATE_PATTERN, bucket_width: int = BUCKET_WIDTH):
@@ -72,12 +74,8 @@ class LineStore:
         self.bucket_width = bucket_width
         self._last: Commit | None = None
 
-    def _path(self, kind: str, seq: int) -> str:
-        return f"{self.root}/{kind}/seq={seq}"
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/lines"
+    def path(self, kind: str, part: str) -> str:
+        return f"{self.root}/{kind}/part={part}"
 
     def bucket(self) -> Column:
         """Order-number range of a line; lines without an order number share bucket -1."""
@@ -86,6 +84,13 @@ class LineStore:
 
     # --- commits -----------------------------------------------------------
 
+    def _markers(self) -> DataFrame | None:
+        try:
+            markers = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+        return markers.where("part is not null") if "seq" in markers.columns else None
+
     def last_commit(self, refresh: bool = False) -> Commit | None:
         """The newest complete commit, or None for a fresh store.
 
@@ -94,27 +99,43 @@ class LineStore:
         """
         if self._last is not None and not refresh:
             return self._last
-        try:
-            markers = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-            row = markers.where(F.col("seq").isNotNull()).orderBy(F.desc("seq")).first()
-        except AnalysisException:
-            return None
+        markers = self._markers()
+        row = None if markers is None else markers.orderBy(F.desc("seq")).first()
         if row is None:
             return None
-        self._last = Commit(int(row["seq"]), row["last_batch"], row["epoch"])
+        self.bucket_width = row["bucket_width"]
+        self._last = Commit(int(row["seq"]), row["part"], row["last_batch"], row["epoch"])
         return self._last
 
-    def _commit(self, seq: int, last_batch: int | None, epoch: int | None) -> Commit:
-        marker = self.spark.createDataFrame([(last_batch, epoch)], COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(self._path("_commits", seq))
-        self._last = Commit(seq, last_batch, epoch)
+    def fed_parts(self) -> list[str]:
+        """The parts of all commits that applied feed rows."""
+        markers = self._markers()
+        return [] if markers is None else [r["part"] for r in markers.where("seq > 0").orderBy("seq").collect()]
+
+    def _commit(self, seq: int, part: str, last_batch: int | None, epoch: int | None) -> Commit:
+        marker = self.spark.createDataFrame([(part, self.bucket_width, last_batch, epoch)], COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("append").json(f"{self.root}/_commits/seq={seq}")
+        self._last = Commit(seq, part, last_batch, epoch)
         return self._last
 
     # --- reading -----------------------------------------------------------
 
-    def stored(self) -> DataFrame:
-        """All stored lines with version and bucket columns."""
-        return self.spark.read.schema(STORED_SCHEMA).parquet(self.data_path)
+    def manifest(self) -> dict[int, str]:
+        """The part that holds the current lines of each bucket."""
+        done = self.last_commit()
+        if done is None:
+            return {}
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.path("_manifests", done.part)).collect()
+        return {r[BUCKET]: r["held_by"] for r in rows}
+
+    def stored(self, buckets: set[int] | None = None) -> DataFrame:
+        """Stored lines with version and bucket columns: all, or those of some buckets."""
+        folders = [f"{self.path('lines', part)}/{BUCKET}={bucket}" for bucket, part in self.manifest().items()
+                   if buckets is None or bucket in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return (self.spark.read.schema(STORED_SCHEMA).option("basePath", f"{self.root}/lines")
+                .parquet(*folders).select(*STORED_SCHEMA.names))
 
     def current(self) -> DataFrame:
         """The current cleaned lines (28 columns)."""
@@ -122,19 +143,10 @@ class LineStore:
 
     def quarantine(self) -> DataFrame:
         """Invalid messages of every commit so far."""
-        return self.spark.read.parquet(f"{self.root}/quarantine")
-
-    def touched(self, newest: DataFrame) -> DataFrame:
-        """Stored lines in the buckets of ``newest``, read with partition pruning.
-
-        The bucket ids are metadata (at most one per order-number range); past
-        ``MAX_PRUNED_BUCKETS`` of them a semi join selects the buckets instead.
-        """
-        ids = newest.select(self.bucket().alias(BUCKET)).distinct()
-        found = [r[0] for r in ids.limit(MAX_PRUNED_BUCKETS + 1).collect()]
-        if len(found) <= MAX_PRUNED_BUCKETS:
-            return self.stored().where(F.col(BUCKET).isin(found))
-        return self.stored().join(ids, BUCKET, "left_semi")
+        parts = self.fed_parts()
+        if not parts:
+            return invalid_messages(feed_messages(self.spark.createDataFrame([], FEED_SCHEMA), self.pattern))
+        return self.spark.read.parquet(*[self.path("quarantine", part) for part in parts])
 
     # --- writing -----------------------------------------------------------
 
@@ -143,55 +155,58 @@ class LineStore:
         done = self.last_commit()
         if done is not None:
             return done
-        start = with_no_version(lines.select(*CLEAN_COLUMNS)).withColumn(BUCKET, self.bucket())
-        (start.hint("rebalance", BUCKET).write.mode("overwrite")
-         .partitionBy(BUCKET).parquet(self.data_path))
-        return self._commit(0, None, None)
+        part = uuid.uuid4().hex
+        self._write(with_no_version(lines.select(*CLEAN_COLUMNS)).withColumn(BUCKET, self.bucket()), part, {})
+        return self._commit(0, part, None, None)
 
-    def _replace_buckets(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, part: str, kept: dict[int, str]) -> None:
+        """Write the buckets of ``rows`` as a new part, and a manifest of them and the ``kept`` ones."""
+        path = self.path("lines", part)
         # rebalance on the bucket: few files per bucket, a large bucket split by AQE
-        (rows.hint("rebalance", BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.data_path))
+        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        written = self.spark.read.schema(STORED_SCHEMA).parquet(path).select(BUCKET).distinct().collect()
+        entries = kept | {r[BUCKET]: part for r in written}
+        (self.spark.createDataFrame(list(entries.items()), MANIFEST_SCHEMA).coalesce(1)
+         .write.parquet(self.path("_manifests", part)))
 
     def apply(self, feed_rows: DataFrame, last_batch: int | None = None,
               epoch: int | None = None,
-              before_replace: Callable[[VersionMerge, int], None] | None = None) -> Commit:
+              before_commit: Callable[[VersionMerge, str], None] | None = None) -> Commit:
         """Merge one slice of feed rows as the next commit.
 
         ``last_batch`` and ``epoch`` are recorded with the data; an ``epoch`` at or
         below the last committed one is skipped (a replayed stream micro-batch).
-        ``before_replace`` sees the merge parts (lines replaced and versions added)
-        while the stored buckets still hold their previous contents.
+        ``before_commit`` gets the merge parts (lines replaced and versions added) and the name
+        of the new part; what it stores under that name is published by the commit.
         """
         done = self.last_commit()
         if done is None:
             raise RuntimeError("initialize the store before applying feed rows")
         if epoch is not None and done.epoch is not None and epoch <= done.epoch:
             return done
-        seq = done.seq + 1
+        part = uuid.uuid4().hex
         # The feed slice is small next to the stored lines and is read several times
-        # (bucket ids, size check, merge, quarantine): keep its cleaned messages.
+        # (bucket ids, merge, quarantine): keep its cleaned messages.
         messages = feed_messages(feed_rows, self.pattern).persist()
         newest = (latest_valid_versions(messages, self.margin)
                   .withColumn(BUCKET, self.bucket()).persist())
         cached = [messages, newest]
         try:
-            merge = version_merge(self.touched(newest), newest)
+            touched = {r[BUCKET] for r in newest.select(BUCKET).distinct().collect()}
+            merge = version_merge(self.stored(touched), newest)
             # both are bounded by the incoming versions; keep them for the commit
             replaced, added = merge.replaced.persist(), merge.added.persist()
             cached += [replaced, added]
-            parts = VersionMerge(merge.kept, replaced, added)
-            if before_replace is not None:
-                before_replace(parts, seq)
-            self._replace_buckets(parts.merged())
-            invalid_messages(messages).write.mode("overwrite").parquet(
-                self._path("quarantine", seq))
+            merge = VersionMerge(merge.kept, replaced, added)
+            if before_commit is not None:
+                before_commit(merge, part)
+            self._write(merge.merged(), part, {b: p for b, p in self.manifest().items() if b not in touched})
+            invalid_messages(messages).write.parquet(self.path("quarantine", part))
         finally:
             for df in cached:
                 df.unpersist()
         batch = last_batch if last_batch is not None else done.last_batch
-        return self._commit(seq, batch, epoch if epoch is not None else done.epoch)
+        return self._commit(done.seq + 1, part, batch, epoch if epoch is not None else done.epoch)
 
     def apply_feed(self, feed: DataFrame, through_batch: int | None = None) -> Commit:
         """Apply the feed batches after the last committed one, up to ``through_batch``.

@@ -21,12 +21,14 @@ from orderlens.schema import DOUBLE, INT, NULL_TOKENS, RAW_COLUMNS, RAW_SCHEMA
 
 ENCODING = "ISO-8859-1"
 
-# One field, preceded by its separator: a quoted text (doubled quotes inside) or
-# anything up to the next comma. The line gets a leading comma so that every
-# field, the first included, starts at a separator; one left-to-right pass.
-FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-INT_TEXT = r"^[+-]?[0-9]+$"
-DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# One field, preceded by its separator: a quoted text if it starts with a quote
+# (doubled quotes inside; unclosed, it runs to the end of the line), then anything
+# up to the next comma. The line gets a leading comma so that every field, the first
+# included, starts at a separator. No part ever gives back what it took, so a line
+# is split in one pass however long its fields are.
+FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+(?:"|\z))?+[^,]*+)'
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 FIELD_COUNT = len(RAW_COLUMNS)
 
 
@@ -41,14 +43,14 @@ def read_csv_exports(spark: SparkSession, path, encoding: str = ENCODING,
 
 def decode_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """file_name, line_number and line_text (decoded, final carriage return removed)."""
-    text = F.regexp_replace(F.decode(F.col("line"), encoding), "\r$", "")
+    text = F.regexp_replace(F.decode(F.col("line"), encoding), r"\r\z", "")
     return lines.select("file_name", "line_number", text.alias("line_text"))
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(field)
+    """A quoted field without its quotes, a doubled one inside as one; text after the closing quote stays."""
+    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field)), '"("?)', "$1")
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def split_fields(text: Column) -> Column:

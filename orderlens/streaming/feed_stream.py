@@ -8,9 +8,9 @@ Each micro-batch goes through ``FeedStreamSink`` (``foreachBatch``):
    per order) are updated by the difference between the versions that left and
    the versions that arrived, so no report is recomputed from all lines.
 
-Source offsets live in the stream checkpoint; the store and the states record
-the epoch they reflect and skip an epoch they have already committed, so a
-restart neither loses nor double counts a micro-batch. Reports are read from
+Source offsets live in the stream checkpoint. Lines, states and message log become
+current together with the store's commit, which records the epoch and skips one that it
+already has, so a restart neither loses nor double counts a micro-batch. Reports are read from
 the states at any time.
 """
 
@@ -22,23 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import calendar_parts
-from orderlens.operators.feed import feed_messages
+from orderlens.operators.feed import VersionMerge, feed_messages
 from orderlens.operators.reports import sales_above_threshold
 from orderlens.plans.feed_store import LineStore
-from orderlens.workspace import path_exists
 from orderlens.schema import CLEAN_SCHEMA, FEED_SCHEMA, MIN_PROFIT, SALES_THRESHOLD, TOP_K
+from orderlens.workspace import is_folder
 
 EXACT = "decimal(38,8)"
 FINE = "decimal(38,18)"
 
 
-def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+def read_feed_stream(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed files of ``folder`` matching ``pattern`` as a streaming DataFrame."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
+    """The feed at ``path``, a folder of Parquet files or a single file, as a streaming DataFrame."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    if not is_folder(spark, path):
+        path, _, name = path.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(path)
 
 
 def _groups(lines: DataFrame) -> dict[str, DataFrame]:
@@ -89,20 +92,21 @@ class FeedStreamSink:
     def __init__(self, store: LineStore):
         self.store = store
         self.spark = store.spark
-        self.root = store.root
 
-    def _state_path(self, seq: int, name: str) -> str:
-        return f"{self.root}/states/seq={seq}/{name}"
-
-    def states(self, seq: int | None = None) -> dict[str, DataFrame] | None:
+    def states(self) -> dict[str, DataFrame]:
+        """The report states of the last commit; empty ones before anything has arrived."""
         commit = self.store.last_commit()
-        seq = commit.seq if seq is None else seq
-        if seq == 0:
-            return None
-        return {n: self.spark.read.parquet(self._state_path(seq, n)) for n in KEYS}
+        if commit is None or commit.seq == 0:
+            nothing = self.spark.createDataFrame([], CLEAN_SCHEMA)
+            return fold_states(None, nothing, nothing)
+        return {n: self.spark.read.parquet(f"{self.store.path('states', commit.part)}/{n}") for n in KEYS}
 
     def message_log(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/messages")
+        """``(feed_id, copies, is_valid)`` of the messages of every micro-batch."""
+        parts = self.store.fed_parts()
+        if not parts:
+            return self._messages(self.spark.createDataFrame([], FEED_SCHEMA))
+        return self.spark.read.parquet(*[self.store.path("messages", part) for part in parts])
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         done = self.store.last_commit()
@@ -111,34 +115,21 @@ class FeedStreamSink:
         if done.epoch is not None and epoch <= done.epoch:
             return
         batch = batch.persist()
+
+        def before_commit(merge: VersionMerge, part: str) -> None:
+            self._messages(batch).write.parquet(self.store.path("messages", part))
+            for name, state in fold_states(self.states(), merge.added, merge.replaced).items():
+                state.write.parquet(f"{self.store.path('states', part)}/{name}")
+
         try:
-            self._log(batch, epoch)
-            self.store.apply(batch, epoch=epoch, before_replace=self._fold(done.seq))
+            self.store.apply(batch, epoch=epoch, before_commit=before_commit)
         finally:
             batch.unpersist()
 
-    def _fold(self, previous_seq: int):
-        """Write the states of the next commit from the merge parts, once.
-
-        A marker records that the states of a commit are complete; if a restart
-        finds it, the stored lines may already hold this micro-batch, so the
-        states are not derived a second time.
-        """
-        def fold(parts, seq: int) -> None:
-            done_marker = f"{self.root}/states/seq={seq}/_complete"
-            if path_exists(self.spark, done_marker):
-                return
-            states = fold_states(self.states(previous_seq), parts.added, parts.replaced)
-            for name, df in states.items():
-                df.write.mode("overwrite").parquet(self._state_path(seq, name))
-            self.spark.range(1).write.mode("overwrite").parquet(done_marker)
-        return fold
-
-    def _log(self, batch: DataFrame, epoch: int) -> None:
+    def _messages(self, batch: DataFrame) -> DataFrame:
         valid = feed_messages(batch, self.store.pattern).select("feed_id", "is_valid")
         copies = batch.groupBy("feed_id").agg(F.count(F.lit(1)).cast("long").alias("copies"))
-        (copies.join(valid, "feed_id")
-         .write.mode("overwrite").parquet(f"{self.root}/messages/epoch={epoch}"))
+        return copies.join(valid, "feed_id")
 
 
 def run_feed_stream(stream: DataFrame, root: str, checkpoint: str) -> FeedStreamSink:

@@ -42,9 +42,9 @@ def run_database(spark: SparkSession, folder: str) -> str:
     return ensure_database(spark, name, f"{folder}/warehouse")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

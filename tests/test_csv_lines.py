@@ -151,3 +151,20 @@ def test_file_reader_matches_line_parser(spark, scratch):
     from_files = {key(tuple(r)) for r in read_csv_exports(spark, scratch).collect()}
     assert comparable
     assert all(key(by_line[k]) in from_files for k in comparable)
+
+
+@pytest.mark.parametrize("written, value", [
+    ('"abc"def', "abcdef"), ('"a""b"', 'a"b'), ('""""', '"'), ('a"b', 'a"b'), ('""', None),
+    ('"' + "x, " * 350_000 + '"', "x, " * 350_000), ('"' + 'y""' * 100_000 + '"', 'y"' * 100_000)],
+    ids=["text after the quote", "doubled", "only a doubled one", "inside", "empty", "1 MB", "many doubled"])
+def test_quoted_fields_of_any_kind_and_length(spark, written, value):
+    # export lines made up for this test
+    frame, _ = lines_frame(spark, ["header", data_line(CUSTOMERNAME=written)])
+    row = scan_csv_lines(frame).first()
+    assert (row["CUSTOMERNAME"], row["PHONE"], row["DEALSIZE"]) == (value, "555", "Small")
+
+
+def test_unclosed_quote_runs_to_the_end_and_one_carriage_return_goes(spark):
+    line = data_line(DEALSIZE='"a""b, c')
+    frame, _ = lines_frame(spark, ["header", line, data_line() + "\r\r", data_line() + "\r"])
+    assert [r["DEALSIZE"] for r in scan_csv_lines(frame).orderBy("line_number").collect()] == ['a"b, c', "Small\r", "Small"]

@@ -1,14 +1,15 @@
 """Feed merging: resume after a stop equals one run; re-applying changes nothing."""
 
-import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import data_dir, raw_row
 from orderlens import jobs
 from orderlens.operators.feed import feed_batch_audit, feed_redelivery_dedup
 from orderlens.plans.feed_store import LineStore
+from orderlens.schema import CLEAN_SCHEMA, FEED_SCHEMA
 
 
 def sorted_rows(df):
@@ -62,27 +63,70 @@ def test_redelivery_and_audit(spark, small):
 def test_commit_rewrites_only_touched_buckets(spark, small, scratch):
     store = LineStore(spark, f"{scratch}/lines", bucket_width=100)
     store.initialize(jobs.lines(spark, small))
-
-    def files():
-        out = {}
-        for folder in os.listdir(store.data_path):
-            if folder.startswith("order_bucket="):
-                out[folder] = sorted(os.listdir(os.path.join(store.data_path, folder)))
-        return out
-
-    before = files()
+    before = store.manifest()
     feed = jobs.feed(spark, small)
     first = feed.agg(F.min("batch_no")).first()[0]
-    one_batch = feed.where(F.col("batch_no") == first)
-    touched = {f"order_bucket={-1 if r[0] is None else r[0] // 100}"
-               for r in one_batch.select("ORDERNUMBER").distinct().collect()}
+    touched = {-1 if r[0] is None else r[0] // 100 for r in
+               feed.where(F.col("batch_no") == first).select("ORDERNUMBER").distinct().collect()}
     store.apply_feed(feed, through_batch=first)
-    after = files()
+    after = store.manifest()
     unchanged = [b for b in before if b not in touched]
     assert unchanged and all(before[b] == after[b] for b in unchanged)
     assert len(touched) < len(before)
 
 
+def test_reopened_store_keeps_its_bucket_width(spark, small, whole, scratch):
+    LineStore(spark, f"{scratch}/lines", bucket_width=100).initialize(jobs.lines(spark, small))
+    reopened = LineStore(spark, f"{scratch}/lines")
+    reopened.apply_feed(jobs.feed(spark, small))
+    assert reopened.bucket_width == 100 and sorted_rows(reopened.current()) == whole
+
+
+@pytest.mark.parametrize("step", ["lines", "_manifests", "quarantine", "_commits"])
+def test_a_commit_stopped_at_any_step_changes_nothing(spark, small, whole, scratch, monkeypatch, step):
+    store = LineStore(spark, f"{scratch}/lines")
+    store.initialize(jobs.lines(spark, small))
+    before = sorted_rows(store.current())
+
+    def stop(*_):
+        raise InterruptedError(step)
+
+    if step == "_commits":
+        monkeypatch.setattr(store, "_commit", stop)
+    else:
+        path = store.path
+        monkeypatch.setattr(store, "path", lambda kind, part: stop() if kind == step and part != store.last_commit().part
+                            else path(kind, part))
+    with pytest.raises(InterruptedError):
+        store.apply_feed(jobs.feed(spark, small))
+    restarted = LineStore(spark, f"{scratch}/lines")
+    assert sorted_rows(restarted.current()) == before
+    restarted.apply_feed(jobs.feed(spark, small))
+    assert sorted_rows(restarted.current()) == whole
+
+
+def feed_frame(spark, messages):
+    """Feed rows from ``(feed_id, hour of arrival, raw values)``."""
+    return spark.createDataFrame([(i, 0, datetime(2021, 3, 1, hour), *raw_row(ORDERDATE="2/5/2021 12:19", **values))
+                                  for i, hour, values in messages], FEED_SCHEMA)
+
+
+def test_newest_valid_version_wins(spark, scratch):
+    # messages made up for this test
+    feed = feed_frame(spark, [
+        (1, 1, dict(ORDERNUMBER=1, SALES=10.0)), (2, 2, dict(ORDERNUMBER=1, SALES=11.0)),    # a correction
+        (3, 3, dict(ORDERNUMBER=1, SALES=-5.0)),                                              # newest, but invalid
+        (4, 5, dict(ORDERNUMBER=2, SALES=20.0)), (5, 5, dict(ORDERNUMBER=2, SALES=21.0)),    # arrived together
+        (6, 6, dict(ORDERNUMBER=3, SALES=30.0)), (6, 6, dict(ORDERNUMBER=3, SALES=30.0)),    # delivered twice
+        (7, 7, dict(ORDERNUMBER=None, SALES=40.0))])
+    store = LineStore(spark, f"{scratch}/lines")
+    store.initialize(spark.createDataFrame([], CLEAN_SCHEMA))
+    store.apply_feed(feed)
+    got = {r["OrderNumber"]: r["Sales"] for r in store.current().collect()}
+    assert got == {1: 11.0, 2: 21.0, 3: 30.0, None: 40.0}
+    assert [r["feed_id"] for r in store.quarantine().collect()] == [3]
+
+
 def test_commit_with_only_invalid_messages_changes_nothing(spark, small, scratch):
     store = LineStore(spark, f"{scratch}/lines")
     store.initialize(jobs.lines(spark, small))

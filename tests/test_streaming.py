@@ -81,7 +81,7 @@ def test_micro_batches_and_restart(spark, feed_files, scratch):
 
 def test_watermarked_months_match_batch_for_final_months(spark, scratch):
     folder = data_dir("sf0.001")
-    out = run_watermarked(ST.read_feed_stream(spark, folder, jobs.FEED_FILES),
+    out = run_watermarked(ST.read_feed_stream(spark, f"{folder}/order_line_feed.parquet"),
                           f"{scratch}/monthly", f"{scratch}/ck")
     got = sorted_rows(out)
     assert got, "some months must be final"
@@ -107,3 +107,28 @@ def test_watermarked_months_final_once_across_micro_batches(spark, feed_files, s
     keys = [(r.SalesYear, r.SalesMonth, r.Country) for r in rows]
     assert rows and len(keys) == len(set(keys))
     assert all(r.TotalSales is not None and r.TotalSales >= 0 for r in rows)
+
+
+def all_reports(sink):
+    states = sink.states()
+    return [sorted_rows(df) for df in (
+        sink.store.current(), ST.monthly_sales(states), ST.top_customers(states), ST.category_avg_discount(states),
+        ST.kpis(states), ST.high_value_lines(sink), ST.cleaning_audit(sink))]
+
+
+def test_a_feed_folder_gives_the_same_as_one_file(spark, scratch):
+    single = f"{data_dir('sf0.001')}/order_line_feed.parquet"
+    folder = f"{scratch}/order_line_feed.parquet"
+    spark.read.parquet(single).repartition(3).write.parquet(folder)
+    found = []
+    for i, path in enumerate((single, folder)):
+        feed = ST.read_feed_stream(spark, path)
+        found.append(all_reports(ST.run_feed_stream(feed, f"{scratch}/lines{i}", f"{scratch}/a{i}"))
+                     + [sorted_rows(run_watermarked(feed, f"{scratch}/monthly{i}", f"{scratch}/b{i}"))])
+    assert all(found[0]) and found[0] == found[1]
+
+
+def test_reports_before_anything_has_arrived(spark, scratch):
+    jobs.feed(spark, data_dir("sf0.001")).limit(0).write.parquet(f"{scratch}/feed")
+    sink = ST.run_feed_stream(ST.read_feed_stream(spark, f"{scratch}/feed"), f"{scratch}/lines", f"{scratch}/checkpoint")
+    assert all_reports(sink) == [[], [], [], [], [(None, None, 0, 0)], [], [(0, 0, 0, 0, 0)]]
