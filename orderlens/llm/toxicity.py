@@ -94,7 +94,8 @@ def fit_severity(sample: DataFrame, grades: int = 4, min_documents: int = 5, min
     grade = np.where(toxic == 1, np.clip(marks, 1, grades - 1), 0).astype(np.int64)
 
     row, feature = row[useful[feature]], (np.cumsum(useful) - 1)[feature[useful[feature]]]
-    weights, thresholds = fit_cumulative_link(row, feature, grade, int(useful.sum()), grades)
+    penalty = 0.03 / np.sqrt(len(rows))  # chance signals shrink likewise as the sample grows
+    weights, thresholds = fit_cumulative_link(row, feature, grade, int(useful.sum()), grades, penalty)
     stands_for = np.array([weight for _, _, weight in rows])
     rarer = np.log(stands_for[toxic == 0].mean() / stands_for[toxic == 1].mean())  # than in the sample
     return SeverityModel({str(n): float(w) for n, w in zip(names[useful], weights) if w},
