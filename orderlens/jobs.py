@@ -2,8 +2,8 @@
 
 The data folder holds one ``<table>.parquet`` per table (``order_lines_raw``,
 ``order_line_feed``, ``order_csv_lines``, ``dashboard_requests``). Jobs that
-store results write under a fresh run folder inside ``spark.checkpoint.dir`` and
-return what they stored, read back.
+store results write inside ``spark.checkpoint.dir`` and return what they stored, read
+back: the six reports in one place, each run replacing them, anything else in a fresh folder.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ from orderlens.functions.dates import calendar_parts, parse_order_date
 from orderlens.operators import cleaning as CL
 from orderlens.operators import dashboard as D
 from orderlens.operators import feed as FD
+from orderlens.operators import growth as G
 from orderlens.operators import measures as M
 from orderlens.operators import reports as R
 from orderlens.operators import requests as RQ
 from orderlens.plans import cleaning as PC
-from orderlens.plans.batch import ReportStore, publish_reports, shared_lines
+from orderlens.plans.batch import publish_reports, round_trip, shared_lines
 from orderlens.plans.batch import sales_report_batch as run_sales_report_batch
 from orderlens.plans.feed_store import LineStore
+from orderlens.plans.report_store import ReportStore
 from orderlens.plans.report_set import REPORT_INPUT_COLUMNS, build_reports, report_set, summarise_reports
 from orderlens.plans.sql_reports import JOB_VIEW, sql_report_set
 from orderlens.schema import NULL_TOKENS, RAW_COLUMNS
@@ -29,11 +31,12 @@ from orderlens.sinks import writers as W
 from orderlens.sources.csv_lines import malformed_csv_lines, scan_csv_lines
 from orderlens.sources.null_tokens import null_tokens
 from orderlens.sources.reports import scan_report
-from orderlens.sources.tables import read_table, table_path
+from orderlens.sources.tables import CSV_LINES_SCHEMA, read_table, table_path
 from orderlens.streaming import feed_stream as ST
+from orderlens.streaming.export_stream import run_export_stream
 from orderlens.streaming.feed_stream import FeedStreamSink, read_feed_stream, run_feed_stream
 from orderlens.streaming.watermarked import run_watermarked
-from orderlens.workspace import run_database, run_folder
+from orderlens.workspace import run_folder, work_root
 
 EXAMPLE_COUNTRY = "Côte d'Ivoire"
 RESUME_AFTER_BATCH = 1000
@@ -73,9 +76,9 @@ def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_sales_by_region(lines(spark, data_dir))
 
 
-def _store(spark: SparkSession, job: str) -> ReportStore:
-    folder = run_folder(spark, job)
-    return ReportStore(run_database(spark, folder), f"{folder}/reports")
+def report_store(spark: SparkSession) -> ReportStore:
+    """Where the jobs keep the six reports, each run replacing those before."""
+    return ReportStore(f"{work_root(spark)}/orderlens/reports")
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -213,20 +216,23 @@ def sql_reports(spark, data_dir):
     return sql_report_set(spark, _report_input(spark, data_dir, "sql_reports"), view=JOB_VIEW)
 
 
+def order_value_and_growth(spark, data_dir):
+    return G.order_value_and_growth(_report_input(spark, data_dir, "order_value_and_growth"))
+
+
 # --- storing ---------------------------------------------------------------
 
 def sales_report_batch(spark, data_dir):
-    csv_lines = read_table(spark, data_dir, "order_csv_lines")
-    return run_sales_report_batch(csv_lines, _store(spark, "sales_report_batch"))
+    exported = scan_csv_lines(read_table(spark, data_dir, "order_csv_lines"))
+    return run_sales_report_batch(exported.drop("file_name", "line_number"), report_store(spark))
 
 
 def sink_tables(spark, data_dir):
-    folder = run_folder(spark, "sink_tables")
-    db = run_database(spark, folder)
-    with shared_lines(lines(spark, data_dir)) as shared:
-        built = build_reports(shared, ordered=False)
-        W.write_report_tables(built, db)
-    return summarise_reports({n: spark.table(f"{db}.{n}") for n in built})
+    return publish_reports(lines(spark, data_dir), report_store(spark))
+
+
+def report_round_trip_tables(spark, data_dir):
+    return round_trip(lines(spark, data_dir), report_store(spark))
 
 
 def scan_report_job(spark, data_dir):
@@ -405,12 +411,6 @@ def endpoint_payloads(spark, data_dir):
         D.stored_profitable_categories(built["profitable_categories"]))
 
 
-def _published(spark, data_dir, job) -> dict[str, DataFrame]:
-    store = _store(spark, job)
-    publish_reports(lines(spark, data_dir), store)
-    return store.parquet(spark)
-
-
 def answer_monthly_sales_requests(spark, data_dir):
     base = f"{run_folder(spark, 'answer_monthly_sales_requests')}/reports"
     W.write_parquet_by_period(R.monthly_sales_by_region(lines(spark, data_dir), ordered=False),
@@ -420,8 +420,9 @@ def answer_monthly_sales_requests(spark, data_dir):
 
 
 def dashboard_request_answers(spark, data_dir):
-    stored = _published(spark, data_dir, "dashboard_request_answers")
-    return RQ.dashboard_request_answers(read_table(spark, data_dir, "dashboard_requests"), stored)
+    store = report_store(spark)
+    publish_reports(lines(spark, data_dir), store)
+    return RQ.dashboard_request_answers(read_table(spark, data_dir, "dashboard_requests"), store.parquet(spark))
 
 
 # --- feed ------------------------------------------------------------------
@@ -457,9 +458,15 @@ def resume_feed_after_stop(spark, data_dir, k: int = RESUME_AFTER_BATCH):
 def refresh_reports_after_merge(spark, data_dir):
     store = _line_store(spark, data_dir, "refresh_reports_after_merge")
     store.apply_feed(feed(spark, data_dir))
-    return publish_reports(store.current(), _store(spark, "refresh_reports_after_merge"))
+    return publish_reports(store.current(), report_store(spark))
 
 
+def report_changes_after_merge(spark, data_dir):
+    store = _line_store(spark, data_dir, "report_changes_after_merge")
+    before = store.current()
+    store.apply_feed(feed(spark, data_dir))
+    return G.report_changes(before, store.current())
+
 
 # --- streaming -------------------------------------------------------------
 
@@ -503,6 +510,13 @@ def streaming_monthly_sales_watermarked(spark, data_dir):
     return run_watermarked(read_feed_stream(spark, table_path(data_dir, "order_line_feed")),
                            f"{folder}/monthly", f"{folder}/checkpoint")
 
+
+def streaming_export_files(spark, data_dir):
+    folder = run_folder(spark, "streaming_export_files")
+    landing = read_feed_stream(spark, table_path(data_dir, "order_csv_lines"), schema=CSV_LINES_SCHEMA)
+    return run_export_stream(landing, f"{folder}/lines", f"{folder}/checkpoint").current()
+
+
 # --- reference SQL ---------------------------------------------------------
 # DuckDB statements over views named like the tables of the data folder. Each
 # states what the job of the same name returns; tests compare the two.
@@ -717,6 +731,36 @@ RESUME_FEED_AFTER_STOP_SQL = _UPSERT_LINES_SQL
 REFRESH_REPORTS_AFTER_MERGE_SQL = _over_reports(_REPORT_SUMMARY_SQL, _UPSERT_LINES_SQL)
 STREAMING_CLEAN_ORDER_LINES_SQL = _STREAM_LINES_SQL
 
+ORDER_VALUE_AND_GROWTH_SQL = _with({"lines": _CLEAN, "monthly": R.MONTHLY_SALES_BY_REGION_SQL,
+                                    "all_countries": MONTHLY_ALL_COUNTRIES_BODY, "sales": """
+SELECT SalesYear, SalesMonth, Country, TotalSales FROM monthly WHERE Country <> 'All Countries'
+UNION ALL SELECT SalesYear, SalesMonth, 'All Countries', TotalSales FROM all_countries""", "orders": """
+SELECT year(OrderDate) AS y, month(OrderDate) AS m, Country, count(DISTINCT OrderNumber) AS n
+FROM lines WHERE Country <> 'All Countries' GROUP BY ALL
+UNION ALL SELECT year(OrderDate), month(OrderDate), 'All Countries', count(DISTINCT OrderNumber)
+FROM lines GROUP BY ALL"""}, """
+SELECT s.SalesYear, s.SalesMonth, s.Country, s.TotalSales, o.n AS Orders,
+       s.TotalSales / nullif(o.n, 0) AS AverageOrderValue,
+       (s.TotalSales - m.TotalSales) / nullif(m.TotalSales, 0) AS MonthGrowth,
+       (s.TotalSales - y.TotalSales) / nullif(y.TotalSales, 0) AS YearGrowth
+FROM sales s JOIN orders o ON o.y = s.SalesYear AND o.m = s.SalesMonth AND o.Country = s.Country
+LEFT JOIN sales m ON m.Country = s.Country AND m.SalesYear * 12 + m.SalesMonth = s.SalesYear * 12 + s.SalesMonth - 1
+LEFT JOIN sales y ON y.Country = s.Country AND y.SalesYear = s.SalesYear - 1 AND y.SalesMonth = s.SalesMonth
+""")
+REPORT_CHANGES_AFTER_MERGE_SQL = _with({
+    "old_lines": _CLEAN, "new_lines": _UPSERT_LINES_SQL,
+    "old_report": f"WITH lines AS (FROM old_lines) {R.MONTHLY_SALES_BY_REGION_SQL}",
+    "new_report": f"WITH lines AS (FROM new_lines) {R.MONTHLY_SALES_BY_REGION_SQL}",
+    "added": f"""
+SELECT year(OrderDate) AS y, month(OrderDate) AS m, Country, {_money('Sales')} AS s FROM new_lines n
+WHERE NOT EXISTS (FROM old_lines o WHERE o.OrderNumber IS NOT DISTINCT FROM n.OrderNumber
+                  AND o.OrderLineNumber = n.OrderLineNumber AND o.ProductCode = n.ProductCode) GROUP BY ALL"""}, """
+SELECT SalesYear, SalesMonth, Country, o.TotalSales AS SalesBefore, n.TotalSales AS SalesAfter,
+       round(coalesce(n.TotalSales, 0) - coalesce(o.TotalSales, 0), 2) AS Change, coalesce(a.s, 0) AS NewSales
+FROM old_report o FULL JOIN new_report n USING (SalesYear, SalesMonth, Country)
+LEFT JOIN added a ON a.y = SalesYear AND a.m = SalesMonth AND a.Country = Country
+WHERE o.TotalSales IS DISTINCT FROM n.TotalSales
+""")
 STREAMING_MONTHLY_SALES_BY_REGION_SQL = _over_lines(R.MONTHLY_SALES_BY_REGION_SQL, _STREAM_LINES_SQL)
 STREAMING_TOP_CUSTOMERS_BY_PROFIT_SQL = _over_lines(R.TOP_10_CUSTOMERS_BY_PROFIT_SQL,
                                                     _STREAM_LINES_SQL)

@@ -2,9 +2,8 @@
 
 Each request selects one slice of a small, bounded report. The slices are laid
 out as one lookup table keyed by (kind, key) and joined to the requests with an
-equi-join. The lookup table is broadcast only after its row count has been
-checked against a bound; past the bound the join shuffles, and adaptive
-execution splits the hot "no country" key.
+equi-join, which adaptive execution plans by the measured sizes; where it shuffles,
+the hot "no country" key is split.
 """
 
 from __future__ import annotations

@@ -1,63 +1,29 @@
-"""The batch reporting job: CSV exports to stored reports and a run manifest.
+"""The batch reporting job: export lines to stored reports and a run manifest.
 
-Steps: parse the export lines under the fixed schema (Latin-1), map missing
-tokens to NULL, clean once, keep the report columns of the cleaned lines cached
-while six reports fan out, store every report as a replaced catalog table and as
-Parquet, release the cache, and summarise what was stored.
+Steps: map missing tokens to NULL, clean once, keep the report columns of the cleaned
+lines cached while six reports fan out, store every report as Parquet under a
+catalog table, release the cache, and summarise what was stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from orderlens.plans.cleaning import clean_order_lines
+from orderlens.plans.report_store import ReportStore, check_stored, stacked
 from orderlens.plans.report_set import REPORT_INPUT_COLUMNS, build_reports, summarise_reports
 from orderlens.schema import (
     MIN_DISCOUNT,
     MIN_PROFIT,
     PROFIT_MARGIN,
-    REPORT_NAMES,
     SALES_THRESHOLD,
     TOP_K,
 )
-from orderlens.sinks.writers import store_reports_parquet, write_report_tables
-from orderlens.sources.csv_lines import scan_csv_lines
 from orderlens.sources.null_tokens import null_tokens
-from orderlens.sources.reports import scan_report, scan_report_table
-
-
-@dataclass(frozen=True)
-class ReportStore:
-    """Where a run stores its reports: a catalog database and a Parquet base folder."""
-
-    database: str
-    parquet_base: str
-
-    def write(self, reports: dict[str, DataFrame]) -> None:
-        """Replace every report's table and Parquet folder; the six run as concurrent jobs.
-
-        The reports are small next to the shared input, so one at a time would leave
-        most of the cluster idle. A failed write raises after the others finish.
-        """
-        def one(name: str) -> None:
-            write_report_tables({name: reports[name]}, self.database)
-            store_reports_parquet({name: reports[name]}, self.parquet_base)
-
-        with ThreadPoolExecutor(max_workers=max(1, len(reports))) as pool:
-            for future in [pool.submit(one, n) for n in reports]:
-                future.result()
-
-    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        return {n: scan_report_table(spark, self.database, n) for n in REPORT_NAMES}
-
-    def parquet(self, spark: SparkSession) -> dict[str, DataFrame]:
-        return {n: scan_report(spark, self.parquet_base, n) for n in REPORT_NAMES}
 
 
 @contextmanager
@@ -89,8 +55,17 @@ def publish_reports(lines: DataFrame, store: ReportStore, threshold: float = SAL
     return summarise_reports(store.tables(lines.sparkSession))
 
 
-def sales_report_batch(csv_lines: DataFrame, store: ReportStore,
+def sales_report_batch(exported: DataFrame, store: ReportStore,
                        margin: float = PROFIT_MARGIN, **params) -> DataFrame:
-    """Ingest CSV export lines, clean, report, store; return the manifest of stored reports."""
-    raw = null_tokens(scan_csv_lines(csv_lines).drop("file_name", "line_number"))
-    return publish_reports(clean_order_lines(raw, margin), store, **params)
+    """Clean typed export lines, report, store; return the manifest of stored reports."""
+    return publish_reports(clean_order_lines(null_tokens(exported), margin), store, **params)
+
+
+def round_trip(lines: DataFrame, store: ReportStore) -> DataFrame:
+    """Store the six reports, fail unless they read back unchanged by name, and return all stored rows."""
+    with shared_lines(lines) as shared:
+        built = build_reports(shared, ordered=False)
+        store.write(built)
+        stored = store.tables(lines.sparkSession)
+        check_stored(built, stored)
+    return stacked(stored)

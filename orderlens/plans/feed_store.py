@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 from pyspark.errors import AnalysisException
 
+from orderlens.operators.cleaning import dedup_order_lines, filter_valid
 from orderlens.operators.feed import (
     VersionMerge,
     feed_messages,
@@ -33,7 +34,8 @@ from orderlens.operators.feed import (
     version_merge,
     with_no_version,
 )
-from orderlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DATE_PATTERN, FEED_SCHEMA, PROFIT_MARGIN
+from orderlens.plans.cleaning import enrich
+from orderlens.schema import CLEAN_COLUMNS, CLEAN_ORDER, CLEAN_SCHEMA, DATE_PATTERN, FEED_SCHEMA, PROFIT_MARGIN
 
 BUCKET = "order_bucket"
 # Order numbers per bucket: at about nine lines an order, some 256 MB of Parquet.
@@ -142,7 +144,7 @@ class LineStore:
         return self.stored().select(*CLEAN_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """Invalid messages of every commit so far."""
+        """What every commit so far has turned away: invalid messages or malformed lines."""
         parts = self.fed_parts()
         if not parts:
             return invalid_messages(feed_messages(self.spark.createDataFrame([], FEED_SCHEMA), self.pattern))
@@ -208,6 +210,29 @@ class LineStore:
         batch = last_batch if last_batch is not None else done.last_batch
         return self._commit(done.seq + 1, part, batch, epoch if epoch is not None else done.epoch)
 
+    def apply_lines(self, typed: DataFrame, malformed: DataFrame, epoch: int) -> Commit:
+        """Merge typed, filled lines as the next commit; the survivor rule of cleaning decides per key.
+
+        ``malformed`` goes to the quarantine of the commit. An ``epoch`` already committed is skipped.
+        """
+        done = self.last_commit()
+        if done is None:
+            raise RuntimeError("initialize the store before applying lines")
+        if done.epoch is not None and epoch <= done.epoch:
+            return done
+        part = uuid.uuid4().hex
+        valid = dedup_order_lines(filter_valid(typed)).withColumn(BUCKET, self.bucket()).persist()
+        try:
+            touched = {r[BUCKET] for r in valid.select(BUCKET).distinct().collect()}
+            both = self.stored(touched).select(*CLEAN_ORDER).unionByName(valid.select(*CLEAN_ORDER))
+            merged = with_no_version(enrich(dedup_order_lines(both), self.margin))
+            self._write(merged.withColumn(BUCKET, self.bucket()), part,
+                        {b: p for b, p in self.manifest().items() if b not in touched})
+            malformed.write.parquet(self.path("quarantine", part))
+        finally:
+            valid.unpersist()
+        return self._commit(done.seq + 1, part, done.last_batch, epoch)
+
     def apply_feed(self, feed: DataFrame, through_batch: int | None = None) -> Commit:
         """Apply the feed batches after the last committed one, up to ``through_batch``.
 

@@ -11,10 +11,10 @@ from orderlens.sinks.writers import (
     write_parquet_by_date,
     write_parquet_by_period,
     write_parquet_flat,
-    write_report_tables,
+    register_tables,
 )
 
 __all__ = [
     "json_records", "store_reports_parquet", "write_json_lines", "write_parquet_by_date",
-    "write_parquet_by_period", "write_parquet_flat", "write_report_tables",
+    "write_parquet_by_period", "write_parquet_flat", "register_tables",
 ]

@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import calendar_parts
+from orderlens.sources.reports import stored_schema
 
 
-def write_report_tables(reports: Mapping[str, DataFrame], database: str | None = None) -> None:
-    """Store each report as a named table, replacing any table of that name.
+def register_tables(spark: SparkSession, database: str, folders: Mapping[str, str]) -> None:
+    """Name the reports stored as Parquet in ``folders``: one catalog table for each, over its folder.
 
+    A table of that name now shows the new folder; the files it showed before stay where they are.
     Tables with other names are left alone.
     """
-    for name, df in reports.items():
-        target = f"{database}.{name}" if database else name
-        df.write.mode("overwrite").saveAsTable(target)
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
+        raise ValueError(f"not a plain database name: {database!r}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, folder in folders.items():
+        table = f"{database}.{name}"
+        if spark.catalog.tableExists(table):
+            quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=folder, source="parquet", schema=stored_schema(name))
 
 
 def write_parquet_by_date(df: DataFrame, path: str) -> None:

@@ -2,8 +2,8 @@
 
 Two entry points:
 
-* ``read_csv_exports`` reads export files with Spark's CSV reader under the
-  fixed 25-column schema (Latin-1, header skipped, no inference).
+* ``read_csv_exports`` reads a folder of export files under the fixed 25-column
+  schema (Latin-1, header skipped, no inference).
 * ``scan_csv_lines`` parses a table of already-split physical lines
   (file_name, line_number, line bytes), which keeps each row's origin for
   auditing and lets malformed lines be reported with their position.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.schema import DOUBLE, INT, NULL_TOKENS, RAW_COLUMNS, RAW_SCHEMA
+from orderlens.schema import DOUBLE, INT, NULL_TOKENS, RAW_COLUMNS
 
 ENCODING = "ISO-8859-1"
 
@@ -30,15 +30,22 @@ FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+(?:"|\z))?+[^,]*+)'
 INT_TEXT = r"^[+-]?[0-9]+\z"
 DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 FIELD_COUNT = len(RAW_COLUMNS)
+# Options by which Spark's CSV reader, which knows where a file starts, hands over whole lines:
+# separator and quotes are code points that no text holds.
+WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd2",
+               "maxCharsPerColumn": -1, "recursiveFileLookup": True}
 
 
-def read_csv_exports(spark: SparkSession, path, encoding: str = ENCODING,
-                     mode: str = "PERMISSIVE") -> DataFrame:
-    """Read export files under the declared raw schema; a bad number becomes NULL."""
-    return (spark.read.schema(RAW_SCHEMA)
-            .option("header", True).option("encoding", encoding)
-            .option("quote", '"').option("escape", '"').option("mode", mode)
-            .csv(path))
+def read_csv_exports(spark: SparkSession, path: str, encoding: str = ENCODING) -> DataFrame:
+    """Typed raw order lines of all export files under ``path``, parsed as by ``scan_csv_lines``.
+
+    A newline always ends a record, so a large file is read by many tasks. The first line of
+    each file is its header. Empty lines, and those of nothing but white space, give no row.
+    """
+    lines = (spark.read.schema("line string").options(**WHOLE_LINES)
+             .option("encoding", encoding).csv(path))
+    text = F.regexp_replace("line", r"\r\z", "")
+    return _fields(lines.select(text.alias("line_text")), []).select(*_typed_columns())
 
 
 def decode_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
@@ -71,21 +78,30 @@ def _typed(value: Column, dtype) -> Column:
     return value
 
 
-def _data_lines(lines: DataFrame, encoding: str) -> DataFrame:
-    """Data lines with their 25 unquoted field texts (f1..f25) and field count.
+def _fields(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """The 25 unquoted field texts (f1..f25) and field count of every ``line_text`` that isn't empty.
 
     The fields are computed in a projection of their own, so each is evaluated
     once per line however often the typing step refers to it.
     """
-    parsed = (decode_lines(lines, encoding)
-              .where((F.col("line_number") != 1) & (F.col("line_text") != ""))
-              .withColumn("__fields", split_fields(F.col("line_text"))))
-    return parsed.select("file_name", "line_number", "line_text",
-                         F.size("__fields").alias("__count"),
+    parsed = lines.where(F.col("line_text") != "").withColumn("__fields", split_fields(F.col("line_text")))
+    return parsed.select(*keep, F.size("__fields").alias("__count"),
                          *[field(F.col("__fields"), i).alias(f"f{i}")
                            for i in range(1, FIELD_COUNT + 1)])
 
 
+def _typed_columns() -> list[Column]:
+    """The raw columns from the field texts; an empty or unreadable field is NULL."""
+    return [_typed(F.when(F.col(f"f{i}") != "", F.col(f"f{i}")), spec.dtype).alias(spec.raw_name)
+            for i, spec in enumerate(RAW_COLUMNS, start=1)]
+
+
+def _data_lines(lines: DataFrame, encoding: str) -> DataFrame:
+    """Data lines with their fields and origin."""
+    return _fields(decode_lines(lines, encoding).where(F.col("line_number") != 1),
+                   ["file_name", "line_number", "line_text"])
+
+
 def scan_csv_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Typed raw order lines, one per data line, with file_name and line_number.
 
@@ -93,12 +109,7 @@ def scan_csv_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
     extra fields are ignored and missing ones are NULL. An empty field, or one that
     is not a valid value of its column's type, is NULL. Text is kept as is.
     """
-    parsed = _data_lines(lines, encoding)
-    cols = [F.col("file_name"), F.col("line_number")]
-    for i, spec in enumerate(RAW_COLUMNS, start=1):
-        v = F.col(f"f{i}")
-        cols.append(_typed(F.when(v != "", v), spec.dtype).alias(spec.raw_name))
-    return parsed.select(*cols)
+    return _data_lines(lines, encoding).select("file_name", "line_number", *_typed_columns())
 
 
 def malformed_csv_lines(lines: DataFrame, encoding: str = ENCODING,

@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.functions.dates import calendar_parts
 from orderlens.operators.feed import VersionMerge, feed_messages
@@ -32,10 +33,10 @@ EXACT = "decimal(38,8)"
 FINE = "decimal(38,18)"
 
 
-def read_feed_stream(spark: SparkSession, path: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed at ``path``, a folder of Parquet files or a single file, as a streaming DataFrame."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     schema: StructType = FEED_SCHEMA) -> DataFrame:
+    """The table at ``path``, a folder of Parquet files or a single file, as a streaming DataFrame."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if not is_folder(spark, path):
@@ -132,12 +133,10 @@ class FeedStreamSink:
         return copies.join(valid, "feed_id")
 
 
-def run_feed_stream(stream: DataFrame, root: str, checkpoint: str) -> FeedStreamSink:
-    """Process everything the stream has now, then stop; returns the sink for reading."""
-    store = LineStore(stream.sparkSession, root)
-    sink = FeedStreamSink(store)
-    if store.last_commit() is None:
-        store.initialize(stream.sparkSession.createDataFrame([], CLEAN_SCHEMA))
+def run_into(stream: DataFrame, sink, checkpoint: str):
+    """Process everything the stream has now into a sink with a ``store``, then stop; returns the sink."""
+    if sink.store.last_commit() is None:
+        sink.store.initialize(stream.sparkSession.createDataFrame([], CLEAN_SCHEMA))
     query = (stream.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -147,6 +146,11 @@ def run_feed_stream(stream: DataFrame, root: str, checkpoint: str) -> FeedStream
     return sink
 
 
+def run_feed_stream(stream: DataFrame, root: str, checkpoint: str) -> FeedStreamSink:
+    """Process everything the feed has now, then stop; returns the sink for reading."""
+    return run_into(stream, FeedStreamSink(LineStore(stream.sparkSession, root)), checkpoint)
+
+
 # --- reports read from the maintained states --------------------------------
 
 def monthly_sales(states) -> DataFrame:

@@ -3,7 +3,8 @@
 Event time is the order month of each valid message. The watermark trails the
 latest order month seen by a lateness allowance; once it passes a month, that
 month's rows are final, emitted once (append mode) and its state dropped, and
-later messages for it are ignored as too late.
+later messages for it are ignored as too late. An order dated after its message
+arrived is a mistake and is left out: one such date would end all earlier months.
 
 Two event-time aggregations are chained: first the newest version of each line
 key within its order month (so a correction replaces the version it corrects
@@ -28,6 +29,7 @@ LATENESS = "62 days"
 def monthly_sales_watermarked(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming plan: final (SalesYear, SalesMonth, Country, TotalSales) rows, append mode."""
     valid = typed_order_lines(stream, keep=ENVELOPE).where(is_valid())
+    valid = valid.where(F.col("OrderDate") <= F.to_date("arrived_at"))
     timed = (valid.withColumn("month_start",
                               F.date_trunc("month", F.col("OrderDate").cast("timestamp")))
              .withWatermark("month_start", lateness))

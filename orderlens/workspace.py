@@ -6,7 +6,6 @@ location every executor can reach), one fresh sub-folder per run.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,21 +26,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/orderlens/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_database(spark: SparkSession, name: str, location: str) -> str:
-    """Create catalog database ``name`` stored at ``location`` unless it exists."""
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
-        raise ValueError(f"not a plain database name: {name!r}")
-    if not spark.catalog.databaseExists(name):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location.replace(chr(39), '')}'")
-    return name
-
-
-def run_database(spark: SparkSession, folder: str) -> str:
-    """A fresh catalog database whose tables live under ``folder/warehouse``."""
-    name = "orderlens_" + uuid.uuid4().hex[:12]
-    return ensure_database(spark, name, f"{folder}/warehouse")
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

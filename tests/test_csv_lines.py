@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from conftest import data_dir
 from orderlens.schema import NULL_TOKENS, RAW_COLUMNS
-from orderlens.sources.csv_lines import malformed_csv_lines, scan_csv_lines
+from orderlens.sources.csv_lines import malformed_csv_lines, read_csv_exports, scan_csv_lines
 from orderlens.sources.tables import read_table
 
 LINES_SCHEMA = StructType([StructField("file_name", StringType(), False),
@@ -130,7 +130,6 @@ def test_tables_match_brute_force(spark, scale):
 
 def test_file_reader_matches_line_parser(spark, scratch):
     """Export lines written back as Latin-1 files read the same through Spark's CSV scan."""
-    from orderlens.sources.csv_lines import read_csv_exports
     table = read_table(spark, data_dir("sf0.001"), "order_csv_lines")
     rows = sorted((r.file_name, r.line_number, bytes(r.line)) for r in table.collect())
     files = {}
@@ -139,18 +138,22 @@ def test_file_reader_matches_line_parser(spark, scratch):
     for i, (_, lines) in enumerate(sorted(files.items())):
         with open(os.path.join(scratch, f"export_{i}.csv"), "wb") as handle:
             handle.write(b"\n".join(lines) + b"\n")
-    typed, bad = brute_force(rows)
-    text = {(n, m): raw.decode("latin-1") for n, m, raw in rows}
-    # well-formed lines without quoted empty fields, which the two readers treat alike
-    comparable = [k for k in typed if k not in bad and '""' not in text[k]]
-    by_line = {(r[0], r[1]): tuple(r[2:]) for r in scan_csv_lines(table).collect()}
 
-    def key(values):
-        return repr(tuple(None if isinstance(v, float) and v != v else v for v in values))
+    def rows_of(frame):
+        return sorted(repr(tuple(r)) for r in frame.collect())
+
+    assert rows_of(read_csv_exports(spark, scratch)) == rows_of(scan_csv_lines(table).drop("file_name", "line_number"))
 
-    from_files = {key(tuple(r)) for r in read_csv_exports(spark, scratch).collect()}
-    assert comparable
-    assert all(key(by_line[k]) in from_files for k in comparable)
+
+def test_file_reader_ends_records_at_newlines_only(spark, scratch):
+    # export lines made up for this test
+    with open(os.path.join(scratch, "a.csv"), "wb") as handle:
+        handle.write("\n".join(["header", data_line(CUSTOMERNAME='"Caf\xe9 \r ""A"""'), "", data_line() + "\r",
+                                data_line(DEALSIZE='"open'), "rest"]).encode("latin-1"))
+    rows = read_csv_exports(spark, scratch).collect()
+    assert sorted((r["CUSTOMERNAME"] or "", r["DEALSIZE"] or "") for r in rows)[0] == ("", "")
+    assert {r["DEALSIZE"] for r in rows} == {"Small", "open", None} and len(rows) == 4
+    assert 'Caf\xe9 \r "A"' in {r["CUSTOMERNAME"] for r in rows}
 
 
 @pytest.mark.parametrize("written, value", [

@@ -52,6 +52,9 @@ CASES = {
                                       jobs.INCREMENTAL_ORDER_LINE_UPSERT_SQL),
     "refresh_reports_after_merge": (jobs.refresh_reports_after_merge,
                                     jobs.REFRESH_REPORTS_AFTER_MERGE_SQL),
+    "order_value_and_growth": (jobs.order_value_and_growth, jobs.ORDER_VALUE_AND_GROWTH_SQL),
+    "report_changes_after_merge": (jobs.report_changes_after_merge,
+                                   jobs.REPORT_CHANGES_AFTER_MERGE_SQL),
 }
 ORDERED = {"monthly_sales_by_region", "category_wise_avg_discount", "profitable_categories",
            "customers_high_discount", "top_10_customers_by_profit", "country_options"}
