@@ -43,7 +43,7 @@ class ReportStore:
             return None
         if "seq" not in runs.columns:
             return None
-        return runs.where("run is not null").orderBy(F.desc("seq")).first()
+        return runs.where("run is not null").orderBy(F.desc("seq"), "run").first()
 
     def write(self, reports: dict[str, DataFrame]) -> None:
         """Replace all stored reports; each is written once, the six as concurrent jobs.
@@ -59,7 +59,7 @@ class ReportStore:
                 one.result()
         last = self._published(spark)
         marker = spark.createDataFrame([(run,)], "run string").coalesce(1)
-        marker.write.json(f"{self.place}/published/seq={last['seq'] + 1 if last else 0}")
+        marker.write.mode("append").json(f"{self.place}/published/seq={last['seq'] + 1 if last else 0}")
         self._register(spark, run)
 
     def _base(self, run: str) -> str:
