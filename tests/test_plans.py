@@ -3,6 +3,7 @@
 from conftest import data_dir
 from orderlens import jobs
 from orderlens.operators import reports as R
+from orderlens.plans.cleaning import clean_order_lines
 from orderlens.plans.report_set import report_set
 
 
@@ -17,11 +18,11 @@ def test_cleaning_has_one_exchange_and_no_python(spark):
 
 
 def test_building_the_chain_runs_no_job(spark):
+    raw = jobs.raw_lines(spark, data_dir("sf0.001"))  # opening the table looks up its stored columns
     sc = spark.sparkContext
     sc.setJobGroup("orderlens-plan-only", "plan building")
     try:
-        lines = jobs.lines(spark, data_dir("sf0.001"))
-        R.monthly_sales_by_region(lines)
+        R.monthly_sales_by_region(clean_order_lines(raw))
         assert list(sc.statusTracker().getJobIdsForGroup("orderlens-plan-only")) == []
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
