@@ -1,10 +1,11 @@
-"""Drop lines that follow a template recurring across documents, as menus and notices do.
+"""Drop lines that recur across documents, word for word or by template, as menus and notices do.
 
 Lines are parsed by a tree of fixed depth, as for logs: the number of tokens comes first, then
 the leading tokens. Tokens with digits count as variable fields everywhere. The tokens after
 the leading ones are cut into four parts, and a line follows four templates, each of which
 leaves one part open. So lines that differ in one part, or only in variable fields, share a
-template, and templates are counted by grouping instead of comparing lines.
+template, and templates are counted by grouping instead of comparing lines. Short lines have
+one template, which leaves nothing open.
 """
 
 from __future__ import annotations
@@ -18,35 +19,43 @@ FIELD = "<*>"
 PARTS = 4
 
 
-def line_templates(line: Column, leading: int = 3) -> Column:
-    """Hashes of the line's templates."""
-    tokens = F.split(F.trim(F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", FIELD)), r"\s+")
+def line_templates(line: Column, leading: int = 3, min_tokens: int = 6) -> Column:
+    """Hashes of the line's templates. Lines of fewer than ``min_tokens`` tokens have one."""
+    tokens = F.split(F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", FIELD), " ")
     size = F.size(tokens)
     lead = F.xxhash64(size, F.slice(tokens, 1, leading))
     cuts = [F.lit(leading) + F.floor((size - leading) * i / PARTS).cast("int") for i in range(PARTS + 1)]
     parts = [F.xxhash64(F.slice(tokens, a + 1, F.greatest(b - a, F.lit(0)))) for a, b in zip(cuts, cuts[1:])]
-    return F.array(*[F.xxhash64(lead, F.lit(free), *[p for i, p in enumerate(parts) if i != free])
-                     for free in range(PARTS)])
+    open_parts = F.array(*[F.xxhash64(lead, F.lit(free), *[p for i, p in enumerate(parts) if i != free])
+                           for free in range(PARTS)])
+    return F.when(size < min_tokens, F.array(F.xxhash64(tokens))).otherwise(open_parts)
 
 
-def drop_template_lines(docs: DataFrame, min_lines: int = 5, min_tokens: int = 6) -> DataFrame:
-    """``docs(doc_id, text, ...)`` without the lines of recurring templates; all rows and columns stay.
+def drop_template_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 120) -> DataFrame:
+    """``docs(doc_id, text, ...)`` without recurring lines; all rows and columns stay.
 
-    A template recurs if at least ``min_lines`` lines in more than one document follow it. Its
-    lines stay in the document with the smallest id and go from all others. Lines of fewer than
-    ``min_tokens`` tokens always stay. Null and empty texts stay as they are; repeated rows are
-    treated alike; rows with a null id can lose lines but never count as a template's first.
+    A line recurs if two documents hold it word for word, or ``min_docs`` hold lines of one of its
+    templates. The shorter a line, the more documents it takes: as many as bring its length to
+    ``min_chars`` in all. Recurring lines stay in the document with the smallest id and go from all
+    others. Lines without letters are layout or numbers, which coincide by chance: they only go
+    where half of ``min_chars`` is the same word for word. Null and empty texts stay as they are;
+    repeated rows are treated alike and count as one document; rows with a null id can lose lines
+    but never count as a document that holds them.
     """
-    text_key = F.xxhash64("text")
     lines = docs.where("text is not null").select(
-        "doc_id", text_key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.where(F.size(F.split(F.trim("line"), r"\s+")) >= min_tokens)
-    marked = stored(lines.select("doc_id", "text_key", "at", line_templates(F.col("line")).alias("templates")),
-                    "line_templates").select("doc_id", "text_key", "at", F.explode("templates").alias("template"))
-    recurring = (marked.groupBy("template")
-                 .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                 .where((F.col("n") >= min_lines) & (F.col("first_id") != F.col("last_id"))))
-    dropped = (marked.join(recurring, "template").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+        "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = lines.withColumn("line", F.trim(F.regexp_replace("line", r"\s+", " ")))
+    lines = lines.where(F.col("line").rlike(r"\p{L}") | (2 * F.length("line") >= min_chars))
+    keys = stored(lines.select("doc_id", "text_key", "at", F.ceil(min_chars / F.length("line")).cast("int").alias("by_length"),
+                               F.concat(F.array(F.xxhash64(F.lit("line"), "line")), line_templates(F.col("line"))).alias("keys")),
+                  "line_keys").select("doc_id", "text_key", "at", "by_length", F.posexplode("keys").alias("kind", "key"))
+    keys = keys.select("doc_id", "text_key", "at", "key", F.greatest(
+        "by_length", F.when(F.col("kind") == 0, 2).otherwise(min_docs)).alias("needed"))
+    shared = (keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+              .where("first_id != last_id").select("key", "first_id"))
+    found = stored(keys.join(shared, "key"), "shared_lines")
+    held = found.groupBy("key").agg(F.count_distinct("doc_id").alias("n_docs"))
+    dropped = (found.join(held, "key").where("n_docs >= needed and not doc_id <=> first_id")
                .groupBy(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
                .agg(F.collect_set("at").alias("dropped")))
     rows = docs.select(F.struct("*").alias("row"))

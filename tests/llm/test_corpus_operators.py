@@ -109,6 +109,17 @@ def test_template_lines_go_where_they_recur(spark):
     assert (rows[10]["text"], rows[11]["text"], rows[12]["text"], rows[None]["text"]) == ("", None, "", "keep me")
 
 
+def test_evidence_for_a_recurring_line_depends_on_its_length(spark):
+    long, unspaced, short, number = prose(90, 60), "永和九年岁在癸丑暮春之初" * 6, "All rights reserved.", "12"
+    docs = [(i, "\n".join([prose(100 + i, 9), short, number, "}"] + [long, unspaced] * (i in (3, 7)))) for i in range(1, 9)]
+    docs += [(20, "\n".join(["Only one page says so."] * 9)), (20, "Only one page says so.")]
+    rows = drop_template_lines(spark.createDataFrame(docs, DOCS)).collect()
+    texts = {r["doc_id"]: r["text"] for r in rows if r["doc_id"] != 20}
+    assert texts[1] == docs[0][1] and texts[3] == "\n".join([prose(103, 9), number, "}", long, unspaced])
+    assert all(texts[i] == "\n".join([prose(100 + i, 9), number, "}"]) for i in (2, 4, 5, 6, 7, 8))
+    assert sorted(r["text"] for r in rows if r["doc_id"] == 20) == sorted(t for i, t in docs if i == 20)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     encoding = Tokenizer.from_file(VOCABULARY)
     docs = [(i, prose(i, 30 * (i % 9) ** 2), f"s{i % 3}") for i in range(40)]
