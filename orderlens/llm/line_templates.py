@@ -1,11 +1,12 @@
 """Drop lines that recur across documents, word for word or by template, as menus and notices do.
 
 Lines are parsed by a tree of fixed depth, as for logs: the number of tokens comes first, then
-the leading tokens. Tokens with digits count as variable fields everywhere. The tokens after
-the leading ones are cut into four parts, and a line follows four templates, each of which
-leaves one part open. So lines that differ in one part, or only in variable fields, share a
-template, and templates are counted by grouping instead of comparing lines. Short lines have
-one template, which leaves nothing open.
+the leading tokens. Tokens with digits or without letters count as variable fields everywhere.
+The tokens after the leading ones are cut into four parts, and a line follows four templates,
+each of which leaves one part open. So lines that differ in one part, or only in variable fields,
+share a template, and templates are counted by grouping instead of comparing lines. Short lines
+have one template, which leaves nothing open. Templates need fixed words for more than half of
+their tokens: rows of numbers or dates are data, and only compared word for word.
 """
 
 from __future__ import annotations
@@ -19,16 +20,30 @@ FIELD = "<*>"
 PARTS = 4
 
 
-def line_templates(line: Column, leading: int = 3, min_tokens: int = 6) -> Column:
-    """Hashes of the line's templates. Lines of fewer than ``min_tokens`` tokens have one."""
-    tokens = F.split(F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", FIELD), " ")
-    size = F.size(tokens)
-    lead = F.xxhash64(size, F.slice(tokens, 1, leading))
+def with_templates(lines: DataFrame, leading: int = 3, min_tokens: int = 6) -> DataFrame:
+    """``lines(line, ...)`` with ``templates``, hashes of the line's templates that have enough fixed words.
+
+    Lines of fewer than ``min_tokens`` tokens have one template at most. What is used more than
+    once is a column of its own, so that it is computed once.
+    """
+    masked = F.regexp_replace("line", r"(?<!\S)(?:[^\s\d]*+\d\S*|[^\s\p{L}]++(?!\S))", FIELD)
+    tokens, size = F.col("tokens"), F.size("tokens")
     cuts = [F.lit(leading) + F.floor((size - leading) * i / PARTS).cast("int") for i in range(PARTS + 1)]
-    parts = [F.xxhash64(F.slice(tokens, a + 1, F.greatest(b - a, F.lit(0)))) for a, b in zip(cuts, cuts[1:])]
-    open_parts = F.array(*[F.xxhash64(lead, F.lit(free), *[p for i, p in enumerate(parts) if i != free])
-                           for free in range(PARTS)])
-    return F.when(size < min_tokens, F.array(F.xxhash64(tokens))).otherwise(open_parts)
+    parts = [F.slice(tokens, a + 1, F.greatest(b - a, F.lit(0))) for a, b in zip(cuts, cuts[1:])]
+
+    def fixed(some: Column) -> Column:
+        return F.size(F.array_remove(some, FIELD))
+
+    hashed = lines.select("*", F.split(masked, " ").alias("tokens")).select(
+        *lines.columns, size.alias("size"), fixed(tokens).alias("fixed"),
+        F.xxhash64(size, F.slice(tokens, 1, leading)).alias("lead"),
+        *[F.xxhash64(part).alias(f"hash_{i}") for i, part in enumerate(parts)],
+        *[fixed(part).alias(f"fixed_{i}") for i, part in enumerate(parts)])
+    open_parts = [F.when(F.expr(f"size >= {min_tokens} and 2 * (fixed - fixed_{free}) > size"), F.xxhash64(
+        "lead", F.lit(free), *[f"hash_{i}" for i in range(PARTS) if i != free])) for free in range(PARTS)]
+    whole = F.when(F.expr(f"size < {min_tokens} and 2 * fixed > size"), F.xxhash64(
+        "lead", F.lit(PARTS), *[f"hash_{i}" for i in range(PARTS)]))
+    return hashed.select(*lines.columns, F.array(*open_parts, whole).alias("templates"))
 
 
 def drop_template_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 120) -> DataFrame:
@@ -44,11 +59,12 @@ def drop_template_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 120
     """
     lines = docs.where("text is not null").select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.trim(F.regexp_replace("line", r"\s+", " ")))
-    lines = lines.where(F.col("line").rlike(r"\p{L}") | (2 * F.length("line") >= min_chars))
+    words = F.trim(F.regexp_replace("line", r"\s+", " "))
+    lines = lines.where(F.col("line").rlike(r"\p{L}") | (2 * F.length(words) >= min_chars))
+    lines = with_templates(lines.select("doc_id", "text_key", "at", words.alias("line")))
     keys = stored(lines.select("doc_id", "text_key", "at", F.ceil(min_chars / F.length("line")).cast("int").alias("by_length"),
-                               F.concat(F.array(F.xxhash64(F.lit("line"), "line")), line_templates(F.col("line"))).alias("keys")),
-                  "line_keys").select("doc_id", "text_key", "at", "by_length", F.posexplode("keys").alias("kind", "key"))
+                               F.concat(F.array(F.xxhash64(F.lit("line"), "line")), "templates").alias("keys")), "line_keys")
+    keys = keys.select("doc_id", "text_key", "at", "by_length", F.posexplode("keys").alias("kind", "key")).where("key is not null")
     keys = keys.select("doc_id", "text_key", "at", "key", F.greatest(
         "by_length", F.when(F.col("kind") == 0, 2).otherwise(min_docs)).alias("needed"))
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))

@@ -120,6 +120,14 @@ def test_evidence_for_a_recurring_line_depends_on_its_length(spark):
     assert sorted(r["text"] for r in rows if r["doc_id"] == 20) == sorted(t for i, t in docs if i == 20)
 
 
+def test_rows_of_numbers_share_no_template(spark):
+    tables = [(i, "\n".join(f"{i}.{j} {i * j} 2020-01-{i + 10} | {i + j} {j}% kg" for j in range(5))) for i in range(1, 9)]
+    dated = [(i, f"Page {i} was last changed on 2020-01-{i}") for i in range(11, 19)]
+    texts = {r["doc_id"]: r["text"] for r in drop_template_lines(spark.createDataFrame(tables + dated, DOCS)).collect()}
+    assert all(texts[i] == text for i, text in tables)
+    assert [texts[i] for i, _ in dated] == [dated[0][1]] + [""] * 7
+
+
 def test_packing_is_an_exact_round_trip(spark):
     encoding = Tokenizer.from_file(VOCABULARY)
     docs = [(i, prose(i, 30 * (i % 9) ** 2), f"s{i % 3}") for i in range(40)]
