@@ -23,11 +23,14 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     tbody td tfoot th thead tr ul""".split())
 PARAGRAPHS = frozenset("p pre td li dd dt blockquote figcaption h1 h2 h3 h4 h5 h6".split())
 # Elements that never hold the article's own text.
-DROPPED = frozenset("""script style noscript template head nav footer header aside form button select textarea iframe
+DROPPED = frozenset("""script style noscript template head nav footer header aside button select textarea iframe
     object svg math canvas audio video menu dialog title""".split())
 UNWANTED = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|cookies?|consent
     |disqus|footer|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies
     |respond|share|sharing|sidebars?|social|sponsor(?:ed)?|subscribe|toolbar|widgets?)(?:$|[\s_-])""", re.I | re.X)
+# Names that tell how a page is laid out, not what the element is.
+MODIFIERS = re.compile(r"(?:^|(?<=\s))(?:\S*-)?(?:has|no|with|without)[_-]\S+|(?:comments?|sidebars?)[_-](?:open|closed|left|right|none)(?!\S)", re.I)
+REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
 # An element of the first kind closes an open one of the second kind that it can't lie in.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -37,10 +40,11 @@ FENCES = frozenset("ul ol dl table body article section div main".split())
 class Element:
     """A node of the page; ``parts`` are texts and elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "parts", "dropped", "doubt", "score", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.doubt = ""
         self.parts: list[str | Element] = []
         self.score, self.chars, self.link_chars = 0.0, 0, 0
 
@@ -61,9 +65,11 @@ class PageTree(HTMLParser):
             self._close(CLOSES[tag], FENCES)
         if tag == "body":
             self._close({"head"}, frozenset())
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        named = MODIFIERS.sub("", " ".join(v for k, v in attrs if k in ("class", "id", "role") and v))
         hidden = any(k == "hidden" for k, _ in attrs)
-        element = Element(tag, self.at, tag in DROPPED or hidden or tag != "body" and bool(UNWANTED.search(named)))
+        element = Element(tag, self.at, tag in DROPPED or hidden)
+        if tag == "form" or tag != "body" and UNWANTED.search(named):
+            element.doubt = "replies" if REPLIES.search(named) else "other"
         self.at.parts.append(element)
         if tag not in VOID:
             self.at = element
@@ -100,6 +106,43 @@ def kept_elements(root: Element) -> list[Element]:
     return found
 
 
+def drop_doubtful(elements: list[Element]) -> None:
+    """Drop forms and elements with unwanted names, unless they wrap the article.
+
+    They do if they hold the page's main element or first article, or most of its text outside
+    links. Replies can be longer than what they reply to, and notices longer than a short article
+    beside them: these also need to leave little text outside.
+    """
+    if not any(e.doubt for e in elements):
+        return
+    within, doubtful, linked = {}, {}, {}
+    for e in elements:
+        doubtful[e] = e if e.doubt else doubtful.get(e.parent)
+        linked[e] = e.tag == "a" or linked.get(e.parent, False)
+    own = dict.fromkeys([None, *elements], 0)
+    for e in reversed(elements):
+        chars = 0 if linked[e] else sum(len(p.strip()) for p in e.parts if isinstance(p, str))
+        within[e] = within.get(e, 0) + chars
+        within[e.parent] = within.get(e.parent, 0) + within[e]
+        own[doubtful[e]] += chars
+    total, free = within[None], own[None]
+    beside = any(e.tag in ("article", "main") and doubtful[e] is None and within[e] for e in elements)
+    core = next((e for e in elements if e.tag == "main"), None) or next(
+        (e for e in elements if e.tag == "article" and within[e] >= free * (
+            4 if doubtful[e] is not None and doubtful[e].doubt == "replies" else 1)), None)
+    around = set()
+    while core is not None:
+        around.add(core)
+        core = core.parent
+    for e in elements:
+        if e.parent is not None and e.parent.dropped:
+            e.dropped = True
+        elif e.doubt:
+            most = 2 * within[e] > total and (not beside and e.doubt != "replies" or 4 * free < within[e])
+            e.dropped = e not in around and not most
+            free += 0 if e.dropped else own[e]
+
+
 def score_tree(elements: list[Element]) -> None:
     """Set each element's text and link lengths and its score."""
     for element in reversed(elements):
@@ -156,6 +199,7 @@ def main_text(html: str | None) -> str:
     page = PageTree()
     page.feed(html or "")
     page.close()
+    drop_doubtful(kept_elements(page.root))
     elements = kept_elements(page.root)
     score_tree(elements)
     containers = [e for e in elements if e.tag in BLOCKS and e.tag not in PARAGRAPHS] or [page.root]

@@ -68,6 +68,21 @@ def test_main_text_keeps_the_article_only():
                                "Unclosed second paragraph, also of some length.\nCell one\nCell two")
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div class="post comments-open"', "form",
+                                     'div class="elementor-widget"', 'div id="content" class="no-sidebar"'])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_with_unwanted_names_keep_the_article(wrapper, inner):
+    story, reply = "A story of some length, told in full.", "<p>I disagree, at length.</p>"
+    page = (f"<body><div class=ad>Buy</div><{wrapper}><{inner}><p>{story}</p><p>{story}</p></{inner}>"
+            f"<div id=comments>{reply * 2}</div></{wrapper.split()[0]}><form>Name</form>")
+    assert main_text(page) == f"{story}\n{story}"
+
+
+def test_replies_longer_than_the_article_go():
+    reply = "<article><p>I disagree, at length, with all of this.</p></article>"
+    assert main_text(f"<div><p>A short story, told in full.</p></div><div id=comments>{reply * 2}</div>") == "A short story, told in full."
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain words", "plain words"), ("<p>", ""), ("<nav>x</nav>", ""),
     ("<article><p>Short.</p></article>", "Short."), ("<p>a &amp b &#8364;</p>", "a & b €"), ("<" * 50 + "p>x", "<" * 49 + "x")])
