@@ -2,7 +2,8 @@
 
 Each paragraph earns points for its length and its commas and passes them on to the elements
 around it, less the further up they are. A container's points are discounted by the share of
-its text that is links. The best container is kept, with siblings that score well too.
+its text that is links. The best container is kept, or the whole article or main element
+around it, with siblings that are not mostly links.
 """
 
 from __future__ import annotations
@@ -206,16 +207,23 @@ def main_text(html: str | None) -> str:
     best = max(containers, key=lambda e: e.score)
     if best.parent is None or best.score <= 0:
         return "\n".join(text_blocks([page.root]))
+    best = _whole_article(best)
     siblings = [p for p in best.parent.parts if not isinstance(p, str) and not p.dropped]
-    return "\n".join(text_blocks([s for s in siblings if s is best or _belongs(s, best)]))
+    return "\n".join(text_blocks([s for s in siblings if s is best or _belongs(s)]))
 
 
-def _belongs(sibling: Element, best: Element) -> bool:
-    """Whether a sibling of the best container is part of the article."""
-    links = sibling.link_chars / max(1, sibling.chars)
-    if sibling.tag in PARAGRAPHS:
-        return links < 0.25 and sibling.chars > 0
-    return sibling.score >= 0.2 * best.score
+def _whole_article(best: Element) -> Element:
+    """The outermost article around the element, else the main element around it, else itself."""
+    around, element = {}, best
+    while element.parent is not None:
+        around[element.tag] = element
+        element = element.parent
+    return around.get("article") or around.get("main") or best
+
+
+def _belongs(sibling: Element) -> bool:
+    """Whether a sibling of the best container is part of the article, however short it is."""
+    return sibling.chars > 0 and sibling.link_chars < 0.25 * sibling.chars
 
 
 @pandas_udf(StringType())

@@ -83,6 +83,13 @@ def test_replies_longer_than_the_article_go():
     assert main_text(f"<div><p>A short story, told in full.</p></div><div id=comments>{reply * 2}</div>") == "A short story, told in full."
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_short_sections_beside_a_long_one_stay(tag):
+    long = "word, word, word, " + "word " * 76 + "end"
+    page = f"<{tag}><section>{f'<p>{long}</p>' * 5}</section><section><p>That is all.</p></section></{tag}>"
+    assert main_text(page).split("\n") == [long] * 5 + ["That is all."]
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain words", "plain words"), ("<p>", ""), ("<nav>x</nav>", ""),
     ("<article><p>Short.</p></article>", "Short."), ("<p>a &amp b &#8364;</p>", "a & b €"), ("<" * 50 + "p>x", "<" * 49 + "x")])
