@@ -18,6 +18,7 @@ from orderlens.llm.line_templates import drop_template_lines
 from orderlens.llm.nearest_neighbours import nearest_neighbours
 from orderlens.llm.sequence_packing import pack_documents
 from orderlens.llm.simhash_dedup import near_duplicate_groups
+from orderlens.llm.source_divergence import source_divergence
 from orderlens.llm.toxicity import fit_severity, labelled_sample, severity
 from orderlens.llm.url_rules import Rule, judge_urls
 from orderlens.sources.tables import read_table
@@ -109,3 +110,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of each language's sources lie apart, and the terms that mark each source."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
