@@ -16,6 +16,7 @@ from orderlens.llm.decontamination import benchmark_search, contaminated
 from orderlens.llm.html_text import extract_main_text
 from orderlens.llm.line_templates import drop_template_lines
 from orderlens.llm.nearest_neighbours import nearest_neighbours
+from orderlens.llm.repeated_bytes import remove_repeated_bytes
 from orderlens.llm.sequence_packing import pack_documents
 from orderlens.llm.simhash_dedup import near_duplicate_groups
 from orderlens.llm.source_divergence import source_divergence
@@ -115,3 +116,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the vocabularies of each language's sources lie apart, and the terms that mark each source."""
     return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document are strings of 50 bytes that an earlier one holds, and a digest of the rest."""
+    cut = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id", (F.octet_length("kept") + cut).alias("n_bytes"), cut.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
