@@ -28,7 +28,8 @@ from pyspark.sql.functions import pandas_udf
 from orderlens.llm.storage import stored
 
 GRAM = 20
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
+SLICES_AT_ONCE = 16
 SHARD_BYTES = 32_000_000
 BYTE_VALUES = np.random.default_rng(12).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE, SCRAMBLE = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
@@ -104,13 +105,13 @@ def in_order(found: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.nd
     return found, found["doc"] > first_doc, new_trigger
 
 
-def _packed(found: dict[str, np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    """Phrases by shard of their trigger. Those seen before in the same batch are marked and weigh on no other."""
-    found, seen, _ = in_order(found)
+def _packed(slices: list[dict[str, np.ndarray]], shards: int) -> Iterator[pa.RecordBatch]:
+    """Phrases by shard of their trigger. Those seen before in the same slices are marked and weigh on no other."""
+    found, seen, _ = in_order({name: np.concatenate([one[name] for one in slices]).astype(kind) for name, kind in FIELDS.items()})
     group = (found["trigger"] % np.uint64(shards)).astype(np.int64) * 2 + seen
     by = np.argsort(group, kind="stable")
     cuts = np.flatnonzero(np.diff(group[by], prepend=-1))
-    columns = {name: found[name][by].astype(kind) for name, kind in FIELDS.items()}
+    columns = {name: found[name][by] for name in FIELDS}
     groups, spans = group[by][cuts], list(zip(cuts, np.append(cuts[1:], len(by))))
     yield pa.record_batch([pa.array(groups // 2, pa.int32()), pa.array(groups % 2 == 1), *[
         pa.array([values[a:b].tobytes() for a, b in spans], pa.binary()) for values in columns.values()]],
@@ -139,8 +140,11 @@ def _parser(length: int, shards: int):
                        else single_strings(part, offsets[docs + 1] - at, length, wanted[at:at + len(part)]))
                 docs = docs[one["start"]]
                 slices.append(one | {"doc": ids[docs], "text_key": keys[docs], "start": one["start"] + at - offsets[docs]})
+                if len(slices) == SLICES_AT_ONCE:
+                    yield from _packed(slices, shards)
+                    slices = []
             if slices:
-                yield from _packed({name: np.concatenate([one[name] for one in slices]) for name in FIELDS}, shards)
+                yield from _packed(slices, shards)
 
     return parse
 
