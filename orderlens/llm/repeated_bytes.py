@@ -30,7 +30,7 @@ from orderlens.llm.storage import stored
 GRAM = 20
 SLICE_BYTES = 500_000
 SLICES_AT_ONCE = 16
-SHARD_BYTES = 32_000_000
+SHARD_BYTES = 12_000_000
 BYTE_VALUES = np.random.default_rng(12).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE, SCRAMBLE = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 LAST = np.iinfo(np.int64).max  # the place of rows without an id, after all others
@@ -160,11 +160,21 @@ def _wanted(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
     return np.cumsum(edges)[:-1] > 0
 
 
+def _unpacked(shard: pa.Table, seen: bool, names: list[str]) -> dict[str, np.ndarray]:
+    """The phrases of a shard that were seen before where they were packed, or those that were not."""
+    rows = shard.select(names).filter(pa.array(np.array(shard.column("seen")) == seen))
+    found = {}
+    for name in names:
+        parts = pa.concat_arrays([pa.array([], pa.large_binary()), *rows.column(name).cast(pa.large_binary()).chunks])
+        ends = np.frombuffer(parts.buffers()[1], dtype=np.int64)[parts.offset:parts.offset + len(parts) + 1]
+        found[name] = np.frombuffer(parts.buffers()[2] or b"", dtype=np.uint8)[ends[0]:ends[-1]].view(FIELDS[name])
+    return found
+
+
 def _merge(shard: pa.Table) -> pa.Table:
     """Put the phrases of one shard in order: those seen in an earlier document, and those left open."""
-    rows = {seen: shard.filter(pa.array(np.array(shard.column("seen")) == seen)) for seen in (True, False)}
-    known, new = ({name: np.frombuffer(b"".join(part.column(name).to_pylist()), dtype=kind) for name, kind in FIELDS.items()}
-                  for part in (rows[True], rows[False]))
+    known = _unpacked(shard, True, ["doc", "text_key", "start", "n"])
+    new = _unpacked(shard, False, list(FIELDS))
     new, seen, new_trigger = in_order(new)
     trigger, left = np.cumsum(new_trigger) - 1, ~seen
     lowest, highest = np.full(new_trigger.sum(), LAST), np.full(new_trigger.sum(), -LAST)
