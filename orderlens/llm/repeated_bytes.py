@@ -15,7 +15,6 @@ Orders go by 64-bit hashes of the strings, since only equality matters here.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +32,10 @@ SLICES_AT_ONCE = 16
 SHARD_BYTES = 12_000_000
 BYTE_VALUES = np.random.default_rng(12).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE, SCRAMBLE = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
+SIX_BYTES = np.uint64((1 << 48) - 1)
 LAST = np.iinfo(np.int64).max  # the place of rows without an id, after all others
-# What is known of a phrase, and how it is packed: trigger and phrase hash, then where it stands.
+# What is known of a phrase: trigger and phrase hash, then where it stands. Packed values are
+# stored byte by byte, first bytes first, so that what they have in common compresses away.
 FIELDS = {"trigger": "<u8", "phrase": "<u8", "doc": "<i8", "text_key": "<u4", "start": "<u4", "n": "<u1"}
 PACKED = "shard int, seen boolean, " + ", ".join(f"{name} binary" for name in FIELDS)
 MARKS = "doc long, text_key long, start long, n int, open boolean"
@@ -83,14 +84,14 @@ def phrases(data: np.ndarray, ends: np.ndarray, length: int) -> dict[str, np.nda
     starts = np.repeat(at[first], parts) + inner * (length - GRAM)
     n = np.minimum(np.repeat(sizes, parts) - inner * (length - GRAM), length - GRAM)
     phrase = scrambled(whole[starts] * np.uint64(3) + n.astype(np.uint64)) + whole[starts + n - 1]
-    return {"trigger": least[starts], "phrase": phrase, "start": starts, "n": n}
+    return {"trigger": least[starts] & SIX_BYTES, "phrase": phrase & SIX_BYTES, "start": starts, "n": n}
 
 
 def single_strings(data: np.ndarray, ends: np.ndarray, length: int, wanted: np.ndarray) -> dict[str, np.ndarray]:
     """The strings that start where ``wanted`` says, each as a phrase and trigger of its own."""
     starts = np.flatnonzero(wanted[:len(data) - length + 1])
     whole = window_hashes(data, length)[starts]
-    return {"trigger": whole, "phrase": np.zeros_like(whole), "start": starts, "n": np.ones_like(starts)}
+    return {"trigger": whole & SIX_BYTES, "phrase": whole >> np.uint64(16), "start": starts, "n": np.ones_like(starts)}
 
 
 def in_order(found: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
@@ -107,19 +108,22 @@ def in_order(found: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.nd
 
 def _packed(slices: list[dict[str, np.ndarray]], shards: int) -> Iterator[pa.RecordBatch]:
     """Phrases by shard of their trigger. Those seen before in the same slices are marked and weigh on no other."""
-    found, seen, _ = in_order({name: np.concatenate([one[name] for one in slices]).astype(kind) for name, kind in FIELDS.items()})
+    found = {name: np.concatenate([one[name] for one in slices]).astype(kind) for name, kind in FIELDS.items()}
+    ordered, seen_in_order, _ = in_order(found | {"place": np.arange(len(found["doc"]))})
+    seen = np.empty_like(seen_in_order)
+    seen[ordered["place"]] = seen_in_order
     group = (found["trigger"] % np.uint64(shards)).astype(np.int64) * 2 + seen
     by = np.argsort(group, kind="stable")
     cuts = np.flatnonzero(np.diff(group[by], prepend=-1))
-    columns = {name: found[name][by] for name in FIELDS}
     groups, spans = group[by][cuts], list(zip(cuts, np.append(cuts[1:], len(by))))
+    columns = [values[by].view(np.uint8).reshape(len(by), -1) for values in found.values()]
     yield pa.record_batch([pa.array(groups // 2, pa.int32()), pa.array(groups % 2 == 1), *[
-        pa.array([values[a:b].tobytes() for a, b in spans], pa.binary()) for values in columns.values()]],
+        pa.array([values[a:b].T.tobytes() for a, b in spans], pa.binary()) for values in columns]],
         names=["shard", "seen", *FIELDS])
 
 
 def _parser(length: int, shards: int):
-    """Cut ``(doc_id, text)`` into phrases, or into single strings where ``open`` lists spans of them."""
+    """Cut ``(doc, text_key, text)`` into phrases, or into single strings where ``open`` lists spans of them."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             texts = batch.column("text").cast(pa.large_string())
@@ -127,8 +131,8 @@ def _parser(length: int, shards: int):
             low, high = int(offsets[0]), int(offsets[-1])
             data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8, count=high - low, offset=low if high > low else 0)
             offsets = offsets - low
-            ids = np.array([LAST if i is None else i for i in batch.column("doc_id").to_pylist()], dtype=np.int64)
-            keys = np.array([zlib.crc32(data[a:b]) for a, b in zip(offsets, offsets[1:])], dtype=np.int64)
+            ids = batch.column("doc").to_numpy()
+            keys = batch.column("text_key").to_numpy()
             wanted = _wanted(batch, offsets) if "open" in batch.schema.names else None
             slices = []
             for at in range(0, len(data), SLICE_BYTES):
@@ -163,12 +167,9 @@ def _wanted(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
 def _unpacked(shard: pa.Table, seen: bool, names: list[str]) -> dict[str, np.ndarray]:
     """The phrases of a shard that were seen before where they were packed, or those that were not."""
     rows = shard.select(names).filter(pa.array(np.array(shard.column("seen")) == seen))
-    found = {}
-    for name in names:
-        parts = pa.concat_arrays([pa.array([], pa.large_binary()), *rows.column(name).cast(pa.large_binary()).chunks])
-        ends = np.frombuffer(parts.buffers()[1], dtype=np.int64)[parts.offset:parts.offset + len(parts) + 1]
-        found[name] = np.frombuffer(parts.buffers()[2] or b"", dtype=np.uint8)[ends[0]:ends[-1]].view(FIELDS[name])
-    return found
+    return {name: np.concatenate([np.empty(0, dtype=FIELDS[name]), *[
+        np.frombuffer(packed.as_buffer(), dtype=np.uint8).reshape(np.dtype(FIELDS[name]).itemsize, -1).T.copy().view(FIELDS[name])[:, 0]
+        for packed in rows.column(name)]]) for name in names}
 
 
 def _merge(shard: pa.Table) -> pa.Table:
@@ -195,11 +196,6 @@ def _spans(marks: DataFrame, name: str) -> DataFrame:
     return marks.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "n")).alias(name))
 
 
-def _with_marks(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    return docs.join(spans, (F.coalesce("doc_id", F.lit(int(LAST))) == F.col("doc"))
-                     & (F.crc32(F.col("text").cast("binary")) == F.col("text_key")), how)
-
-
 def covered(spans: list[dict] | None, length: int) -> list[tuple[int, int]]:
     """The bytes of all marked strings as sorted spans that do not touch."""
     out: list[tuple[int, int]] = []
@@ -221,15 +217,18 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     character. A null text is empty. Rows that share an id remove nothing from each other; rows with a
     null id come after all others. Other columns are ignored; an empty table gives no rows.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(int(LAST))).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    # Where ids repeat, a checksum of the text tells the rows apart; elsewhere it would only take room.
+    unique = texts.groupBy("doc").count().where("count > 1").isEmpty()
+    texts = texts.withColumn("text_key", F.lit(0).cast("long") if unique else F.crc32(F.col("text").cast("binary")))
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
 
     def judged(parts: DataFrame, name: str) -> DataFrame:
-        return stored(parts.mapInArrow(_parser(length, shards), PACKED).groupBy("shard").applyInArrow(_merge, MARKS), name)
+        return stored(parts.drop("doc_id").mapInArrow(_parser(length, shards), PACKED).groupBy("shard").applyInArrow(_merge, MARKS), name)
 
     marks = judged(texts, "phrases")
-    open_texts = _with_marks(texts, _spans(marks.where("open"), "open"), "inner").select("doc_id", "text", "open")
+    open_texts = texts.join(_spans(marks.where("open"), "open"), ["doc", "text_key"])
     seen = marks.where("not open").unionByName(judged(open_texts, "strings"))
 
     @pandas_udf("kept binary, removed array<struct<start: long, end: long>>")
@@ -239,7 +238,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pd.DataFrame({"kept": [_left(text.encode("utf-8"), spans) for text, spans in zip(some, cut)],
                                 "removed": [[{"start": a, "end": b} for a, b in spans] for spans in cut]})
 
-    return _with_marks(texts, _spans(seen, "seen"), "left").select("doc_id", without("text", "seen").alias("found")).select(
+    return texts.join(_spans(seen, "seen"), ["doc", "text_key"], "left").select("doc_id", without("text", "seen").alias("found")).select(
         "doc_id", "found.*")
 
 
