@@ -191,21 +191,14 @@ def _merge(shard: pa.Table) -> pa.Table:
                     names=["doc", "text_key", "start", "n", "open"])
 
 
-def _spans(marks: DataFrame, name: str) -> DataFrame:
-    """Marks by text; a text has no more of them than bytes."""
-    return marks.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "n")).alias(name))
-
-
-def covered(spans: list[dict] | None, length: int) -> list[tuple[int, int]]:
-    """The bytes of all marked strings as sorted spans that do not touch."""
-    out: list[tuple[int, int]] = []
-    for start, n in sorted((s["start"], s["n"]) for s in (spans if spans is not None else ())):
-        end = start + n - 1 + length
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
+def covered(marks: np.ndarray | None, length: int) -> list[tuple[int, int]]:
+    """The bytes of all marked strings as sorted spans that do not touch. A mark is start times 2**16 plus number."""
+    if marks is None or not len(marks):
+        return []
+    marks = np.sort(marks)
+    starts, reach = marks >> 16, np.maximum.accumulate((marks >> 16) + (marks & 0xFFFF) - 1 + length)
+    apart = starts[1:] > reach[:-1]
+    return list(zip(starts[np.append(True, apart)].tolist(), reach[np.append(apart, True)].tolist()))
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -228,7 +221,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         return stored(parts.drop("doc_id").mapInArrow(_parser(length, shards), PACKED).groupBy("shard").applyInArrow(_merge, MARKS), name)
 
     marks = judged(texts, "phrases")
-    open_texts = texts.join(_spans(marks.where("open"), "open"), ["doc", "text_key"])
+    # A text has fewer marks than bytes.
+    unsure = marks.where("open").groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("open"))
+    open_texts = texts.join(unsure, ["doc", "text_key"])
     seen = marks.where("not open").unionByName(judged(open_texts, "strings"))
 
     @pandas_udf("kept binary, removed array<struct<start: long, end: long>>")
@@ -238,7 +233,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pd.DataFrame({"kept": [_left(text.encode("utf-8"), spans) for text, spans in zip(some, cut)],
                                 "removed": [[{"start": a, "end": b} for a, b in spans] for spans in cut]})
 
-    return texts.join(_spans(seen, "seen"), ["doc", "text_key"], "left").select("doc_id", without("text", "seen").alias("found")).select(
+    seen = seen.groupBy("doc", "text_key").agg(F.collect_list(F.col("start") * (1 << 16) + F.col("n")).alias("seen"))
+    return texts.join(seen, ["doc", "text_key"], "left").select("doc_id", without("text", "seen").alias("found")).select(
         "doc_id", "found.*")
 
 
