@@ -44,11 +44,14 @@ def sql_reports(spark: SparkSession, lines: DataFrame, view: str = JOB_VIEW,
                 threshold: float = SALES_THRESHOLD, k: int = TOP_K,
                 min_discount: float = MIN_DISCOUNT,
                 min_profit: float = MIN_PROFIT) -> dict[str, DataFrame]:
-    """Register ``lines`` under ``view`` and return the six reports run as SQL."""
-    register_lines(lines, view)
+    """The six reports run as SQL over ``lines``, which are named ``view`` only while the statements are analysed."""
     params = {"threshold": float(threshold), "k": int(k),
               "min_discount": float(min_discount), "min_profit": float(min_profit)}
-    return {n: sql_report(spark, n, view, **params) for n in REPORT_NAMES}
+    register_lines(lines, view)
+    try:
+        return {n: sql_report(spark, n, view, **params) for n in REPORT_NAMES}
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def sql_report_set(spark: SparkSession, lines: DataFrame, view: str = JOB_VIEW,

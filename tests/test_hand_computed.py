@@ -6,6 +6,7 @@ from conftest import data_dir
 from orderlens import cli, jobs
 from orderlens.operators import dashboard as D
 from orderlens.operators.growth import order_value_and_growth, report_changes
+from orderlens.operators.reports import monthly_sales_text_keys
 from orderlens.plans.report_set import summarise_reports
 from orderlens.plans.report_store import ReportStore
 from orderlens.streaming.feed_stream import read_feed_stream
@@ -86,3 +87,21 @@ def test_an_order_from_the_future_does_not_end_earlier_months(spark, scratch):
         months.append(sorted(rows(run_watermarked(read_feed_stream(spark, f"{scratch}/{name}"), f"{scratch}/{name}_out",
                                                   f"{scratch}/{name}_checkpoint"))))
     assert months[0] == months[1] != []
+
+
+def test_monthly_sales_with_text_keys(spark):
+    day = datetime.date
+    lines = spark.createDataFrame(
+        [(day(2021, 3, 1), "USA", 10.004), (day(2021, 3, 31), "USA", 0.001), (day(2021, 3, 2), "Chad", 10.0), (day(2021, 3, 2), "Peru", 10.01),
+         (day(2020, 12, 31), "usa", 7.0), (day(987, 1, 5), "N/A", 0.0)], "OrderDate date, Country string, Sales double")
+    assert rows(monthly_sales_text_keys(lines)) == [
+        ("0987", "01", "N/A", 0.0), ("2020", "12", "usa", 7.0), ("2021", "03", "Peru", 10.01), ("2021", "03", "USA", 10.01),
+        ("2021", "03", "Chad", 10.0)]
+
+
+def test_stored_discounts_with_ties_and_their_chart(spark):
+    stored = spark.createDataFrame([("Ships", 0.1234), ("Cars", 0.5), ("Boats", 0.1234), ("N/A", 0.0)],
+                                   "ProductLine string, AverageDiscount double")
+    shown = D.stored_category_discounts(stored)
+    assert rows(shown) == [("Cars", 0.5), ("Boats", 0.1234), ("Ships", 0.1234), ("N/A", 0.0)]
+    assert [r[:2] for r in rows(D.category_discount_chart(shown))] == [r[:2] for r in rows(shown)]

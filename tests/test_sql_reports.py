@@ -30,3 +30,11 @@ def test_statements_use_markers_not_values():
         text = statement(name)
         assert "IDENTIFIER(:view)" in text
         assert "5000" not in text and "0.10" not in text
+
+
+def test_no_view_is_left_behind(spark):
+    lines = jobs.lines(spark, data_dir("sf0.001"))
+    before = {t.name for t in spark.catalog.listTables()}
+    reports = sql_reports(spark, lines, view="named_for_a_moment")
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert reports["profitable_categories"].count() > 0
