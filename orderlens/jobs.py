@@ -22,7 +22,7 @@ from orderlens.operators import requests as RQ
 from orderlens.plans import cleaning as PC
 from orderlens.plans.batch import publish_reports, round_trip, shared_lines
 from orderlens.plans.batch import sales_report_batch as run_sales_report_batch
-from orderlens.plans.feed_store import LineStore
+from orderlens.plans.line_history import LineHistory
 from orderlens.plans.report_store import ReportStore
 from orderlens.plans.report_set import REPORT_INPUT_COLUMNS, build_reports, report_set, summarise_reports
 from orderlens.plans.sql_reports import JOB_VIEW, sql_report_set
@@ -34,7 +34,7 @@ from orderlens.sources.reports import scan_report
 from orderlens.sources.tables import CSV_LINES_SCHEMA, read_table, table_path
 from orderlens.streaming import feed_stream as ST
 from orderlens.streaming.export_stream import run_export_stream
-from orderlens.streaming.feed_stream import FeedStreamSink, read_feed_stream, run_feed_stream
+from orderlens.streaming.feed_stream import read_feed_stream, run_feed_stream
 from orderlens.streaming.watermarked import run_watermarked
 from orderlens.workspace import run_folder, work_root
 
@@ -435,76 +435,82 @@ def feed_batch_audit(spark, data_dir):
     return FD.feed_batch_audit(feed(spark, data_dir))
 
 
-def _line_store(spark, data_dir, job) -> LineStore:
-    store = LineStore(spark, f"{run_folder(spark, job)}/lines")
-    store.initialize(lines(spark, data_dir))
-    return store
+def _history(spark, data_dir, job) -> LineHistory:
+    history = LineHistory(spark, f"{run_folder(spark, job)}/lines")
+    history.start(lines(spark, data_dir))
+    return history
 
 
 def incremental_order_line_upsert(spark, data_dir):
-    store = _line_store(spark, data_dir, "incremental_order_line_upsert")
-    store.apply_feed(feed(spark, data_dir))
-    return store.current()
+    history = _history(spark, data_dir, "incremental_order_line_upsert")
+    history.apply_feed(feed(spark, data_dir))
+    return history.current()
 
 
 def resume_feed_after_stop(spark, data_dir, k: int = RESUME_AFTER_BATCH):
-    store = _line_store(spark, data_dir, "resume_feed_after_stop")
-    store.apply_feed(feed(spark, data_dir), through_batch=k)
-    resumed = LineStore(spark, store.root)
+    history = _history(spark, data_dir, "resume_feed_after_stop")
+    history.apply_feed(feed(spark, data_dir), through_batch=k)
+    resumed = LineHistory(spark, history.root)
     resumed.apply_feed(feed(spark, data_dir))
     return resumed.current()
 
 
 def refresh_reports_after_merge(spark, data_dir):
-    store = _line_store(spark, data_dir, "refresh_reports_after_merge")
-    store.apply_feed(feed(spark, data_dir))
-    return publish_reports(store.current(), report_store(spark))
+    history = _history(spark, data_dir, "refresh_reports_after_merge")
+    history.apply_feed(feed(spark, data_dir))
+    return publish_reports(history.current(), report_store(spark))
 
 
 def report_changes_after_merge(spark, data_dir):
-    store = _line_store(spark, data_dir, "report_changes_after_merge")
-    before = store.current()
-    store.apply_feed(feed(spark, data_dir))
-    return G.report_changes(before, store.current())
+    history = _history(spark, data_dir, "report_changes_after_merge")
+    before = _written(history.current(), f"{history.root}/before")
+    history.apply_feed(feed(spark, data_dir))
+    return G.report_changes(before, _written(history.current(), f"{history.root}/after"))
 
 
 # --- streaming -------------------------------------------------------------
 
-def _streamed(spark, data_dir, job) -> FeedStreamSink:
+def _streamed(spark, data_dir, job) -> DataFrame:
     folder = run_folder(spark, job)
     return run_feed_stream(read_feed_stream(spark, table_path(data_dir, "order_line_feed")),
-                           f"{folder}/lines", f"{folder}/checkpoint")
+                           f"{folder}/delivered", f"{folder}/checkpoint")
 
 
 def streaming_clean_order_lines(spark, data_dir):
-    return _streamed(spark, data_dir, "streaming_clean_order_lines").store.current()
+    return ST.current(_streamed(spark, data_dir, "streaming_clean_order_lines"))
 
 
 def streaming_monthly_sales_by_region(spark, data_dir):
-    return ST.monthly_sales(_streamed(spark, data_dir, "streaming_monthly_sales").states())
+    return R.monthly_sales_by_region(ST.current(_streamed(spark, data_dir, "streaming_monthly_sales")))
 
 
 def streaming_top_customers_by_profit(spark, data_dir):
-    return ST.top_customers(_streamed(spark, data_dir, "streaming_top_customers").states())
+    return R.top_customers_by_profit(ST.current(_streamed(spark, data_dir, "streaming_top_customers")))
 
 
 def streaming_high_value_lines(spark, data_dir):
-    return ST.high_value_lines(_streamed(spark, data_dir, "streaming_high_value_lines"))
+    return R.sales_above_threshold(ST.current(_streamed(spark, data_dir, "streaming_high_value_lines")))
 
 
 def streaming_category_avg_discount(spark, data_dir):
-    return ST.category_avg_discount(
-        _streamed(spark, data_dir, "streaming_category_avg_discount").states())
+    return R.category_wise_avg_discount(ST.current(_streamed(spark, data_dir, "streaming_category_avg_discount")))
 
 
 def streaming_kpis(spark, data_dir):
-    return ST.kpis(_streamed(spark, data_dir, "streaming_kpis").states())
+    current = ST.current(_streamed(spark, data_dir, "streaming_kpis")).select(*REPORT_INPUT_COLUMNS)
+    return ST.kpis(_written(current, f"{run_folder(spark, 'streaming_kpis')}/lines"))
 
 
 def streaming_cleaning_audit(spark, data_dir):
     return ST.cleaning_audit(_streamed(spark, data_dir, "streaming_cleaning_audit"))
 
 
+def streaming_order_line_history(spark, data_dir):
+    arrived = FD.line_versions(_streamed(spark, data_dir, "streaming_order_line_history"))
+    versions = FD.with_no_version(lines(spark, data_dir)).unionByName(arrived)
+    return _written(FD.line_history(versions), f"{run_folder(spark, 'streaming_order_line_history')}/history")
+
+
 def streaming_monthly_sales_watermarked(spark, data_dir):
     folder = run_folder(spark, "streaming_monthly_sales_watermarked")
     return run_watermarked(read_feed_stream(spark, table_path(data_dir, "order_line_feed")),
@@ -514,7 +520,8 @@ def streaming_monthly_sales_watermarked(spark, data_dir):
 def streaming_export_files(spark, data_dir):
     folder = run_folder(spark, "streaming_export_files")
     landing = read_feed_stream(spark, table_path(data_dir, "order_csv_lines"), schema=CSV_LINES_SCHEMA)
-    return run_export_stream(landing, f"{folder}/lines", f"{folder}/checkpoint").current()
+    current, _ = run_export_stream(landing, f"{folder}/landed", f"{folder}/checkpoint")
+    return _written(current, f"{folder}/lines")
 
 
 # --- reference SQL ---------------------------------------------------------

@@ -4,23 +4,23 @@ Rows sharing a ``feed_id`` are one message delivered more than once. A message i
 cleaned like a raw order line and keyed by (OrderNumber, OrderLineNumber,
 ProductCode). Per key, the valid message with the latest ``arrived_at`` (ties:
 larger ``feed_id``) is the current version. Picking the newest version is a
-maximum, so merging is idempotent and independent of the order and grouping in
-which messages are applied.
+maximum, so the result does not depend on the order and grouping in which messages
+arrive, nor on how often.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.operators.cleaning import invalid_reason, is_valid
 from orderlens.plans.cleaning import enrich, typed_order_lines
-from orderlens.schema import CLEAN_ORDER, DATE_PATTERN, LINE_KEY, PROFIT_MARGIN
+from orderlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DATE_PATTERN, FEED_SCHEMA, LINE_KEY, PROFIT_MARGIN
 
 ENVELOPE = ("feed_id", "batch_no", "arrived_at")
-VERSION = ("arrived_at", "feed_id")
+DELIVERED_SCHEMA = StructType([*CLEAN_SCHEMA.fields, *[f for f in FEED_SCHEMA.fields if f.name in ENVELOPE],
+                               StructField("reason", StringType())])
 
 
 def feed_redelivery_dedup(feed: DataFrame) -> DataFrame:
@@ -34,83 +34,45 @@ def feed_messages(feed: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
     return typed.withColumn("is_valid", is_valid())
 
 
-def invalid_messages(messages: DataFrame) -> DataFrame:
-    """Messages that fail validation, with feed_id, envelope and the first failed rule."""
-    return (messages.where(~F.col("is_valid"))
-            .select(*ENVELOPE, *CLEAN_ORDER, invalid_reason().alias("reason")))
-
-
-def latest_valid_versions(messages: DataFrame, margin: float = PROFIT_MARGIN) -> DataFrame:
-    """Per line key, the newest valid message as a cleaned line plus its version columns.
+def delivered_lines(feed: DataFrame, margin: float = PROFIT_MARGIN, pattern: str = DATE_PATTERN) -> DataFrame:
+    """Every delivered row as a cleaned line with its envelope and the ``reason`` why it is invalid, if it is.
 
-    Keeping rank 1 lets Spark limit each key before the shuffle, so a key with a
-    long correction history moves one row per input partition.
+    Works row by row, so a stream can append the result to a table.
     """
-    w = Window.partitionBy(*LINE_KEY).orderBy(F.desc("arrived_at"), F.desc("feed_id"))
-    newest = (messages.where(F.col("is_valid"))
-              .withColumn("__rank", F.row_number().over(w))
-              .where(F.col("__rank") == 1)
-              .drop("__rank", "is_valid", "batch_no"))
-    return enrich(newest, margin)
-
-
-def _newer(a_arr: Column, a_fid: Column, b_arr: Column, b_fid: Column) -> Column:
-    """Version a beats version b; a NULL version b (a line never seen in the feed) is oldest."""
-    return (b_arr.isNull() | (a_arr > b_arr) | ((a_arr == b_arr) & (a_fid > b_fid)))
-
-
-def _incoming(newest: DataFrame) -> DataFrame:
-    return newest.select(*[F.col(k).alias(f"__n_{k}") for k in LINE_KEY],
-                         F.col("arrived_at").alias("__n_arr"), F.col("feed_id").alias("__n_fid"))
-
+    typed = typed_order_lines(feed, pattern, keep=ENVELOPE).withColumn("reason", invalid_reason())
+    return enrich(typed, margin).select(*CLEAN_COLUMNS, *ENVELOPE, "reason")
 
-def _same_key(current: DataFrame, inc: DataFrame) -> list[Column]:
-    return [current[k].eqNullSafe(inc[f"__n_{k}"]) for k in LINE_KEY]
 
+def line_versions(delivered: DataFrame) -> DataFrame:
+    """The valid messages among delivered lines, each once: versions of their line keys."""
+    return delivered.where("reason is null").drop("reason").dropDuplicates(["feed_id"])
 
-def _incoming_newer(current: DataFrame, inc: DataFrame) -> Column:
-    return _newer(inc["__n_arr"], inc["__n_fid"], current["arrived_at"], current["feed_id"])
 
-
-@dataclass
-class VersionMerge:
-    """The three parts of merging newest versions into current lines."""
-
-    kept: DataFrame       # current lines no incoming version replaces
-    replaced: DataFrame   # current lines an incoming version replaces
-    added: DataFrame      # incoming versions newer than what is stored for their key
-
-    def merged(self) -> DataFrame:
-        return self.kept.unionByName(self.added.select(*self.kept.columns))
+def with_no_version(lines: DataFrame) -> DataFrame:
+    """Cleaned lines that did not come from the feed; as versions they are older than any message."""
+    return lines.select(*CLEAN_COLUMNS, F.lit(None).cast("long").alias("feed_id"), F.lit(None).cast("int").alias("batch_no"),
+                        F.lit(None).cast("timestamp").alias("arrived_at"))
 
 
-def version_merge(current: DataFrame, newest: DataFrame) -> VersionMerge:
-    """Split a merge of ``newest`` into ``current`` by line key, newer version winning.
+def current_lines(versions: DataFrame) -> DataFrame:
+    """The newest version of every line key, as cleaned lines.
 
-    Both inputs carry the cleaned columns plus ``arrived_at`` and ``feed_id`` (NULL
-    for lines that never came from the feed). Adaptive execution chooses the joins by
-    the measured size of the incoming versions.
+    Keeping rank 1 lets Spark limit each key before the shuffle, so a key with a
+    long correction history moves one row per input partition.
     """
-    inc = _incoming(newest)
-    key = _same_key(current, inc)
-    kept = current.join(inc, key + [_incoming_newer(current, inc)], "left_anti")
-    replaced = current.join(inc, key + [_incoming_newer(current, inc)], "left_semi")
-    blocked = (current.join(inc, key, "inner").where(~_incoming_newer(current, inc))
-               .select(*[F.col(f"__n_{k}").alias(f"__b_{k}") for k in LINE_KEY]))
-    added = newest.join(blocked, [newest[k].eqNullSafe(blocked[f"__b_{k}"]) for k in LINE_KEY],
-                        "left_anti")
-    return VersionMerge(kept, replaced, added)
-
+    newest = Window.partitionBy(*LINE_KEY).orderBy(F.desc_nulls_last("arrived_at"), F.desc_nulls_last("feed_id"))
+    return versions.withColumn("rank", F.row_number().over(newest)).where("rank = 1").select(*CLEAN_COLUMNS)
 
-def merge_line_versions(current: DataFrame, newest: DataFrame) -> DataFrame:
-    """Current lines with the newest versions merged in, one row per key."""
-    return version_merge(current, newest).merged()
 
+def line_history(versions: DataFrame) -> DataFrame:
+    """Every version with the time it was current: ``valid_from`` its arrival, ``valid_to`` that of the next version.
 
-def with_no_version(lines: DataFrame) -> DataFrame:
-    """Cleaned lines that did not come from the feed, with empty version columns."""
-    return lines.withColumns({"arrived_at": F.lit(None).cast("timestamp"),
-                              "feed_id": F.lit(None).cast("long")})
+    A line that did not come from the feed has no ``valid_from``; the newest version has no ``valid_to``.
+    The lines as they were at any time t are those with valid_from <= t (or NULL) and valid_to > t (or NULL).
+    """
+    by_arrival = Window.partitionBy(*LINE_KEY).orderBy(F.asc_nulls_first("arrived_at"), F.asc_nulls_first("feed_id"))
+    return versions.select(*CLEAN_COLUMNS, "feed_id", F.col("arrived_at").alias("valid_from"),
+                           F.lead("arrived_at").over(by_arrival).alias("valid_to"))
 
 
 def feed_batch_audit(feed: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:

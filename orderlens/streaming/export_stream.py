@@ -2,31 +2,25 @@
 
 Which line of a key survives depends on the lines alone, by the rule of batch cleaning. It does not
 matter in which order or in which micro-batches they arrive, and a line that comes again changes
-nothing. Malformed lines go to the store's quarantine, and still count with what could be read.
+nothing. Malformed lines also go to a quarantine, and still count with what could be read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderlens.plans.cleaning import typed_order_lines
-from orderlens.plans.feed_store import LineStore
+from orderlens.plans.cleaning import clean_order_lines
 from orderlens.sources.csv_lines import malformed_csv_lines, scan_csv_lines
 from orderlens.sources.null_tokens import null_tokens
-from orderlens.streaming.feed_stream import run_into
+from orderlens.streaming.feed_stream import append_stream
 
 
-class ExportStreamSink:
-    """``foreachBatch`` target for lines ``(file_name, line_number, line)``."""
+def run_export_stream(stream: DataFrame, root: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+    """Take in everything the stream ``(file_name, line_number, line)`` has now, then stop.
 
-    def __init__(self, store: LineStore):
-        self.store = store
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        exported = scan_csv_lines(batch).drop("file_name", "line_number")
-        self.store.apply_lines(typed_order_lines(null_tokens(exported)), malformed_csv_lines(batch), epoch)
-
-
-def run_export_stream(stream: DataFrame, root: str, checkpoint: str) -> LineStore:
-    """Take in everything the stream has now, then stop; returns the store for reading."""
-    return run_into(stream, ExportStreamSink(LineStore(stream.sparkSession, root)), checkpoint).store
+    Returns the current cleaned lines and the quarantined ones. Parsed lines are kept in
+    ``root``, so no file is parsed twice.
+    """
+    malformed = append_stream(malformed_csv_lines(stream), f"{root}/quarantine", f"{checkpoint}/quarantine")
+    parsed = append_stream(null_tokens(scan_csv_lines(stream).drop("file_name", "line_number")), f"{root}/parsed", f"{checkpoint}/parsed")
+    return clean_order_lines(parsed), malformed

@@ -1,17 +1,9 @@
-"""Keep cleaned lines and report states current from the feed read as a stream.
+"""The order-line feed as a stream, appended to a table that reports are read from.
 
-Each micro-batch goes through ``FeedStreamSink`` (``foreachBatch``):
-
-1. its rows are folded per ``feed_id`` into the message log of that epoch;
-2. its newest valid versions are merged into the committed ``LineStore``;
-3. small per-group states (monthly by country, per customer, per product line,
-   per order) are updated by the difference between the versions that left and
-   the versions that arrived, so no report is recomputed from all lines.
-
-Source offsets live in the stream checkpoint. Lines, states and message log become
-current together with the store's commit, which records the epoch and skips one that it
-already has, so a restart neither loses nor double counts a micro-batch. Reports are read from
-the states at any time.
+Each delivered row is cleaned as it arrives and written by Spark's file sink. The stream's
+checkpoint and the sink's own log make sure that a restart neither loses nor repeats one. What is
+current follows from all versions at the time of reading, so late and out-of-order corrections
+need no special care.
 """
 
 from __future__ import annotations
@@ -22,16 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.functions.dates import calendar_parts
-from orderlens.operators.feed import VersionMerge, feed_messages
-from orderlens.operators.reports import sales_above_threshold
-from orderlens.plans.feed_store import LineStore
-from orderlens.schema import CLEAN_SCHEMA, FEED_SCHEMA, MIN_PROFIT, SALES_THRESHOLD, TOP_K
+from orderlens.operators import dashboard as D
+from orderlens.operators.feed import current_lines, delivered_lines, line_versions
+from orderlens.plans.report_set import build_reports
+from orderlens.schema import FEED_SCHEMA, LINE_KEY
 from orderlens.workspace import is_folder
 
-EXACT = "decimal(38,8)"
-FINE = "decimal(38,18)"
-
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                      schema: StructType = FEED_SCHEMA) -> DataFrame:
@@ -45,171 +33,41 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _groups(lines: DataFrame) -> dict[str, DataFrame]:
-    """Per-group contributions of a set of lines: exact sums and line counts."""
-    year, month = calendar_parts("OrderDate")
-    one = F.count(F.lit(1)).cast("long").alias("n")
-    return {
-        "monthly": lines.groupBy(year.alias("SalesYear"), month.alias("SalesMonth"), "Country")
-        .agg(F.sum(F.col("Sales").cast(EXACT)).cast(EXACT).alias("sales"), one),
-        "customers": lines.groupBy("CustomerName")
-        .agg(F.sum(F.col("Profit").cast(EXACT)).cast(EXACT).alias("profit"), one),
-        "categories": lines.groupBy("ProductLine")
-        .agg(F.sum(F.col("DISCOUNT").cast(FINE)).cast(FINE).alias("discount"),
-             F.sum(F.col("Profit").cast(EXACT)).cast(EXACT).alias("profit"), one),
-        "orders": lines.groupBy("OrderNumber").agg(one),
-    }
-
-
-KEYS = {"monthly": ["SalesYear", "SalesMonth", "Country"], "customers": ["CustomerName"],
-        "categories": ["ProductLine"], "orders": ["OrderNumber"]}
-
-
-def _negate(df: DataFrame, keys) -> DataFrame:
-    return df.select(*keys, *[(-F.col(c)).cast(df.schema[c].dataType).alias(c)
-                              for c in df.columns if c not in keys])
-
-
-def fold_states(previous: dict[str, DataFrame] | None, arrived: DataFrame,
-                left: DataFrame) -> dict[str, DataFrame]:
-    """New group states: previous + contributions of arrived lines - those of lines that left."""
-    plus, minus = _groups(arrived), _groups(left)
-    out = {}
-    for name, keys in KEYS.items():
-        parts = [plus[name], _negate(minus[name], keys)]
-        if previous is not None:
-            parts.insert(0, previous[name])
-        stacked = reduce(DataFrame.unionByName, parts)
-        measures = [c for c in stacked.columns if c not in keys]
-        out[name] = (stacked.groupBy(*keys)
-                     .agg(*[F.sum(c).cast(stacked.schema[c].dataType).alias(c) for c in measures])
-                     .where(F.col("n") > 0))
-    return out
-
-
-class FeedStreamSink:
-    """``foreachBatch`` target that keeps the line store, message log and states current."""
-
-    def __init__(self, store: LineStore):
-        self.store = store
-        self.spark = store.spark
-
-    def states(self) -> dict[str, DataFrame]:
-        """The report states of the last commit; empty ones before anything has arrived."""
-        commit = self.store.last_commit()
-        if commit is None or commit.seq == 0:
-            nothing = self.spark.createDataFrame([], CLEAN_SCHEMA)
-            return fold_states(None, nothing, nothing)
-        return {n: self.spark.read.parquet(f"{self.store.path('states', commit.part)}/{n}") for n in KEYS}
-
-    def message_log(self) -> DataFrame:
-        """``(feed_id, copies, is_valid)`` of the messages of every micro-batch."""
-        parts = self.store.fed_parts()
-        if not parts:
-            return self._messages(self.spark.createDataFrame([], FEED_SCHEMA))
-        return self.spark.read.parquet(*[self.store.path("messages", part) for part in parts])
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        done = self.store.last_commit()
-        if done is None:
-            done = self.store.initialize(self.spark.createDataFrame([], CLEAN_SCHEMA))
-        if done.epoch is not None and epoch <= done.epoch:
-            return
-        batch = batch.persist()
-
-        def before_commit(merge: VersionMerge, part: str) -> None:
-            self._messages(batch).write.parquet(self.store.path("messages", part))
-            for name, state in fold_states(self.states(), merge.added, merge.replaced).items():
-                state.write.parquet(f"{self.store.path('states', part)}/{name}")
-
-        try:
-            self.store.apply(batch, epoch=epoch, before_commit=before_commit)
-        finally:
-            batch.unpersist()
-
-    def _messages(self, batch: DataFrame) -> DataFrame:
-        valid = feed_messages(batch, self.store.pattern).select("feed_id", "is_valid")
-        copies = batch.groupBy("feed_id").agg(F.count(F.lit(1)).cast("long").alias("copies"))
-        return copies.join(valid, "feed_id")
-
-
-def run_into(stream: DataFrame, sink, checkpoint: str):
-    """Process everything the stream has now into a sink with a ``store``, then stop; returns the sink."""
-    if sink.store.last_commit() is None:
-        sink.store.initialize(stream.sparkSession.createDataFrame([], CLEAN_SCHEMA))
-    query = (stream.writeStream.foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
+def append_stream(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Append everything the stream has now to the Parquet table, then stop; returns the whole table."""
+    query = (stream.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return sink
-
+    spark = stream.sparkSession
+    return spark.read.schema(stream.schema).parquet(table) if is_folder(spark, table) else spark.createDataFrame([], stream.schema)
 
-def run_feed_stream(stream: DataFrame, root: str, checkpoint: str) -> FeedStreamSink:
-    """Process everything the feed has now, then stop; returns the sink for reading."""
-    return run_into(stream, FeedStreamSink(LineStore(stream.sparkSession, root)), checkpoint)
 
+def run_feed_stream(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Take in everything the feed has now; returns all delivered lines so far."""
+    return append_stream(delivered_lines(stream), table, checkpoint)
 
-# --- reports read from the maintained states --------------------------------
 
-def monthly_sales(states) -> DataFrame:
-    return (states["monthly"].select("SalesYear", "SalesMonth", "Country",
-                                     F.round("sales", 2).cast("double").alias("TotalSales"))
-            .orderBy("SalesYear", "SalesMonth", F.desc("TotalSales"), "Country"))
+def current(delivered: DataFrame) -> DataFrame:
+    """The newest valid version of every line that was delivered."""
+    return current_lines(line_versions(delivered))
 
 
-def top_customers(states, k: int = TOP_K) -> DataFrame:
-    return (states["customers"].select("CustomerName",
-                                       F.round("profit", 2).cast("double").alias("TotalProfit"))
-            .orderBy(F.desc("TotalProfit"), "CustomerName").limit(k))
-
-
-def category_avg_discount(states) -> DataFrame:
-    mean = F.col("discount").cast("double") / F.col("n")
-    return (states["categories"].select("ProductLine", F.round(mean, 4).alias("AverageDiscount"))
-            .orderBy(F.desc("AverageDiscount"), "ProductLine"))
+def kpis(lines: DataFrame) -> DataFrame:
+    """total_sales, total_profit (profitable product lines), order_lines, distinct_orders."""
+    built = build_reports(lines, ordered=False)
+    return D.kpi_values(built["monthly_sales_by_region"], built["profitable_categories"],
+                        built["category_wise_avg_discount"], lines).drop("avg_discount")
 
 
-def kpis(states, min_profit: float = MIN_PROFIT) -> DataFrame:
-    """total_sales, total_profit (profitable product lines), order_lines, distinct_orders."""
-    monthly = states["monthly"].select(F.round("sales", 2).alias("v"))
-    cats = states["categories"]
-    profitable = cats.where(F.col("profit") > F.lit(min_profit).cast(EXACT)).select(
-        F.round("profit", 2).alias("v"))
-    parts = [
-        monthly.agg(F.round(F.sum("v"), 2).cast("double").alias("total_sales")),
-        profitable.agg(F.round(F.sum("v"), 2).cast("double").alias("total_profit")),
-        cats.agg(F.sum("n").cast("long").alias("order_lines")),
-        states["orders"].agg(F.count("OrderNumber").cast("long").alias("distinct_orders")),
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    cols = ["total_sales", "total_profit", "order_lines", "distinct_orders"]
-    out = stacked.agg(*[F.max(c).alias(c) for c in cols])
-    return out.select("total_sales", "total_profit",
-                      F.coalesce("order_lines", F.lit(0)).cast("long").alias("order_lines"),
-                      F.coalesce("distinct_orders", F.lit(0)).cast("long").alias("distinct_orders"))
-
-
-def high_value_lines(sink: FeedStreamSink, threshold: float = SALES_THRESHOLD) -> DataFrame:
-    return sales_above_threshold(sink.store.current(), threshold)
-
-
-def cleaning_audit(sink: FeedStreamSink) -> DataFrame:
+def cleaning_audit(delivered: DataFrame) -> DataFrame:
     """rows, redelivered_rows, invalid_messages, superseded_messages, current_lines."""
-    per_message = sink.message_log().groupBy("feed_id").agg(
-        F.sum("copies").alias("copies"), F.max(~F.col("is_valid")).alias("bad"))
-    seen = per_message.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"),
-        F.count(F.lit(1)).cast("long").alias("messages"),
-        F.count_if("bad").cast("long").alias("invalid_messages"))
-    current = sink.store.current().agg(F.count(F.lit(1)).cast("long").alias("current_lines"))
-    stacked = seen.unionByName(current, allowMissingColumns=True)
-    totals = stacked.agg(*[F.max(c).alias(c) for c in
-                           ("rows", "messages", "invalid_messages", "current_lines")])
-    return totals.select(
-        "rows", (F.col("rows") - F.col("messages")).alias("redelivered_rows"),
-        "invalid_messages",
-        (F.col("messages") - F.col("invalid_messages") - F.col("current_lines"))
-        .alias("superseded_messages"),
-        "current_lines")
+    messages = delivered.groupBy("feed_id").agg(F.count("*").alias("copies"), F.count("reason").alias("bad")).agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"), F.count("*").alias("messages"),
+        F.count_if(F.col("bad") > 0).alias("invalid_messages"))
+    lines = delivered.where("reason is null").select(*LINE_KEY).distinct().agg(F.count("*").alias("current_lines"))
+    names = ("rows", "messages", "invalid_messages", "current_lines")
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (messages, lines)).agg(*[F.max(c).alias(c) for c in names])
+    return both.select("rows", (F.col("rows") - F.col("messages")).alias("redelivered_rows"), "invalid_messages", (
+        F.col("messages") - F.col("invalid_messages") - F.col("current_lines")).alias("superseded_messages"), "current_lines")

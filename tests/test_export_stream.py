@@ -25,8 +25,8 @@ def test_lines_in_any_order_and_again_give_the_batch_result(spark, scratch):
 
     land(table.where("line_number % 3 = 2"))
     land(table.where("line_number % 3 = 0").unionByName(table.where("line_number % 6 = 2")))
-    store = land(table.where("line_number % 3 = 1"))
+    current, malformed = land(table.where("line_number % 3 = 1"))
     lines = jobs.csv_scan_typed(spark, data_dir("odd")).drop("file_name", "line_number")
-    assert rows(store.current()) == rows(clean_order_lines(null_tokens(lines)))
-    assert rows(store.quarantine().distinct()) == rows(malformed_csv_lines(table))
-    assert rows(jobs.streaming_export_files(spark, data_dir("odd"))) == rows(store.current())
+    assert rows(current) == rows(clean_order_lines(null_tokens(lines)))
+    assert rows(malformed.distinct()) == rows(malformed_csv_lines(table))
+    assert rows(jobs.streaming_export_files(spark, data_dir("odd"))) == rows(current)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, raw_row
 from orderlens import jobs
+from orderlens.operators import feed as FD
 from orderlens.operators.feed import feed_batch_audit, feed_redelivery_dedup
-from orderlens.plans.feed_store import LineStore
-from orderlens.schema import CLEAN_SCHEMA, FEED_SCHEMA
+from orderlens.plans.line_history import LineHistory
+from orderlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_SCHEMA
 
 
 def sorted_rows(df):
@@ -38,18 +39,15 @@ def test_resume_equals_single_run(spark, small, whole, k):
 
 
 def test_batches_one_at_a_time_and_replays(spark, small, whole, scratch):
-    store = LineStore(spark, f"{scratch}/lines")
-    store.initialize(jobs.lines(spark, small))
+    history = LineHistory(spark, f"{scratch}/lines")
+    history.start(jobs.lines(spark, small))
     feed = jobs.feed(spark, small)
     batches = sorted(r.batch_no for r in feed.select("batch_no").distinct().collect())
     for b in batches[:: max(1, len(batches) // 4)]:
-        store.apply_feed(feed, through_batch=b)
-    store.apply_feed(feed)
-    before = store.last_commit()
-    store.apply_feed(feed)
-    assert store.last_commit() == before
-    store.apply(feed, epoch=None)
-    assert sorted_rows(store.current()) == whole
+        assert history.apply_feed(feed, through_batch=b) == b
+    assert history.apply_feed(feed) == history.apply_feed(feed) == batches[-1]
+    history.start(jobs.lines(spark, small).limit(1))
+    assert sorted_rows(history.current()) == whole
 
 
 def test_redelivery_and_audit(spark, small):
@@ -60,49 +58,27 @@ def test_redelivery_and_audit(spark, small):
     assert audit[0] == feed.count() and audit[1] == distinct_ids
 
 
-def test_commit_rewrites_only_touched_buckets(spark, small, scratch):
-    store = LineStore(spark, f"{scratch}/lines", bucket_width=100)
-    store.initialize(jobs.lines(spark, small))
-    before = store.manifest()
-    feed = jobs.feed(spark, small)
-    first = feed.agg(F.min("batch_no")).first()[0]
-    touched = {-1 if r[0] is None else r[0] // 100 for r in
-               feed.where(F.col("batch_no") == first).select("ORDERNUMBER").distinct().collect()}
-    store.apply_feed(feed, through_batch=first)
-    after = store.manifest()
-    unchanged = [b for b in before if b not in touched]
-    assert unchanged and all(before[b] == after[b] for b in unchanged)
-    assert len(touched) < len(before)
-
-
-def test_reopened_store_keeps_its_bucket_width(spark, small, whole, scratch):
-    LineStore(spark, f"{scratch}/lines", bucket_width=100).initialize(jobs.lines(spark, small))
-    reopened = LineStore(spark, f"{scratch}/lines")
-    reopened.apply_feed(jobs.feed(spark, small))
-    assert reopened.bucket_width == 100 and sorted_rows(reopened.current()) == whole
-
-
-@pytest.mark.parametrize("step", ["lines", "_manifests", "quarantine", "_commits"])
-def test_a_commit_stopped_at_any_step_changes_nothing(spark, small, whole, scratch, monkeypatch, step):
-    store = LineStore(spark, f"{scratch}/lines")
-    store.initialize(jobs.lines(spark, small))
-    before = sorted_rows(store.current())
-
-    def stop(*_):
-        raise InterruptedError(step)
-
-    if step == "_commits":
-        monkeypatch.setattr(store, "_commit", stop)
-    else:
-        path = store.path
-        monkeypatch.setattr(store, "path", lambda kind, part: stop() if kind == step and part != store.last_commit().part
-                            else path(kind, part))
-    with pytest.raises(InterruptedError):
-        store.apply_feed(jobs.feed(spark, small))
-    restarted = LineStore(spark, f"{scratch}/lines")
-    assert sorted_rows(restarted.current()) == before
-    restarted.apply_feed(jobs.feed(spark, small))
-    assert sorted_rows(restarted.current()) == whole
+@pytest.mark.parametrize("stopped", ["start", "apply_feed"])
+def test_a_run_stopped_before_its_end_changes_nothing(spark, small, whole, scratch, monkeypatch, stopped):
+    history = LineHistory(spark, f"{scratch}/lines")
+    finish = history._finish
+    steps = {"start": lambda: history.start(jobs.lines(spark, small)), "apply_feed": lambda: history.apply_feed(jobs.feed(spark, small))}
+
+    def stop(_):
+        raise InterruptedError
+
+    for name, step in steps.items():
+        if name == stopped:
+            before = history.last_batch()
+            monkeypatch.setattr(history, "_finish", stop)
+            with pytest.raises(InterruptedError):
+                step()
+            assert history.last_batch() == before
+            if name == "apply_feed":
+                assert sorted_rows(history.current()) == sorted_rows(jobs.lines(spark, small))
+            monkeypatch.setattr(history, "_finish", finish)
+        step()
+    assert sorted_rows(LineHistory(spark, f"{scratch}/lines").current()) == whole
 
 
 def feed_frame(spark, messages):
@@ -119,21 +95,26 @@ def test_newest_valid_version_wins(spark, scratch):
         (4, 5, dict(ORDERNUMBER=2, SALES=20.0)), (5, 5, dict(ORDERNUMBER=2, SALES=21.0)),    # arrived together
         (6, 6, dict(ORDERNUMBER=3, SALES=30.0)), (6, 6, dict(ORDERNUMBER=3, SALES=30.0)),    # delivered twice
         (7, 7, dict(ORDERNUMBER=None, SALES=40.0))])
-    store = LineStore(spark, f"{scratch}/lines")
-    store.initialize(spark.createDataFrame([], CLEAN_SCHEMA))
-    store.apply_feed(feed)
-    got = {r["OrderNumber"]: r["Sales"] for r in store.current().collect()}
+    history = LineHistory(spark, f"{scratch}/lines")
+    history.start(spark.createDataFrame([], CLEAN_SCHEMA))
+    assert history.current().isEmpty() and history.invalid_messages().isEmpty()
+    history.apply_feed(feed)
+    got = {r["OrderNumber"]: r["Sales"] for r in history.current().collect()}
     assert got == {1: 11.0, 2: 21.0, 3: 30.0, None: 40.0}
-    assert [r["feed_id"] for r in store.quarantine().collect()] == [3]
-
-
-def test_commit_with_only_invalid_messages_changes_nothing(spark, small, scratch):
-    store = LineStore(spark, f"{scratch}/lines")
-    store.initialize(jobs.lines(spark, small))
-    before = sorted_rows(store.current())
-    # made-up feed slice: every message fails validation (date text is not a date)
-    invalid = jobs.feed(spark, small).limit(5).withColumn("ORDERDATE", F.lit("not a date"))
-    commit = store.apply(invalid, last_batch=0)
-    assert commit.seq == 1 and commit.last_batch == 0
-    assert sorted_rows(store.current()) == before
-    assert store.quarantine().count() == invalid.dropDuplicates(["feed_id"]).count()
+    assert [(r["feed_id"], r["reason"]) for r in history.invalid_messages().collect()] == [(3, "sales")]
+
+
+def test_history_of_a_line(spark):
+    # messages made up for this test; the second correction arrives before the first
+    feed = feed_frame(spark, [(2, 4, dict(SALES=12.0)), (1, 2, dict(SALES=11.0)), (1, 2, dict(SALES=11.0)), (3, 5, dict(SALES=-1.0)),
+                              (5, 4, dict(SALES=12.0))])
+    stored = FD.delivered_lines(feed_frame(spark, [(0, 0, dict(SALES=10.0))]))
+    versions = FD.with_no_version(stored).unionByName(FD.line_versions(FD.delivered_lines(feed)))
+    got = [(r["Sales"], r["feed_id"], r["valid_from"] and r["valid_from"].hour, r["valid_to"] and r["valid_to"].hour)
+           for r in FD.line_history(versions).collect()]
+    assert sorted(got) == [(10.0, None, None, 2), (11.0, 1, 2, 4), (12.0, 2, 4, 4), (12.0, 5, 4, None)]
+
+
+def test_newest_rows_of_the_history_are_the_merged_lines(spark, small, whole):
+    history = jobs.streaming_order_line_history(spark, small)
+    assert sorted_rows(history.where("valid_to is null").select(*CLEAN_COLUMNS)) == whole

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from orderlens import jobs
 from orderlens.operators import reports as R
-from orderlens.schema import CLEAN_COLUMNS
 from orderlens.streaming import feed_stream as ST
 from orderlens.streaming.watermarked import run_watermarked
 
@@ -19,13 +18,6 @@ def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def close_rows(a, b):
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        for u, v in zip(x, y):
-            assert u == pytest.approx(v, abs=1e-6) if isinstance(v, float) else u == v
-
-
 @pytest.fixture(scope="module")
 def feed_files(spark, tmp_path_factory):
     """The small feed split into one file per arrival year, in arrival order."""
@@ -40,43 +32,26 @@ def feed_files(spark, tmp_path_factory):
     return flat
 
 
-def batch_lines(spark):
-    """Current lines of a batch merge of the whole feed into an empty table."""
-    messages = jobs.FD.feed_messages(jobs.feed(spark, data_dir("sf0.001")))
-    return jobs.FD.latest_valid_versions(messages).select(*CLEAN_COLUMNS)
+def all_reports(delivered):
+    lines = ST.current(delivered)
+    return [sorted_rows(df) for df in (lines, R.monthly_sales_by_region(lines), ST.kpis(lines), ST.cleaning_audit(delivered))]
 
 
 def test_micro_batches_and_restart(spark, feed_files, scratch):
     files = sorted(os.listdir(feed_files))
     assert len(files) >= 3
-    # first run sees only the first half of the files, then the stream stops
-    first = f"{scratch}/first"
-    os.makedirs(first)
-    for f in files[: len(files) // 2]:
-        shutil.copy(f"{feed_files}/{f}", f"{first}/{f}")
-    root, ckpt = f"{scratch}/lines", f"{scratch}/checkpoint"
-    ST.run_feed_stream(ST.read_feed_stream(spark, first, max_files_per_trigger=1), root, ckpt)
-    for f in files[len(files) // 2:]:
-        shutil.copy(f"{feed_files}/{f}", f"{first}/{f}")
-    sink = ST.run_feed_stream(ST.read_feed_stream(spark, first, max_files_per_trigger=1),
-                              root, ckpt)
-    assert sink.store.last_commit().epoch == len(files) - 1
-    expected = batch_lines(spark)
-    assert sorted_rows(sink.store.current()) == sorted_rows(expected)
-    states = sink.states()
-    close_rows(sorted_rows(ST.monthly_sales(states)),
-               sorted_rows(R.monthly_sales_by_region(expected)))
-    close_rows(sorted_rows(ST.category_avg_discount(states)),
-               sorted_rows(R.category_wise_avg_discount(expected)))
-    close_rows([tuple(r) for r in ST.top_customers(states).collect()],
-               [tuple(r) for r in R.top_customers_by_profit(expected).collect()])
-    audit = ST.cleaning_audit(sink).first()
-    assert audit.rows == audit.redelivered_rows + audit.invalid_messages \
-        + audit.superseded_messages + audit.current_lines
-    assert audit.current_lines == expected.count()
-    # replaying the stream from the same checkpoint adds nothing
-    again = ST.run_feed_stream(ST.read_feed_stream(spark, first), root, ckpt)
-    assert again.store.last_commit() == sink.store.last_commit()
+    landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/delivered", f"{scratch}/checkpoint"
+    os.makedirs(landing)
+    for some in (files[: len(files) // 2], files[len(files) // 2:], []):  # the last run finds nothing new
+        for f in some:
+            shutil.copy(f"{feed_files}/{f}", f"{landing}/{f}")
+        delivered = ST.run_feed_stream(ST.read_feed_stream(spark, landing, max_files_per_trigger=1), table, checkpoint)
+    feed = jobs.feed(spark, data_dir("sf0.001"))
+    assert delivered.count() == feed.count()
+    assert all_reports(delivered) == all_reports(jobs.FD.delivered_lines(feed))
+    audit = ST.cleaning_audit(delivered).first()
+    assert audit.rows == audit.redelivered_rows + audit.invalid_messages + audit.superseded_messages + audit.current_lines
+    assert audit.current_lines == ST.current(delivered).count()
 
 
 def test_watermarked_months_match_batch_for_final_months(spark, scratch):
@@ -109,13 +84,6 @@ def test_watermarked_months_final_once_across_micro_batches(spark, feed_files, s
     assert all(r.TotalSales is not None and r.TotalSales >= 0 for r in rows)
 
 
-def all_reports(sink):
-    states = sink.states()
-    return [sorted_rows(df) for df in (
-        sink.store.current(), ST.monthly_sales(states), ST.top_customers(states), ST.category_avg_discount(states),
-        ST.kpis(states), ST.high_value_lines(sink), ST.cleaning_audit(sink))]
-
-
 def test_a_feed_folder_gives_the_same_as_one_file(spark, scratch):
     single = f"{data_dir('sf0.001')}/order_line_feed.parquet"
     folder = f"{scratch}/order_line_feed.parquet"
@@ -130,5 +98,5 @@ def test_a_feed_folder_gives_the_same_as_one_file(spark, scratch):
 
 def test_reports_before_anything_has_arrived(spark, scratch):
     jobs.feed(spark, data_dir("sf0.001")).limit(0).write.parquet(f"{scratch}/feed")
-    sink = ST.run_feed_stream(ST.read_feed_stream(spark, f"{scratch}/feed"), f"{scratch}/lines", f"{scratch}/checkpoint")
-    assert all_reports(sink) == [[], [], [], [], [(None, None, 0, 0)], [], [(0, 0, 0, 0, 0)]]
+    delivered = ST.run_feed_stream(ST.read_feed_stream(spark, f"{scratch}/feed"), f"{scratch}/lines", f"{scratch}/checkpoint")
+    assert all_reports(delivered) == [[], [], [(None, None, 0, 0)], [(0, 0, 0, 0, 0)]]
