@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import calendar_parts, parse_order_date
+from orderlens.operators import baskets as B
 from orderlens.operators import cleaning as CL
+from orderlens.operators import comparisons as C
 from orderlens.operators import dashboard as D
 from orderlens.operators import feed as FD
+from orderlens.operators import forecast as FC
 from orderlens.operators import growth as G
 from orderlens.operators import measures as M
 from orderlens.operators import reports as R
@@ -220,6 +223,26 @@ def order_value_and_growth(spark, data_dir):
     return G.order_value_and_growth(_report_input(spark, data_dir, "order_value_and_growth"))
 
 
+def high_value_by_product_line(spark, data_dir):
+    return C.high_value_by_product_line(_written(lines(spark, data_dir), f"{run_folder(spark, 'high_value_by_product_line')}/lines"))
+
+
+def sales_cube(spark, data_dir):
+    return C.sales_cube(lines(spark, data_dir))
+
+
+def customer_price_changes(spark, data_dir):
+    return C.customer_price_changes(lines(spark, data_dir))
+
+
+def sales_forecast(spark, data_dir):
+    return FC.sales_forecast(_written(monthly(spark, data_dir), f"{run_folder(spark, 'sales_forecast')}/monthly"))
+
+
+def products_bought_together(spark, data_dir):
+    return B.products_bought_together(lines(spark, data_dir))
+
+
 # --- storing ---------------------------------------------------------------
 
 def sales_report_batch(spark, data_dir):
@@ -505,6 +528,12 @@ def streaming_cleaning_audit(spark, data_dir):
     return ST.cleaning_audit(_streamed(spark, data_dir, "streaming_cleaning_audit"))
 
 
+def streaming_lapsed_customers(spark, data_dir):
+    delivered = _streamed(spark, data_dir, "streaming_lapsed_customers")
+    today = delivered.where("reason is null").agg(F.max("OrderDate")).first()[0]
+    return C.lapsed_customers(ST.current(delivered), today)
+
+
 def streaming_order_line_history(spark, data_dir):
     arrived = FD.line_versions(_streamed(spark, data_dir, "streaming_order_line_history"))
     versions = FD.with_no_version(lines(spark, data_dir)).unionByName(arrived)
