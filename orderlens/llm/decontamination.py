@@ -18,7 +18,8 @@ from pyspark.sql.functions import pandas_udf
 
 # Letters, digits and everything outside ASCII make words; A-Z are lower-cased.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
-MAX_BENCHMARK_CHARS = 32_000_000
+# The search tables of so much text take about 400 MB in each Python worker.
+MAX_BENCHMARK_CHARS = 3_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:

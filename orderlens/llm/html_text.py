@@ -2,8 +2,8 @@
 
 Each paragraph earns points for its length and its commas and passes them on to the elements
 around it, less the further up they are. A container's points are discounted by the share of
-its text that is links. The best container is kept, or the whole article or main element
-around it, with siblings that are not mostly links.
+its text that is links. The best container is kept, or what is around it and holds the whole
+article, with siblings that are not mostly links.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ UNWANTED = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banners?|
 # Names that tell how a page is laid out, not what the element is.
 MODIFIERS = re.compile(r"(?:^|(?<=\s))(?:\S*-)?(?:has|no|with|without)[_-]\S+|(?:comments?|sidebars?)[_-](?:open|closed|left|right|none)(?!\S)", re.I)
 REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
+# From how many characters a paragraph counts as prose, and how much of a page's prose its article has at least.
+PROSE_CHARS, NEARLY_ALL = 60, 0.9
 # An element of the first kind closes an open one of the second kind that it can't lie in.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -41,13 +43,13 @@ FENCES = frozenset("ul ol dl table body article section div main".split())
 class Element:
     """A node of the page; ``parts`` are texts and elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "doubt", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "parts", "dropped", "doubt", "score", "chars", "link_chars", "prose")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.doubt = ""
         self.parts: list[str | Element] = []
-        self.score, self.chars, self.link_chars = 0.0, 0, 0
+        self.score, self.chars, self.link_chars, self.prose = 0.0, 0, 0, 0
 
 
 class PageTree(HTMLParser):
@@ -145,14 +147,17 @@ def drop_doubtful(elements: list[Element]) -> None:
 
 
 def score_tree(elements: list[Element]) -> None:
-    """Set each element's text and link lengths and its score."""
+    """Set each element's text, link and prose lengths and its score."""
     for element in reversed(elements):
         own = [p for p in element.parts if isinstance(p, str)]
         element.chars += sum(len(t.strip()) for t in own)
         commas = sum(t.count(",") for t in own)
         if element.tag == "a":
             element.link_chars = element.chars
+        if element.tag in PARAGRAPHS and element.chars >= PROSE_CHARS and _belongs(element):
+            element.prose = element.chars
         if element.parent is not None:
+            element.parent.prose += element.prose
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
         if element.tag in PARAGRAPHS or element.tag in BLOCKS and any(t.strip() for t in own):
@@ -207,7 +212,7 @@ def main_text(html: str | None) -> str:
     best = max(containers, key=lambda e: e.score)
     if best.parent is None or best.score <= 0:
         return "\n".join(text_blocks([page.root]))
-    best = _whole_article(best)
+    best = _all_sections(_whole_article(best))
     siblings = [p for p in best.parent.parts if not isinstance(p, str) and not p.dropped]
     return "\n".join(text_blocks([s for s in siblings if s is best or _belongs(s)]))
 
@@ -221,6 +226,27 @@ def _whole_article(best: Element) -> Element:
     return around.get("article") or around.get("main") or best
 
 
+def _all_sections(best: Element) -> Element:
+    """The innermost element around the best one that holds nearly all prose of the page.
+
+    An article may be cut into sections that each have containers of their own. Parts of the
+    element that are mostly links are dropped.
+    """
+    page = best
+    while page.parent is not None:
+        page = page.parent
+    whole = best
+    while whole.parent.parent is not None and whole.prose < NEARLY_ALL * page.prose:
+        whole = whole.parent
+    waiting = [whole] if whole is not best else []
+    while waiting:
+        for part in waiting.pop().parts:
+            if not isinstance(part, str) and part.tag in BLOCKS and part is not best:
+                part.dropped = part.dropped or 2 * part.link_chars > part.chars > 0
+                waiting.append(part)
+    return whole
+
+
 def _belongs(sibling: Element) -> bool:
     """Whether a sibling of the best container is part of the article, however short it is."""
     return sibling.chars > 0 and sibling.link_chars < 0.25 * sibling.chars

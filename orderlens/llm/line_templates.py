@@ -46,32 +46,40 @@ def with_templates(lines: DataFrame, leading: int = 3, min_tokens: int = 6) -> D
     return hashed.select(*lines.columns, F.array(*open_parts, whole).alias("templates"))
 
 
-def drop_template_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 120) -> DataFrame:
+def drop_template_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 120, short_chars: int = 40) -> DataFrame:
     """``docs(doc_id, text, ...)`` without recurring lines; all rows and columns stay.
 
     A line recurs if two documents hold it word for word, or ``min_docs`` hold lines of one of its
     templates. The shorter a line, the more documents it takes: as many as bring its length to
-    ``min_chars`` in all. Recurring lines stay in the document with the smallest id and go from all
-    others. Lines without letters are layout or numbers, which coincide by chance: they only go
-    where half of ``min_chars`` is the same word for word. Null and empty texts stay as they are;
-    repeated rows are treated alike and count as one document; rows with a null id can lose lines
-    but never count as a document that holds them.
+    ``min_chars`` in all. In a large table that happens to any ordinary line of a word or two, so lines
+    of up to ``short_chars`` only recur if most of them stand where notices do: among the first or last
+    eighth of their text's lines, two at least. Recurring lines stay in the document with the smallest
+    id and go from all others. Lines without letters are layout or numbers, which coincide by chance:
+    they only go where half of ``min_chars`` is the same word for word. Null and empty texts stay as
+    they are; repeated rows are treated alike and count as one document; rows with a null id can lose
+    lines but never count as a document that holds them.
     """
     lines = docs.where("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        "doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines")).select(
+        "doc_id", "text_key", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("at", "line"))
+    ends = F.greatest(F.lit(2), F.floor(F.col("n_lines") / 8))
+    at_end = (F.col("at") < ends) | (F.col("at") >= F.col("n_lines") - ends)
     words = F.trim(F.regexp_replace("line", r"\s+", " "))
     lines = lines.where(F.col("line").rlike(r"\p{L}") | (2 * F.length(words) >= min_chars))
-    lines = with_templates(lines.select("doc_id", "text_key", "at", words.alias("line")))
-    keys = stored(lines.select("doc_id", "text_key", "at", F.ceil(min_chars / F.length("line")).cast("int").alias("by_length"),
+    placed = at_end | (F.length(words) > short_chars)
+    lines = with_templates(lines.select("doc_id", "text_key", "at", placed.alias("placed"), words.alias("line")))
+    keys = stored(lines.select("doc_id", "text_key", "at", "placed", F.ceil(min_chars / F.length("line")).cast("int").alias("by_length"),
                                F.concat(F.array(F.xxhash64(F.lit("line"), "line")), "templates").alias("keys")), "line_keys")
-    keys = keys.select("doc_id", "text_key", "at", "by_length", F.posexplode("keys").alias("kind", "key")).where("key is not null")
-    keys = keys.select("doc_id", "text_key", "at", "key", F.greatest(
+    keys = keys.select("doc_id", "text_key", "at", "placed", "by_length", F.posexplode("keys").alias("kind", "key")).where("key is not null")
+    keys = keys.select("doc_id", "text_key", "at", "placed", "key", F.greatest(
         "by_length", F.when(F.col("kind") == 0, 2).otherwise(min_docs)).alias("needed"))
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
               .where("first_id != last_id").select("key", "first_id"))
     found = stored(keys.join(shared, "key"), "shared_lines")
-    held = found.groupBy("key").agg(F.count_distinct("doc_id").alias("n_docs"))
-    dropped = (found.join(held, "key").where("n_docs >= needed and not doc_id <=> first_id")
+    held = found.groupBy("key", "doc_id").agg(F.max("placed").alias("placed")).groupBy("key").agg(
+        F.count("doc_id").alias("n_docs"), F.count_if("placed").alias("n_placed"))
+    held = stored(held.where("2 * n_placed > n_docs"), "recurring")
+    dropped = (found.join(held.select("key", "n_docs"), "key").where("n_docs >= needed and not doc_id <=> first_id")
                .groupBy(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
                .agg(F.collect_set("at").alias("dropped")))
     rows = docs.select(F.struct("*").alias("row"))

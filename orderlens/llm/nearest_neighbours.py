@@ -87,7 +87,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, dime
     Both tables are ``(vec_id, embedding)``; rows with the query's own id are no candidates.
     ``score`` is the Euclidean distance in double precision, rank 1 is the nearest and ties go to
     the smaller id. Rows with a null id or an unusable vector, or of another length than most
-    vectors have, take no part. Repeated rows are candidates each. Fewer than ``k`` candidates are
+    vectors have, take no part. Repeated rows are candidates each, but one query. Fewer than ``k`` candidates are
     all returned. Every block of vectors meets every block of queries in one task, which
     returns its ``k`` best for each query; no task holds more than two blocks.
     """
@@ -101,7 +101,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, dime
         blocks = rows.count() // block_rows + 1
         return rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), blocks
 
-    (asked, query_blocks), (held, blocks) = in_blocks(queries), in_blocks(vectors)
+    (asked, query_blocks), (held, blocks) = in_blocks(queries.dropDuplicates(["vec_id"])), in_blocks(vectors)
     asked = asked.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"),
                          F.col("block").alias("of_query_block"),
                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("of_block"))

@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from tokenizers import Tokenizer
 
 # The split pattern of byte-level BPE vocabularies.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,6 +46,19 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary)
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The text's ids. The fast encoder gives up on very long runs of white space; the tokenizer itself takes any text."""
+    try:
+        return load_encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 @dataclass(frozen=True)
 class Run:
     """Tokens ``start`` to ``stop`` of one document, which a queue hands out together."""
@@ -120,7 +134,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, window: int = 2048, ru
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     size = F.coalesce(F.length("text"), F.lit(0)) + 1
     slices = (docs.select(F.sum(size)).first()[0] or 0) // slice_chars + 1
-    dealt = docs.select("doc_id", "text", "source", F.pmod(F.xxhash64("doc_id"), F.lit(slices)).alias("slice"))
+    dealt = docs.select("doc_id", "text", "source", F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(slices)).alias("slice"))
 
     source = Window.partitionBy("source")
     held = F.sum("size").over(source.orderBy("slice")) - F.col("size")
@@ -129,13 +143,11 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, window: int = 2048, ru
                     (F.sum("size").over(source) * F.col("slice") / slices - held).alias("owed")))
 
     def pack(slice_docs: pa.Table, slice_owed: pa.Table) -> pa.Table:
-        encoding = load_encoding(vocabulary.value)
         queues: dict[object, deque] = defaultdict(deque)
         chars = tokens = 0
         rows = zip(*(slice_docs.column(c).to_pylist() for c in ("doc_id", "text", "source")))
         for doc_id, text, source in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1] or "")):
-            ids = encoding.encode_to_numpy(text or "", allowed_special="all")
-            ids = np.append(ids, end_id).astype("<u4")
+            ids = np.append(token_ids(text or "", vocabulary.value), end_id).astype("<u4")
             chars, tokens = chars + len(text or "") + 1, tokens + len(ids)
             queues[source].extend(Run(doc_id, source, ids, at, min(at + run_tokens, len(ids)))
                                   for at in range(0, len(ids), run_tokens))

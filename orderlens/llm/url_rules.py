@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 # Below every character of a host, so that a host sorts before its subdomains and these before its neighbours.
 END = "\x01"
+OTHER = "\x02"  # stands for that character where a host itself holds it
 
 
 class Rule(NamedTuple):
@@ -39,7 +40,7 @@ def path_of(url: Column) -> Column:
 
 
 def host_key(host: str) -> str:
-    return "".join(label + END for label in reversed(host.split(".")))
+    return "".join(label + END for label in reversed(host.replace(END, OTHER).split(".")))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule] | DataFrame, default: str = "allow",
@@ -54,7 +55,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule] | DataFrame, default: str = "
     ``max_rules`` rules, so that a task never holds more. URLs are sorted where they lie and
     not shuffled, so a host with most of the pages is no burden to any one task.
     """
-    labels = F.reverse(F.split("host", r"\."))
+    labels = F.reverse(F.split(F.translate("host", END, OTHER), r"\."))
     urls = (pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
             .withColumn("key", F.concat(F.array_join(labels, END), F.lit(END)))
             .withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default), "host_length": F.lit(-1)})

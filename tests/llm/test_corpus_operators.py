@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 
 import numpy as np
 import pytest
@@ -120,6 +121,18 @@ def test_evidence_for_a_recurring_line_depends_on_its_length(spark):
     assert sorted(r["text"] for r in rows if r["doc_id"] == 20) == sorted(t for i, t in docs if i == 20)
 
 
+def test_ordinary_short_lines_stay_however_many_texts_hold_them(spark):
+    words, draw = ["And.", "The end came soon.", "import numpy as np", "Yes"], random.Random(1)
+    docs = []
+    for i in range(1000):
+        lines = [f"{prose(i, 3)} {j}" for j in range(16)] + words
+        draw.shuffle(lines)
+        docs.append((i, "\n".join([*lines, "All rights reserved."])))
+    texts = {r["doc_id"]: r["text"] for r in drop_template_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert texts[0] == docs[0][1]
+    assert all(texts[i] == text.removesuffix("\nAll rights reserved.") for i, text in docs[1:])
+
+
 def test_rows_of_numbers_share_no_template(spark):
     tables = [(i, "\n".join(f"{i}.{j} {i * j} 2020-01-{i + 10} | {i + j} {j}% kg" for j in range(5))) for i in range(1, 9)]
     dated = [(i, f"Page {i} was last changed on 2020-01-{i}") for i in range(11, 19)]
@@ -128,6 +141,16 @@ def test_rows_of_numbers_share_no_template(spark):
     assert [texts[i] for i, _ in dated] == [dated[0][1]] + [""] * 7
 
 
+def test_packing_takes_very_long_white_space(spark):
+    encoding = Tokenizer.from_file(VOCABULARY)
+    texts = {1: "a" + " " * 1_000_000 + "b", 2: "\n" * 1_000_000}
+    pieces = pack_documents(spark.createDataFrame([(i, t, "s") for i, t in texts.items()], DOCS + ", source string"), VOCABULARY).collect()
+    for doc_id, text in texts.items():
+        mine = sorted((p for p in pieces if p["doc_id"] == doc_id), key=lambda p: p["start"])
+        ids = np.frombuffer(b"".join(p["token_ids"] for p in mine), "<u4").tolist()
+        assert ids == encoding.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_packing_is_an_exact_round_trip(spark):
     encoding = Tokenizer.from_file(VOCABULARY)
     docs = [(i, prose(i, 30 * (i % 9) ** 2), f"s{i % 3}") for i in range(40)]
@@ -206,3 +229,15 @@ def test_neighbours_reach_brute_force(spark):
     few = nearest_neighbours(table.where("vec_id = 0"), table.where("vec_id < 4")).collect()
     assert len(few) == 3
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_a_host_with_control_characters_is_no_subdomain(spark):
+    pages = spark.createDataFrame([(1, "http://org\x01evil/"), (2, "http://evil.org/")], "page_id long, url string")
+    found = {r["page_id"]: r["rule"] for r in judge_urls(pages, [Rule("block", "org", "/")]).collect()}
+    assert found == {1: None, 2: "org/"}
+
+
+def test_a_repeated_query_has_different_neighbours(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(12)] + [(0, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors.where("vec_id = 0"), vectors, k=10, dimensions=2).collect()
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"])] == list(range(1, 11))

@@ -97,6 +97,16 @@ def test_odd_pages(html, text):
     assert main_text(html).replace("\n", "") == text
 
 
+def test_nested_sections_without_an_article_element_stay():
+    story = "Paragraph {} of a story, which is long enough to count as prose, with a comma or two."
+    sizes, told = (4, 3, 3), iter(range(10))
+    sections = "".join("<div class=row><div class=text>" + "".join(f"<p>{story.format(next(told))}</p>" for _ in range(n)) + "</div></div>"
+                       for n in sizes)
+    links = "<div>" + "".join(f"<div><a href=/{i}>Another story to read, number {i}</a></div>" for i in range(9)) + "</div>"
+    page = f"<body><div id=page>{links}{sections}{links}</div></body>"
+    assert main_text(page).split("\n") == [story.format(i) for i in range(10)]
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
     assert main_text("<article>" + "<p>word, word</p>" * 20000 + "</article>").count("\n") == 19999
