@@ -22,5 +22,5 @@ def run_export_stream(stream: DataFrame, root: str, checkpoint: str) -> tuple[Da
     ``root``, so no file is parsed twice.
     """
     malformed = append_stream(malformed_csv_lines(stream), f"{root}/quarantine", f"{checkpoint}/quarantine")
-    parsed = append_stream(null_tokens(scan_csv_lines(stream).drop("file_name", "line_number")), f"{root}/parsed", f"{checkpoint}/parsed")
-    return clean_order_lines(parsed), malformed
+    parsed = append_stream(scan_csv_lines(stream).drop("file_name", "line_number"), f"{root}/parsed", f"{checkpoint}/parsed")
+    return clean_order_lines(null_tokens(parsed)), malformed
