@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from orderlens.llm.chunk_dedup import chunk_ends, drop_repeated_passages, gear_hashes
 from orderlens.llm.components import connected_components
 from orderlens.llm.line_templates import drop_template_lines
-from orderlens.llm.nearest_neighbours import nearest_neighbours
+from orderlens.llm.nearest_neighbours import ProjectedTree, chi_square_quantile, nearest_neighbours, search
 from orderlens.llm.sequence_packing import load_encoding, pack_documents, sequence_lengths
 from orderlens.llm.simhash_dedup import fingerprint, near_duplicate_groups, near_fingerprints
 from orderlens.llm.url_rules import Rule, judge_urls
@@ -215,7 +215,7 @@ def test_neighbours_reach_brute_force(spark):
     odd = [(3000, None), (3100, [0.0] * 16), (3200, [float("nan")] * 16), (3300, [None] + [1.0] * 15), (3400, [1.0] * 3), (None, [1.0] * 16)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     found = {}
-    for r in nearest_neighbours(table.where("vec_id % 100 = 0"), table, block_rows=700).orderBy("query_id", "rank").collect():
+    for r in nearest_neighbours(table.where("vec_id % 100 = 0"), table, cell_rows=150, part_rows=90).orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
     assert set(found) == set(range(0, 2000, 100))
     assert [v for v, _ in found[100]] == list(range(501 - 1, 510))
@@ -241,3 +241,28 @@ def test_a_repeated_query_has_different_neighbours(spark):
     vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(12)] + [(0, [0.0, 1.0])], "vec_id long, embedding array<double>")
     found = nearest_neighbours(vectors.where("vec_id = 0"), vectors, k=10, dimensions=2).collect()
     assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"])] == list(range(1, 11))
+
+
+def test_few_vectors_are_verified_where_vectors_lie_in_clusters():
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((5000, 32)) + 20 * rng.standard_normal((50, 32))[np.arange(5000) % 50]
+    projection = rng.standard_normal((32, 8))
+    points, stop = vectors @ projection, chi_square_quantile(0.97, 8)
+    tree, right, verified = ProjectedTree(points[::5], 4), 0, 0
+    cells = tree.cells(points)
+    for query in range(0, 5000, 250):
+        assert tree.open_cells(points[query], 0, 1, 0.0).tolist() == [cells[query]]
+        ids, _, done = search(np.arange(5000), vectors, points, query, vectors[query], points[query], 10, np.inf, stop)
+        apart = ((vectors - vectors[query]) ** 2).sum(1)
+        apart[query] = np.inf
+        right, verified = right + len(set(ids) & set(np.argsort(apart)[:10])), verified + done
+    assert right >= 0.9 * 200 and verified < 0.1 * 20 * 5000
+
+
+def test_equal_vectors_beyond_the_number_sought_change_nothing(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(40)] * 2 + [(i, [1.0, i - 37.5]) for i in range(40, 45)]
+    table = spark.createDataFrame([(*r, 0, 0) for r in rows], "vec_id long, embedding array<float>, cell int, part int")
+    found = {}
+    for r in nearest_neighbours(table.where("vec_id in (3, 30, 40)"), table, k=4, cell_rows=10).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert found == {3: [0, 1, 2, 4], 30: [0, 1, 2, 3], 40: [0, 1, 2, 3]}
