@@ -21,19 +21,28 @@ PATTERNS = (
     ("access", "AKIA[A-Z0-9]+", lambda match: F.length(match) >= 20),
     ("hex", "[0-9a-f]{24,}", lambda match: F.length(match) >= 24),
 )
-# Character class of a whole candidate and the bits per character from which it looks random in a window of 20.
-CLASSES = (("^[0-9]+$", 99.0), ("^[0-9a-fA-F]+$", 3.2), ("^[A-Za-z0-9]+$", 3.7), ("^[A-Za-z0-9+/_-]+$", 3.8))
-CANDIDATE = "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+# Runs of 20 or more characters of secrets. One that ends in the name of a value given next belongs to that match.
+CANDIDATE = ("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+             r"""(?!(?<=(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6})""")
+# Character class of a whole run and the bits per character from which it looks random in a window of 20. Letters
+# joined by signs alone are in no class: they are paths and titles in addresses.
+CLASSES = (("^[0-9]+$", 3.1), ("^[A-Za-z]+$", 3.9), ("^[0-9a-fA-F]+$", 3.2), ("^[A-Za-z0-9]+$", 3.7),
+           ("^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_-]+$", 3.8))
 # Strings that only look random: made-up examples, counting sequences, one character repeated.
 ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|your_|01234567|12345678|abcdefgh|(.)\1{5}"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All leftmost matches as an array of ``(start, end, found)``."""
+def matches(text: Column, pattern: str, together: int = 64) -> Column:
+    """All leftmost matches as an array of ``(start, end, found)``.
+
+    Positions are running sums of lengths: first within groups of ``together`` matches, then over
+    the groups, so that appending to a list copies short lists only.
+    """
     stepping = rf"(?s)\G(.*?)({pattern})"
     found = F.arrays_zip(F.regexp_extract_all(text, F.lit(stepping), F.lit(1)).alias("before"),
                          F.regexp_extract_all(text, F.lit(stepping), F.lit(2)).alias("found"))
     none = F.expr("cast(array() as array<struct<start: int, end: int, found: string>>)")
+    no_groups = F.expr("cast(array() as array<struct<at: int, spans: array<struct<start: int, end: int, found: string>>>>)")
 
     def step(so_far: Column, match: Column) -> Column:
         start = so_far["at"] + F.length(match["before"])
@@ -41,13 +50,40 @@ def matches(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(F.struct(
             start.alias("start"), end.alias("end"), match["found"].alias("found")))).alias("spans"))
 
-    listed = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    def group(all_found: Column, first: Column) -> Column:
+        return F.aggregate(F.slice(all_found, first, F.lit(together)), F.struct(F.lit(0).alias("at"), none.alias("spans")), step)
+
+    def offsets(groups: Column) -> Column:
+        return F.aggregate(groups, F.expr("array(0)"), lambda sums, g: F.concat(sums, F.array(F.element_at(sums, -1) + g["at"])))
+
+    def shifted(groups: Column, sums: Column) -> Column:
+        return F.flatten(F.transform(groups, lambda g, i: F.transform(g["spans"], lambda s: F.struct(
+            (s["start"] + F.get(sums, i)).alias("start"), (s["end"] + F.get(sums, i)).alias("end"), s["found"].alias("found")))))
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(together))
+    groups = once(found, lambda f: F.transform(firsts, lambda first: group(f, first)), no_groups)
+    listed = once(groups, lambda g: once(offsets(g), lambda sums: shifted(g, sums), none), none)
     return F.when(text.rlike(pattern), listed).otherwise(none)
 
 
-def highest_entropy(string: Column, window: int = 20) -> Column:
+def once(value: Column, use: Callable[[Column], Column], empty: Column) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used; ``empty`` has the result's type."""
+    return F.aggregate(F.array(value), empty, lambda _, one: use(one))
+
+
+def highest_entropy(string: Column, window: int = 20, piece: int = 256) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
+    Long strings are taken in pieces that overlap by a window, since finding a character takes
+    time in proportion to its position. Null for strings shorter than a window.
+    """
+    overlapping = F.regexp_extract_all(string, F.lit(f"(?s)(?=(.{{{window},{piece + window - 1}}})).{{1,{piece}}}"), F.lit(1))
+    return F.array_max(F.transform(overlapping, lambda s: _highest_entropy(s, window)))
+
+
+def _highest_entropy(string: Column, window: int) -> Column:
+    """``highest_entropy`` of a short string.
+
     With c the count of each character, the entropy is log(window) - sum(c log c) / window. As
     the window moves by one, only the counts of the leaving and the entering character change.
     """
@@ -88,8 +124,8 @@ def secret_spans(text: Column | str, allowed: str = ALLOWED) -> Column:
 
     The kinds are ``assign`` (a value of 6 or more characters given to a password, token or the
     like), ``access`` (an access key id), ``hex`` (24 or more hexadecimal digits) and ``entropy``:
-    other strings of 20 or more letters and digits that look random and that ``allowed`` does
-    not match. These are only added where no other kind was found.
+    other strings of 20 or more letters, digits and signs that look random for their character
+    class and that ``allowed`` does not match. These are only added where no other kind was found.
     """
     text = F.col(text) if isinstance(text, str) else text
     text = F.coalesce(text, F.lit(""))
@@ -102,11 +138,11 @@ def secret_spans(text: Column | str, allowed: str = ALLOWED) -> Column:
         return F.filter(matches(text, pattern), lambda s: holds(s["found"]))
 
     base = F.concat(*[named(kept(pattern, holds), kind, rank) for rank, (kind, pattern, holds) in enumerate(PATTERNS)])
-    strings = F.filter(matches(text, CANDIDATE), lambda s: ~s["found"].rlike(allowed) & looks_random(s["found"]))
-    return F.aggregate(F.array(base), F.expr(
-        "cast(array() as array<struct<start: int, rank: int, end: int, kind: string>>)"),
-        lambda _, base: F.array_sort(F.concat(base, named(F.filter(strings, lambda s: ~F.exists(
-            base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))), "entropy", len(PATTERNS)))))
+    # Values given to a name are matched along with the candidates, so that none is found inside of them.
+    strings = F.filter(matches(text, f"{ASSIGNED}[A-Za-z0-9+/_.=-]+|{CANDIDATE}"), lambda s: (
+        s["found"].rlike("^[A-Za-z0-9+/_-]+$") & ~s["found"].rlike("[0-9a-f]{24}|AKIA[A-Z0-9]{16}")
+        & ~s["found"].rlike(allowed) & looks_random(s["found"])))
+    return F.array_sort(F.concat(base, named(strings, "entropy", len(PATTERNS))))
 
 
 def joined(spans: Column) -> Column:

@@ -144,8 +144,35 @@ def test_secrets_match_regular_expressions_and_entropy_adds(spark):
     assert [i for i in found if any(s[3] == "entropy" for s in found[i])] == [9]
 
 
+# Random strings made up for this test, and texts that only resemble them.
+RANDOM = ["qZrTbKxWmPvLdHsNfJcGyRtQ", "84029715360284917563", "k9Xw2LmQ8rTz4VbN7cYp1", "k9Xw/2LmQ8+rTz4VbN_7cYp1"]
+PLAIN = ["AbstractDocumentFactoryElement", "/usr/share/documentation/packages", "11112222333344445555", "a-long-title-in-an-address-of-a-page"]
+
+
+def test_random_strings_of_every_class_are_found(spark):
+    docs = spark.createDataFrame(list(enumerate([f"see {s}." for s in RANDOM + PLAIN])), DOCS)
+    found = {r[0]: [tuple(s) for s in r[1]] for r in docs.select("doc_id", secret_scan.secret_spans("text")).collect()}
+    assert found == {i: [(4, 3, 4 + len(s), "entropy")] * (s in RANDOM) for i, s in enumerate(RANDOM + PLAIN)}
+
+
+def test_random_strings_within_other_findings_are_not_added(spark):
+    key = RANDOM[2]
+    texts = [f"token={key}", f"{key}token=abcdef", f"{key}token=ab", f"{key}0123456789abcdefabcdefabc", f"x {key} secret: {key} {key}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = {r[0]: [s["kind"] for s in r[1]] for r in docs.select("doc_id", secret_scan.secret_spans("text")).collect()}
+    assert found == {0: ["assign"], 1: ["assign"], 2: ["entropy"], 3: ["hex"], 4: ["entropy", "assign", "entropy"]}
+
+
+def test_a_text_of_very_many_findings(spark):
+    hashes = [hashlib.md5(str(i).encode()).hexdigest() for i in range(100_000)]
+    text = "é\n".join(hashes) + " " + RANDOM[2] * 5000
+    [(spans,)] = spark.createDataFrame([(1, text)], DOCS).select(secret_scan.joined(secret_scan.secret_spans("text"))).collect()
+    assert spans.split(",")[:-1] == [f"hex:{34 * i}:{34 * i + 32}" for i in range(100_000)]
+    assert spans.split(",")[-1] == f"entropy:{34 * 100_000 - 1}:{len(text)}"
+
+
 def test_entropy_is_the_highest_of_all_windows(spark):
-    strings = ["abcdefghijklmnopqrstuvwx", "a" * 25, "aaaaabbbbbcccccddddde1f2g3", "ab" * 10]
+    strings = ["a" * 300 + "bcdefghijklmnopqrs" + "a" * 500, "ab" * 200 + "cdefghijklmnopqrstuv", "abcdefghijklmnopqrstuvwx", "a" * 25, "aaaaabbbbbcccccddddde1f2g3", "ab" * 10]
     got = spark.createDataFrame([(i, s) for i, s in enumerate(strings)], DOCS).select(
         "doc_id", secret_scan.highest_entropy(F.col("text"))).collect()
     for i, value in got:
