@@ -162,6 +162,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     groups = connected_components(near_fingerprints(firsts.select("fp"), max_bits, **ring))
     linked = groups.join(firsts, groups["node"] == firsts["fp"]).select("fp", "component", "first_id")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))
-    named = firsts.join(linked.join(smallest, "component").select("fp", "linked_id"), "fp", "left").select(
-        "fp", F.coalesce("linked_id", "first_id").alias("component_id"))
+    # Stored, so that the last join has plain shuffles on both sides and can split a frequent fingerprint.
+    named = stored(firsts.join(linked.join(smallest, "component").select("fp", "linked_id"), "fp", "left").select(
+        "fp", F.coalesce("linked_id", "first_id").alias("component_id")), "fingerprint_groups")
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
