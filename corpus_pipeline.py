@@ -33,10 +33,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: the one with the smallest id, null coming last.
+
+    Rows count by id and content, so ids that occur several times lose no other text, and of
+    fully equal rows one stays.
+    """
+    content = F.xxhash64(*[docs[name] for name in docs.columns])
+    row = F.struct(docs["doc_id"].isNull().alias("unnamed"), "doc_id", content.alias("content"))
+    groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    marked = stored(groups.groupBy("doc_id.doc_id", "doc_id.content").agg(
+        F.every(F.expr("doc_id = component_id")).alias("stays"), F.count("*").alias("n")).where("not stays or n > 1"), "copies")
+    same = docs["doc_id"].eqNullSafe(marked["doc_id"]) & (content == marked["content"])
+    repeated = docs.join(marked.where("stays"), same, "left_semi").dropDuplicates()
+    return docs.join(marked, same, "left_anti").unionByName(repeated)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
