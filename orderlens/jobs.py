@@ -39,7 +39,7 @@ from orderlens.streaming import feed_stream as ST
 from orderlens.streaming.export_stream import run_export_stream
 from orderlens.streaming.feed_stream import read_feed_stream, run_feed_stream
 from orderlens.streaming.watermarked import run_watermarked
-from orderlens.workspace import run_folder, work_root
+from orderlens.workspace import case_sensitive, run_folder, work_root
 
 EXAMPLE_COUNTRY = "Côte d'Ivoire"
 RESUME_AFTER_BATCH = 1000
@@ -115,7 +115,8 @@ def drop_all_null_columns(spark, data_dir):
 
 
 def parse_order_date_job(spark, data_dir):
-    return (raw_lines(spark, data_dir).select("ORDERDATE").distinct()
+    """The two columns differ only in case, so the result belongs to a session that can tell them apart and store them."""
+    return (raw_lines(case_sensitive(spark), data_dir).select("ORDERDATE").distinct()
             .select("ORDERDATE", parse_order_date("ORDERDATE").alias("OrderDate")))
 
 

@@ -26,6 +26,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/orderlens/{job}/{uuid.uuid4().hex}"
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A new session with the settings of ``spark`` in which names that differ only in case are different columns."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

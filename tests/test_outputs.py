@@ -87,3 +87,12 @@ def test_kpi_cards_from_stored_reports(spark, small):
     assert cards.totalSales.endswith("M") and cards.avgDiscount.endswith("%")
     lines = jobs.lines(spark, small).count()
     assert cards.totalOrders == f"{lines:,}"
+
+
+def test_parsed_dates_can_be_stored(spark, small, scratch):
+    parsed = jobs.parse_order_date_job(spark, small)
+    parsed.write.mode("overwrite").parquet(scratch)
+    stored = parsed.sparkSession.read.parquet(scratch)
+    assert stored.columns == ["ORDERDATE", "OrderDate"]
+    assert sorted(stored.collect(), key=repr) == sorted(parsed.collect(), key=repr)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
