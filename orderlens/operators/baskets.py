@@ -16,18 +16,20 @@ def frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
     """``(items, n)``: every set of items that at least ``least`` of ``baskets(items)`` hold, items ascending.
 
     Sets grow by one item at a time and only from frequent ones, since a set can't be more frequent
-    than its parts. What baskets hold is counted per level and written to the checkpoint folder.
+    than its parts. A basket is kept as ``(found, more)``: it holds the set ``found`` with each of the
+    later items ``more``. The larger sets are counted as they are formed; only frequent ones are kept.
     """
-    held = baskets.select(F.array_sort("items").alias("items")).select(
-        "items", F.explode(F.transform("items", lambda item: F.array(item))).alias("found"))
+    held = baskets.select(F.array().cast("array<string>").alias("found"), F.array_sort("items").alias("more"))
     levels = []
     while not levels or not levels[-1].isEmpty():
-        held = held.checkpoint()
-        levels.append(held.groupBy("found").agg(F.count("*").alias("n")).where(F.col("n") >= least).checkpoint())
-        larger = F.filter("items", lambda item: item > F.element_at("found", -1))
-        held = held.join(levels[-1].select("found"), "found").select("items", F.explode(
-            F.transform(larger, lambda item: F.concat("found", F.array(item)))).alias("found"))
-    return reduce(DataFrame.unionByName, levels).select(F.col("found").alias("items"), "n")
+        sets = held.select("found", F.explode("more").alias("item")).groupBy("found", "item").agg(F.count("*").alias("n"))
+        levels.append(sets.where(F.col("n") >= least).checkpoint())
+        # A basket adds few sets to these counts, so there are few frequent ones however many baskets there are.
+        frequent = F.broadcast(levels[-1].groupBy("found").agg(F.collect_set("item").alias("frequent")))
+        kept = held.join(frequent, "found").select("found", F.array_intersect("more", "frequent").alias("more"))
+        held = kept.where(F.size("more") > 1).checkpoint().select("found", "more", F.posexplode("more").alias("at", "item")).select(
+            F.concat("found", F.array("item")).alias("found"), F.expr("slice(more, at + 2, size(more))").alias("more"))
+    return reduce(DataFrame.unionByName, levels).select(F.concat("found", F.array("item")).alias("items"), "n")
 
 
 def products_bought_together(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
