@@ -225,7 +225,8 @@ def order_value_and_growth(spark, data_dir):
 
 
 def high_value_by_product_line(spark, data_dir):
-    return C.high_value_by_product_line(_written(lines(spark, data_dir), f"{run_folder(spark, 'high_value_by_product_line')}/lines"))
+    cleaned = lines(spark, data_dir).select(*C.HIGH_VALUE_COLUMNS)
+    return C.high_value_by_product_line(_written(cleaned, f"{run_folder(spark, 'high_value_by_product_line')}/lines"))
 
 
 def sales_cube(spark, data_dir):

@@ -11,17 +11,35 @@ from orderlens.functions.dates import calendar_parts
 from orderlens.functions.money import exact
 from orderlens.schema import NA
 
+HIGH_VALUE_COLUMNS = ("OrderNumber", "OrderLineNumber", "ProductCode", "OrderDate", "CustomerName", "ProductLine", "Sales")
+
 
 def high_value_by_product_line(lines: DataFrame, share: float = 0.95, accuracy: int = 10_000) -> DataFrame:
     """Lines whose sales exceed the ``share`` quantile of their own product line, with that ``Threshold``.
 
     Quantiles come from sketches that are merged across partitions, so no product line is sorted
     in one place. A threshold is a sales value of its product line and lies at most one
-    ``accuracy``-th of its lines away from the exact place.
+    ``accuracy``-th of its lines away from the exact place. The thresholds, one row for each of the
+    few product lines, go to the lines; dealing the lines by product line would sort a whole one in one task.
     """
     thresholds = lines.groupBy("ProductLine").agg(F.percentile_approx("Sales", share, accuracy).alias("Threshold"))
-    return (lines.join(thresholds, "ProductLine").where(F.col("Sales") > F.col("Threshold"))
-            .select("OrderNumber", "OrderLineNumber", "ProductCode", "OrderDate", "CustomerName", "ProductLine", "Sales", "Threshold"))
+    return (lines.join(F.broadcast(thresholds), "ProductLine").where(F.col("Sales") > F.col("Threshold"))
+            .select(*HIGH_VALUE_COLUMNS, "Threshold"))
+
+
+def _orders_per_mix(lines: DataFrame, dimensions: list[str]) -> DataFrame:
+    """``Orders`` for every mix of values of every choice of ``dimensions``, numbered ``choice`` as by ``grouping_id``.
+
+    The mixes of an order are gathered first. It then counts once in each, and only counts are shuffled.
+    """
+    def mixes(choice: int) -> Column:
+        kept = [not choice >> place & 1 for place in reversed(range(len(dimensions)))]
+        return F.transform("found", lambda mix: F.struct(F.lit(choice).cast("long").alias("choice"), *[
+            F.when(F.lit(keep), mix[name]).alias(name) for name, keep in zip(dimensions, kept, strict=True)]))
+
+    orders = lines.groupBy("OrderNumber").agg(F.collect_set(F.struct(*dimensions)).alias("found"))
+    every = F.flatten(F.array(*[F.array_distinct(mixes(choice)) for choice in range(1 << len(dimensions))]))
+    return orders.select("OrderNumber", F.inline(every)).groupBy("choice", *dimensions).agg(F.count("OrderNumber").alias("Orders"))
 
 
 def sales_cube(lines: DataFrame) -> DataFrame:
