@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import calendar_parts
@@ -45,18 +45,21 @@ def _orders_per_mix(lines: DataFrame, dimensions: list[str]) -> DataFrame:
 def sales_cube(lines: DataFrame) -> DataFrame:
     """Sales, profit, mean discount, lines and orders for every mix of month, country and product line.
 
-    NULL in a dimension means all of its values together. Lines are first combined per order and
-    mix, since the cube multiplies its input by the number of subtotals.
+    NULL in a dimension means all of its values together. Sums of subtotals are built from those of the
+    finest mixes; orders, which can be in several, are counted for each.
     """
     dimensions = ["Month", "Country", "ProductLine"]
-    combined = lines.groupBy(F.trunc("OrderDate", "month").alias("Month"), *dimensions[1:], "OrderNumber").agg(
+    dated = lines.withColumn("Month", F.trunc("OrderDate", "month"))
+    finest = dated.groupBy(*dimensions).agg(
         F.sum(exact("Sales")).alias("sales"), F.sum(exact("Profit")).alias("profit"),
         F.sum(F.col("DISCOUNT").cast("decimal(28,18)")).alias("discount"), F.count("*").alias("n"))
+    sums = finest.cube(*dimensions).agg(F.grouping_id().alias("choice"), *[F.sum(c).alias(c) for c in ("sales", "profit", "discount", "n")])
+    both = sums.unionByName(_orders_per_mix(dated, dimensions), allowMissingColumns=True)
     year, month = calendar_parts("Month")
-    return combined.cube(*dimensions).agg(
-        F.round(F.sum("sales"), 2).cast("double").alias("TotalSales"), F.round(F.sum("profit"), 2).cast("double").alias("TotalProfit"),
-        (F.sum("discount").cast("double") / F.sum("n")).alias("AverageDiscount"), F.sum("n").alias("OrderLines"),
-        F.count_distinct("OrderNumber").alias("Orders")).select(
+    return both.groupBy("choice", *dimensions).agg(
+        F.round(F.max("sales"), 2).cast("double").alias("TotalSales"), F.round(F.max("profit"), 2).cast("double").alias("TotalProfit"),
+        (F.max("discount").cast("double") / F.max("n")).alias("AverageDiscount"), F.max("n").alias("OrderLines"),
+        F.max("Orders").alias("Orders")).select(
         year.alias("SalesYear"), month.alias("SalesMonth"), "Country", "ProductLine", "TotalSales", "TotalProfit", "AverageDiscount",
         "OrderLines", "Orders")
 
