@@ -64,7 +64,7 @@ def deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.filter_valid(deduplicated(spark, data_dir))
+    return PC.valid_order_lines(typed_lines(spark, data_dir))
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,19 +124,26 @@ def survivor_order() -> list[Column]:
             + [F.col(c).asc_nulls_last() for c in rest])
 
 
-def _ranked(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*LINE_KEY).orderBy(*survivor_order())
-    return df.withColumn("__rank", F.row_number().over(w))
+def by_order(df: DataFrame) -> DataFrame:
+    """The rows with a column ``__order``, dealt by it so that all lines of an order come to one partition.
 
+    The lines of an order repeat its customer, address and date. Side by side they take far less room
+    in a shuffle or a file than lines dealt by their whole key. Lines without an order number are no
+    order and are dealt by the rest of their key.
+    """
+    order = F.coalesce("OrderNumber", F.hash("OrderLineNumber", "ProductCode"))
+    return df.withColumn("__order", order).repartition("__order")
 
-def dedup_order_lines(df: DataFrame) -> DataFrame:
-    """One row per (OrderNumber, OrderLineNumber, ProductCode), NULL keys equal.
 
-    One hash shuffle on the key. Because only rank 1 is kept, Spark adds a partial
-    group limit before the exchange, so a key with very many copies sends at most one
-    row per input partition across the network.
-    """
-    return _ranked(df).where(F.col("__rank") == 1).drop("__rank")
+def ranked(df: DataFrame, *preference: Column) -> DataFrame:
+    """The rows with their place ``__rank`` (from 1) by ``preference`` among those of the same line key."""
+    w = Window.partitionBy("__order", *LINE_KEY).orderBy(*preference)
+    return by_order(df).withColumn("__rank", F.row_number().over(w)).drop("__order")
+
+
+def dedup_order_lines(df: DataFrame) -> DataFrame:
+    """One row per (OrderNumber, OrderLineNumber, ProductCode), NULL keys equal; one shuffle by order."""
+    return ranked(df, *survivor_order()).where(F.col("__rank") == 1).drop("__rank")
 
 
 def duplicate_order_lines(df: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The cleaning chain: raw order lines to cleaned, enriched order lines.
 
 Order of steps: type and rename (with date parsing), fill numbers, fill text,
-deduplicate on the line key, validate, then derive discount, commission and
+validate, deduplicate on the line key, then derive discount, commission and
 profit. Building the plan runs no Spark job; it holds exactly one shuffle, the
-deduplication exchange on the line key.
+deduplication exchange by order.
 """
 
 from __future__ import annotations
@@ -39,6 +39,15 @@ def typed_order_lines(raw: DataFrame, pattern: str = DATE_PATTERN, keep=()) -> D
             .transform(fill_numeric).transform(fill_string))
 
 
+def valid_order_lines(typed: DataFrame) -> DataFrame:
+    """The survivors of deduplication that are valid.
+
+    Deduplication prefers valid rows, so validating first leaves the same ones and spares the
+    invalid rows the shuffle.
+    """
+    return dedup_order_lines(filter_valid(typed))
+
+
 def enrich(valid_lines: DataFrame, margin: float = PROFIT_MARGIN) -> DataFrame:
     """Derive DISCOUNT, COMMISSION and Profit on validated lines, in cleaned layout."""
     base = valid_lines.drop(*[c for c in ("DISCOUNT", "COMMISSION", "Profit")
@@ -52,8 +61,7 @@ def enrich(valid_lines: DataFrame, margin: float = PROFIT_MARGIN) -> DataFrame:
 def clean_order_lines(raw: DataFrame, margin: float = PROFIT_MARGIN,
                       pattern: str = DATE_PATTERN) -> DataFrame:
     """The full cleaning chain over raw order lines; one row per valid line key."""
-    deduplicated = typed_order_lines(raw, pattern).transform(dedup_order_lines)
-    return enrich(filter_valid(deduplicated), margin).select(*CLEAN_COLUMNS)
+    return enrich(valid_order_lines(typed_order_lines(raw, pattern)), margin).select(*CLEAN_COLUMNS)
 
 
 def cleaning_audit(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
