@@ -147,13 +147,8 @@ def dedup_order_lines(df: DataFrame) -> DataFrame:
 
 
 def duplicate_order_lines(df: DataFrame) -> DataFrame:
-    """Every row that deduplication discards, with multiplicity, columns unchanged.
-
-    The input minus one copy of each survivor (``exceptAll``). Spark plans that as
-    an aggregation on whole rows, combined before the shuffle, so neither a key
-    with many copies nor one with many versions lands in a single task.
-    """
-    return df.exceptAll(dedup_order_lines(df))
+    """Every row that deduplication discards, with multiplicity, columns unchanged; one shuffle by order."""
+    return ranked(df, *survivor_order()).where(F.col("__rank") > 1).drop("__rank")
 
 
 def filter_valid(df: DataFrame) -> DataFrame:
