@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orderlens.operators.cleaning import invalid_reason, is_valid
+from orderlens.operators.cleaning import by_order, invalid_reason, is_valid, ranked
 from orderlens.plans.cleaning import enrich, typed_order_lines
 from orderlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DATE_PATTERN, FEED_SCHEMA, LINE_KEY, PROFIT_MARGIN
 
@@ -43,9 +43,14 @@ def delivered_lines(feed: DataFrame, margin: float = PROFIT_MARGIN, pattern: str
     return enrich(typed, margin).select(*CLEAN_COLUMNS, *ENVELOPE, "reason")
 
 
+def valid_messages(delivered: DataFrame) -> DataFrame:
+    """The valid rows among delivered lines, redelivered copies included."""
+    return delivered.where("reason is null").drop("reason")
+
+
 def line_versions(delivered: DataFrame) -> DataFrame:
     """The valid messages among delivered lines, each once: versions of their line keys."""
-    return delivered.where("reason is null").drop("reason").dropDuplicates(["feed_id"])
+    return valid_messages(delivered).dropDuplicates(["feed_id"])
 
 
 def with_no_version(lines: DataFrame) -> DataFrame:
@@ -55,13 +60,9 @@ def with_no_version(lines: DataFrame) -> DataFrame:
 
 
 def current_lines(versions: DataFrame) -> DataFrame:
-    """The newest version of every line key, as cleaned lines.
-
-    Keeping rank 1 lets Spark limit each key before the shuffle, so a key with a
-    long correction history moves one row per input partition.
-    """
-    newest = Window.partitionBy(*LINE_KEY).orderBy(F.desc_nulls_last("arrived_at"), F.desc_nulls_last("feed_id"))
-    return versions.withColumn("rank", F.row_number().over(newest)).where("rank = 1").select(*CLEAN_COLUMNS)
+    """The newest version of every line key, as cleaned lines; copies of a version change nothing."""
+    newest = ranked(versions, F.desc_nulls_last("arrived_at"), F.desc_nulls_last("feed_id"))
+    return newest.where("__rank = 1").select(*CLEAN_COLUMNS)
 
 
 def line_history(versions: DataFrame) -> DataFrame:
@@ -70,8 +71,8 @@ def line_history(versions: DataFrame) -> DataFrame:
     A line that did not come from the feed has no ``valid_from``; the newest version has no ``valid_to``.
     The lines as they were at any time t are those with valid_from <= t (or NULL) and valid_to > t (or NULL).
     """
-    by_arrival = Window.partitionBy(*LINE_KEY).orderBy(F.asc_nulls_first("arrived_at"), F.asc_nulls_first("feed_id"))
-    return versions.select(*CLEAN_COLUMNS, "feed_id", F.col("arrived_at").alias("valid_from"),
+    by_arrival = Window.partitionBy("__order", *LINE_KEY).orderBy(F.asc_nulls_first("arrived_at"), F.asc_nulls_first("feed_id"))
+    return by_order(versions).select(*CLEAN_COLUMNS, "feed_id", F.col("arrived_at").alias("valid_from"),
                            F.lead("arrived_at").over(by_arrival).alias("valid_to"))
 
 

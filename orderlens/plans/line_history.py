@@ -62,14 +62,17 @@ class LineHistory:
         return (self.spark.read.schema(FD.DELIVERED_SCHEMA).parquet(f"{self.root}/delivered")
                 .where(F.col("batch_no") <= self.last_batch()))
 
+    def _starting(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/starting")
+
     def versions(self) -> DataFrame:
         """Starting lines and valid messages: all versions of all lines."""
-        starting = self.spark.read.parquet(f"{self.root}/starting").dropDuplicates(list(FD.LINE_KEY))
+        starting = self._starting().dropDuplicates(list(FD.LINE_KEY))
         return starting.unionByName(FD.line_versions(self.delivered()))
 
     def current(self) -> DataFrame:
         """The newest version of every line."""
-        return FD.current_lines(self.versions())
+        return FD.current_lines(self._starting().unionByName(FD.valid_messages(self.delivered())))
 
     def invalid_messages(self) -> DataFrame:
         """The messages that failed validation, with the first failed rule."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.operators import dashboard as D
-from orderlens.operators.feed import current_lines, delivered_lines, line_versions
+from orderlens.operators.feed import current_lines, delivered_lines, valid_messages
 from orderlens.plans.report_set import build_reports
 from orderlens.schema import FEED_SCHEMA, LINE_KEY
 from orderlens.workspace import is_folder
@@ -51,7 +51,7 @@ def run_feed_stream(stream: DataFrame, table: str, checkpoint: str) -> DataFrame
 
 def current(delivered: DataFrame) -> DataFrame:
     """The newest valid version of every line that was delivered."""
-    return current_lines(line_versions(delivered))
+    return current_lines(valid_messages(delivered))
 
 
 def kpis(lines: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from conftest import data_dir
 from orderlens import jobs
+from orderlens.operators import cleaning as CL
+from orderlens.operators import feed as FD
 from orderlens.operators import reports as R
-from orderlens.plans.cleaning import clean_order_lines
+from orderlens.operators.comparisons import high_value_by_product_line, sales_cube
+from orderlens.plans.cleaning import clean_order_lines, typed_order_lines
 from orderlens.plans.report_set import report_set
 
 
@@ -17,6 +20,27 @@ def test_cleaning_has_one_exchange_and_no_python(spark):
     assert "EvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_lines_are_dealt_once_and_by_order(spark):
+    raw = jobs.raw_lines(spark, data_dir("sf0.001"))
+    typed = typed_order_lines(raw)
+    versions = FD.with_no_version(clean_order_lines(raw))
+    for df in (CL.dedup_order_lines(typed), CL.duplicate_order_lines(typed)):
+        dealt = [x for x in plan_text(df).splitlines() if "Exchange" in x]
+        assert len(dealt) == 1 and "hashpartitioning(__order" in dealt[0]
+    for df in (FD.current_lines(versions), FD.line_history(versions)):
+        assert all("hashpartitioning(__order" in x for x in plan_text(df).splitlines() if "Exchange" in x)
+
+
+def test_thresholds_go_to_the_lines(spark):
+    text = plan_text(high_value_by_product_line(jobs.lines(spark, data_dir("sf0.001"))))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_subtotals_do_not_multiply_the_orders_in_the_shuffle(spark):
+    text = plan_text(sales_cube(jobs.lines(spark, data_dir("sf0.001"))))
+    assert not [x for x in text.splitlines() if "Exchange hashpartitioning(Month" in x and "OrderNumber" in x]
+
+
 def test_building_the_chain_runs_no_job(spark):
     raw = jobs.raw_lines(spark, data_dir("sf0.001"))  # opening the table looks up its stored columns
     sc = spark.sparkContext
