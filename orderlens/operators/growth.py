@@ -12,6 +12,7 @@ from orderlens.operators.reports import monthly_sales_by_region
 from orderlens.schema import ALL_COUNTRIES, LINE_KEY
 
 PERIOD = ["SalesYear", "SalesMonth", "Country"]
+COMPARED_COLUMNS = (*LINE_KEY, "OrderDate", "Country", "Sales")  # all that report_changes reads
 
 
 def order_value_and_growth(lines: DataFrame) -> DataFrame:
