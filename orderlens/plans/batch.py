@@ -28,12 +28,14 @@ from orderlens.sources.null_tokens import null_tokens
 
 @contextmanager
 def shared_lines(lines: DataFrame) -> Iterator[DataFrame]:
-    """The report columns of ``lines``, cached while several jobs read them, then released.
+    """The report columns of ``lines``, kept on disk while several jobs read them, then released.
+
+    In memory, a task would have to hold its whole partition at once.
 
     The cache is filled once up front so that report jobs started together do not
     each compute the cleaning shuffle.
     """
-    shared = lines.select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = lines.select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.DISK_ONLY)
     try:
         shared.count()
         yield shared
