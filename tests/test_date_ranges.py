@@ -27,6 +27,7 @@ def test_ranges_equal_the_reports_over_their_lines(spark, scratch):
     store_range_figures(lines, f"{scratch}/parts")
     rows = lines.select("OrderDate", "Country", "ProductLine", exact("Sales").alias("sales"), exact("Profit").alias("profit"),
                         F.col("DISCOUNT").alias("discount"), "OrderNumber", "CustomerName").collect()
+    lines.unpersist()
     got = {r["request_id"]: r for r in date_range_kpis(
         spark.createDataFrame(RANGES, "request_id long, first_day date, last_day date"), f"{scratch}/parts").collect()}
     assert len(got) == len(RANGES)
