@@ -538,7 +538,8 @@ def streaming_lapsed_customers(spark, data_dir):
 
 def streaming_order_line_history(spark, data_dir):
     arrived = FD.line_versions(_streamed(spark, data_dir, "streaming_order_line_history"))
-    versions = FD.with_no_version(lines(spark, data_dir)).unionByName(arrived)
+    starting = PC.clean_order_lines(raw_lines(spark, data_dir), dealt=True)  # only the messages still have to be dealt
+    versions = FD.with_no_version(starting).unionByName(CL.by_order(arrived))
     return _written(FD.line_history(versions), f"{run_folder(spark, 'streaming_order_line_history')}/history")
 
 

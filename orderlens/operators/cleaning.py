@@ -129,8 +129,10 @@ def by_order(df: DataFrame) -> DataFrame:
 
     The lines of an order repeat its customer, address and date. Side by side they take far less room
     in a shuffle or a file than lines dealt by their whole key. Lines without an order number are no
-    order and are dealt by the rest of their key.
+    order and are dealt by the rest of their key. Rows that have ``__order`` were dealt before and stay where they are.
     """
+    if "__order" in df.columns:
+        return df
     order = F.coalesce("OrderNumber", F.hash("OrderLineNumber", "ProductCode"))
     return df.withColumn("__order", order).repartition("__order")
 
@@ -138,17 +140,21 @@ def by_order(df: DataFrame) -> DataFrame:
 def ranked(df: DataFrame, *preference: Column) -> DataFrame:
     """The rows with their place ``__rank`` (from 1) by ``preference`` among those of the same line key."""
     w = Window.partitionBy("__order", *LINE_KEY).orderBy(*preference)
-    return by_order(df).withColumn("__rank", F.row_number().over(w)).drop("__order")
+    return by_order(df).withColumn("__rank", F.row_number().over(w))
+
 
+def dedup_order_lines(df: DataFrame, dealt: bool = False) -> DataFrame:
+    """One row per (OrderNumber, OrderLineNumber, ProductCode), NULL keys equal; one shuffle by order.
 
-def dedup_order_lines(df: DataFrame) -> DataFrame:
-    """One row per (OrderNumber, OrderLineNumber, ProductCode), NULL keys equal; one shuffle by order."""
-    return ranked(df, *survivor_order()).where(F.col("__rank") == 1).drop("__rank")
+    With ``dealt``, the column ``__order`` of ``by_order`` stays, so that later steps need not deal the rows again.
+    """
+    kept = ranked(df, *survivor_order()).where(F.col("__rank") == 1).drop("__rank")
+    return kept if dealt else kept.drop("__order")
 
 
 def duplicate_order_lines(df: DataFrame) -> DataFrame:
     """Every row that deduplication discards, with multiplicity, columns unchanged; one shuffle by order."""
-    return ranked(df, *survivor_order()).where(F.col("__rank") > 1).drop("__rank")
+    return ranked(df, *survivor_order()).where(F.col("__rank") > 1).drop("__rank", "__order")
 
 
 def filter_valid(df: DataFrame) -> DataFrame:

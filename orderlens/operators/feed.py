@@ -54,9 +54,12 @@ def line_versions(delivered: DataFrame) -> DataFrame:
 
 
 def with_no_version(lines: DataFrame) -> DataFrame:
-    """Cleaned lines that did not come from the feed; as versions they are older than any message."""
+    """Cleaned lines that did not come from the feed; as versions they are older than any message.
+
+    Lines that were dealt by order stay so.
+    """
     return lines.select(*CLEAN_COLUMNS, F.lit(None).cast("long").alias("feed_id"), F.lit(None).cast("int").alias("batch_no"),
-                        F.lit(None).cast("timestamp").alias("arrived_at"))
+                        F.lit(None).cast("timestamp").alias("arrived_at"), *[c for c in lines.columns if c == "__order"])
 
 
 def current_lines(versions: DataFrame) -> DataFrame:

@@ -39,13 +39,13 @@ def typed_order_lines(raw: DataFrame, pattern: str = DATE_PATTERN, keep=()) -> D
             .transform(fill_numeric).transform(fill_string))
 
 
-def valid_order_lines(typed: DataFrame) -> DataFrame:
+def valid_order_lines(typed: DataFrame, dealt: bool = False) -> DataFrame:
     """The survivors of deduplication that are valid.
 
     Deduplication prefers valid rows, so validating first leaves the same ones and spares the
-    invalid rows the shuffle.
+    invalid rows the shuffle. ``dealt`` is that of ``dedup_order_lines``.
     """
-    return dedup_order_lines(filter_valid(typed))
+    return dedup_order_lines(filter_valid(typed), dealt)
 
 
 def enrich(valid_lines: DataFrame, margin: float = PROFIT_MARGIN) -> DataFrame:
@@ -59,9 +59,12 @@ def enrich(valid_lines: DataFrame, margin: float = PROFIT_MARGIN) -> DataFrame:
 
 
 def clean_order_lines(raw: DataFrame, margin: float = PROFIT_MARGIN,
-                      pattern: str = DATE_PATTERN) -> DataFrame:
-    """The full cleaning chain over raw order lines; one row per valid line key."""
-    return enrich(valid_order_lines(typed_order_lines(raw, pattern)), margin).select(*CLEAN_COLUMNS)
+                      pattern: str = DATE_PATTERN, dealt: bool = False) -> DataFrame:
+    """The full cleaning chain over raw order lines; one row per valid line key.
+
+    With ``dealt``, the column ``__order`` follows, by which the lines are dealt to partitions.
+    """
+    return enrich(valid_order_lines(typed_order_lines(raw, pattern), dealt), margin)
 
 
 def cleaning_audit(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:

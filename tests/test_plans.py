@@ -31,6 +31,14 @@ def test_lines_are_dealt_once_and_by_order(spark):
         assert all("hashpartitioning(__order" in x for x in plan_text(df).splitlines() if "Exchange" in x)
 
 
+def test_line_history_deals_cleaned_lines_only_once(spark):
+    raw = jobs.raw_lines(spark, data_dir("sf0.001"))
+    dealt = FD.with_no_version(clean_order_lines(raw, dealt=True))
+    messages = CL.by_order(FD.delivered_lines(jobs.feed(spark, data_dir("sf0.001"))).drop("reason"))
+    text = plan_text(FD.line_history(dealt.unionByName(messages)))
+    assert len([x for x in text.splitlines() if "Exchange" in x]) == 2  # one for the lines, one for the messages
+
+
 def test_thresholds_go_to_the_lines(spark):
     text = plan_text(high_value_by_product_line(jobs.lines(spark, data_dir("sf0.001"))))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
