@@ -28,7 +28,7 @@ from orderlens.llm.storage import stored
 
 GRAM = 20
 SLICE_BYTES = 500_000
-SLICES_AT_ONCE = 16
+PHRASES_AT_ONCE = 500_000  # single strings are up to one for each byte, so slices alone would not bound them
 SHARD_BYTES = 12_000_000
 BYTE_VALUES = np.random.default_rng(12).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE, SCRAMBLE = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
@@ -133,34 +133,41 @@ def _parser(length: int, shards: int):
             offsets = offsets - low
             ids = batch.column("doc").to_numpy()
             keys = batch.column("text_key").to_numpy()
-            wanted = _wanted(batch, offsets) if "open" in batch.schema.names else None
-            slices = []
+            wanted = _open_spans(batch, offsets) if "open" in batch.schema.names else None
+            slices, held = [], 0
             for at in range(0, len(data), SLICE_BYTES):
                 part = data[at:at + SLICE_BYTES + length - 1]
                 if len(part) < length:
                     continue
                 docs = np.searchsorted(offsets, np.arange(at, at + len(part)), side="right") - 1
                 one = (phrases(part, offsets[docs + 1] - at, length) if wanted is None
-                       else single_strings(part, offsets[docs + 1] - at, length, wanted[at:at + len(part)]))
+                       else single_strings(part, offsets[docs + 1] - at, length, _wanted(*wanted, at, len(part))))
                 docs = docs[one["start"]]
                 slices.append(one | {"doc": ids[docs], "text_key": keys[docs], "start": one["start"] + at - offsets[docs]})
-                if len(slices) == SLICES_AT_ONCE:
+                held += len(docs)
+                if held >= PHRASES_AT_ONCE:
                     yield from _packed(slices, shards)
-                    slices = []
+                    slices, held = [], 0
             if slices:
                 yield from _packed(slices, shards)
 
     return parse
 
 
-def _wanted(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
-    """Which bytes of a batch start an open string."""
-    edges = np.zeros(offsets[-1] + 1, dtype=np.int32)
+def _open_spans(batch: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where spans of open strings begin and end in the bytes of a batch."""
     spans = batch.column("open")
-    at = np.repeat(offsets[:-1], spans.value_lengths().to_numpy())
     start, n = (spans.flatten().field(name).to_numpy() for name in ("start", "n"))
-    np.add.at(edges, at + start, 1)
-    np.add.at(edges, at + start + n, -1)
+    start = start + np.repeat(offsets[:-1], spans.value_lengths().to_numpy())
+    return start, start + n
+
+
+def _wanted(starts: np.ndarray, ends: np.ndarray, at: int, size: int) -> np.ndarray:
+    """Which of the ``size`` bytes from ``at`` start an open string."""
+    edges = np.zeros(size + 1, dtype=np.int32)
+    here = (starts < at + size) & (ends > at)
+    np.add.at(edges, np.maximum(starts[here] - at, 0), 1)
+    np.add.at(edges, np.minimum(ends[here] - at, size), -1)
     return np.cumsum(edges)[:-1] > 0
 
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlens.llm import repeated_bytes as RB
@@ -53,6 +54,18 @@ def test_copies_edits_and_stitched_texts(spark, monkeypatch, slice_bytes, shard_
     assert removed(table.repartition(4), 50) == by_hand(docs, 50)
 
 
+def test_open_strings_are_handed_on_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(RB, "SLICE_BYTES", 300)
+    monkeypatch.setattr(RB, "PHRASES_AT_ONCE", 500)
+    texts = ["".join(random.Random(i).choices("abcdefgh", k=2000)) for i in range(5)]
+    spans = pa.array([[{"start": 0, "n": 1951}]] * 5, pa.list_(pa.struct([("start", pa.int64()), ("n", pa.int32())])))
+    batch = pa.record_batch([pa.array(range(5)), pa.array([0] * 5), pa.array(texts), spans], names=["doc", "text_key", "text", "open"])
+    held = [sum(len(x) for x in part.column("n").to_pylist()) for part in RB._parser(50, 3)([batch])]
+    assert sum(held) == 5 * 1951 and max(held) < 800
+    docs = [*enumerate(texts), (5, texts[0][:700] + texts[1][300:900]), (6, texts[2][40:] + "end")]
+    assert removed(spark.createDataFrame(docs, "doc_id long, text string"), 50) == by_hand(docs, 50)
+
+
 def test_no_documents(spark):
     assert removed(spark.createDataFrame([], "doc_id long, text string"), 50) == []
 
