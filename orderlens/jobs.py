@@ -462,7 +462,7 @@ def feed_batch_audit(spark, data_dir):
 
 def _history(spark, data_dir, job) -> LineHistory:
     history = LineHistory(spark, f"{run_folder(spark, job)}/lines")
-    history.start(lines(spark, data_dir))
+    history.start(PC.cleaned_copies(raw_lines(spark, data_dir)))
     return history
 
 
@@ -488,9 +488,9 @@ def refresh_reports_after_merge(spark, data_dir):
 
 def report_changes_after_merge(spark, data_dir):
     history = _history(spark, data_dir, "report_changes_after_merge")
-    before = _written(history.current().select(*G.COMPARED_COLUMNS), f"{history.root}/before")
+    before = _written(history.current(G.COMPARED_COLUMNS), f"{history.root}/before")
     history.apply_feed(feed(spark, data_dir))
-    return G.report_changes(before, _written(history.current().select(*G.COMPARED_COLUMNS), f"{history.root}/after"))
+    return G.report_changes(before, _written(history.current(G.COMPARED_COLUMNS), f"{history.root}/after"))
 
 
 # --- streaming -------------------------------------------------------------

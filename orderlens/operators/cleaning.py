@@ -7,6 +7,8 @@ stage. Only ``drop_all_null_columns`` runs an action, and it brings back one row
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from orderlens.schema import (
     BY_CLEAN_NAME,
     CLEAN_ORDER,
     DATE_PATTERN,
+    DERIVED_COLUMNS,
     DOUBLE,
     LINE_KEY,
     NA,
@@ -117,9 +120,15 @@ def invalid_reason() -> Column:
             .when(~F.coalesce(F.col("MSRP") > 0, F.lit(False)), F.lit("msrp")))
 
 
-def survivor_order() -> list[Column]:
-    """Preference among rows of one line key: valid, highest sales, then smallest values."""
-    rest = [c for c in CLEAN_ORDER if c not in LINE_KEY and c != "Sales"]
+def survivor_order(columns: Iterable[str] = CLEAN_ORDER) -> list[Column]:
+    """Preference among rows of one line key: valid, highest sales, then smallest values.
+
+    Where only some ``columns`` are read, the values after the last of them can't change what is read.
+    Without them in the order, Spark need not shuffle them.
+    """
+    read = {"MSRP" if c in DERIVED_COLUMNS else c for c in columns} - set(LINE_KEY)
+    last = max((CLEAN_ORDER.index(c) for c in read), default=0)
+    rest = [c for c in CLEAN_ORDER[:last + 1] if c not in LINE_KEY and c != "Sales"]
     return ([is_valid().desc(), F.col("Sales").desc_nulls_last()]
             + [F.col(c).asc_nulls_last() for c in rest])
 
@@ -143,12 +152,13 @@ def ranked(df: DataFrame, *preference: Column) -> DataFrame:
     return by_order(df).withColumn("__rank", F.row_number().over(w))
 
 
-def dedup_order_lines(df: DataFrame, dealt: bool = False) -> DataFrame:
+def dedup_order_lines(df: DataFrame, dealt: bool = False, columns: Iterable[str] = CLEAN_ORDER) -> DataFrame:
     """One row per (OrderNumber, OrderLineNumber, ProductCode), NULL keys equal; one shuffle by order.
 
     With ``dealt``, the column ``__order`` of ``by_order`` stays, so that later steps need not deal the rows again.
+    ``columns`` are those that the caller reads of the result; others may be those of another copy.
     """
-    kept = ranked(df, *survivor_order()).where(F.col("__rank") == 1).drop("__rank")
+    kept = ranked(df, *survivor_order(columns)).where(F.col("__rank") == 1).drop("__rank")
     return kept if dealt else kept.drop("__order")
 
 

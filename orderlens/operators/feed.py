@@ -10,7 +10,7 @@ arrive, nor on how often.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -62,9 +62,12 @@ def with_no_version(lines: DataFrame) -> DataFrame:
                         F.lit(None).cast("timestamp").alias("arrived_at"), *[c for c in lines.columns if c == "__order"])
 
 
-def current_lines(versions: DataFrame) -> DataFrame:
-    """The newest version of every line key, as cleaned lines; copies of a version change nothing."""
-    newest = ranked(versions, F.desc_nulls_last("arrived_at"), F.desc_nulls_last("feed_id"))
+def current_lines(versions: DataFrame, *preference: Column) -> DataFrame:
+    """The newest version of every line key, as cleaned lines; copies of a version change nothing.
+
+    ``preference`` decides among rows of a line that did not come from the feed.
+    """
+    newest = ranked(versions, F.desc_nulls_last("arrived_at"), F.desc_nulls_last("feed_id"), *preference)
     return newest.where("__rank = 1").select(*CLEAN_COLUMNS)
 
 

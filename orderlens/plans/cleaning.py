@@ -8,6 +8,8 @@ deduplication exchange by order.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +41,13 @@ def typed_order_lines(raw: DataFrame, pattern: str = DATE_PATTERN, keep=()) -> D
             .transform(fill_numeric).transform(fill_string))
 
 
-def valid_order_lines(typed: DataFrame, dealt: bool = False) -> DataFrame:
+def valid_order_lines(typed: DataFrame, dealt: bool = False, columns: Iterable[str] = CLEAN_ORDER) -> DataFrame:
     """The survivors of deduplication that are valid.
 
     Deduplication prefers valid rows, so validating first leaves the same ones and spares the
-    invalid rows the shuffle. ``dealt`` is that of ``dedup_order_lines``.
+    invalid rows the shuffle. ``dealt`` and ``columns`` are those of ``dedup_order_lines``.
     """
-    return dedup_order_lines(filter_valid(typed), dealt)
+    return dedup_order_lines(filter_valid(typed), dealt, columns)
 
 
 def enrich(valid_lines: DataFrame, margin: float = PROFIT_MARGIN) -> DataFrame:
@@ -67,6 +69,16 @@ def clean_order_lines(raw: DataFrame, margin: float = PROFIT_MARGIN,
     return enrich(valid_order_lines(typed_order_lines(raw, pattern), dealt), margin)
 
 
+def clean_columns(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Some ``columns`` of the cleaned lines, for a caller that reads no others; their rows and values are the same."""
+    return enrich(valid_order_lines(typed_order_lines(raw), columns=columns)).select(*columns)
+
+
+def cleaned_copies(raw: DataFrame) -> DataFrame:
+    """Every valid row as a cleaned line, before deduplication; no shuffle."""
+    return enrich(filter_valid(typed_order_lines(raw)))
+
+
 def cleaning_audit(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
     """input_rows, duplicate_rows, invalid_rows, clean_rows of one cleaning run.
 

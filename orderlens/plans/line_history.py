@@ -1,18 +1,22 @@
 """Order lines fed by the order-line feed, kept as all their versions in plain Parquet tables.
 
-Under ``root`` lie ``starting`` (the lines before the feed), ``delivered`` (every feed row applied
+Under ``root`` lie ``starting`` (the lines before the feed, copies included), ``delivered`` (every feed row applied
 so far, cleaned) and ``progress`` (the last ``batch_no`` of each finished run). Tables are only
 appended to. A run's rows count once its progress is written, so one that stops before changes
 nothing; what it left behind is delivered again by the next run, and copies never count twice.
+Starting lines are deduplicated together with the messages, when the lines are read: one shuffle for both.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import feed as FD
-from orderlens.schema import DATE_PATTERN, PROFIT_MARGIN
+from orderlens.operators.cleaning import dedup_order_lines, survivor_order
+from orderlens.schema import CLEAN_COLUMNS, DATE_PATTERN, PROFIT_MARGIN
 from orderlens.workspace import is_folder
 
 BEFORE_ANY = -(1 << 31)
@@ -35,9 +39,12 @@ class LineHistory:
         self.spark.createDataFrame([(batch_no,)], "batch_no int").coalesce(1).write.mode("append").json(f"{self.root}/progress")
 
     def start(self, lines: DataFrame) -> None:
-        """Store the lines that the feed corrects, unless that was done before."""
+        """Store the cleaned lines that the feed corrects, unless that was done before.
+
+        They may still hold several rows of a line; the one that deduplication prefers counts.
+        """
         if self.last_batch() is None:
-            FD.with_no_version(lines).write.mode("append").parquet(f"{self.root}/starting")
+            FD.with_no_version(lines).write.mode("append").option("compression", "zstd").parquet(f"{self.root}/starting")
             self._finish(BEFORE_ANY)
 
     def apply_feed(self, feed: DataFrame, through_batch: int | None = None) -> int:
@@ -51,7 +58,8 @@ class LineHistory:
         last = pending.agg(F.max("batch_no")).first()[0]
         if last is None:
             return done
-        FD.delivered_lines(pending, self.margin, self.pattern).write.mode("append").parquet(f"{self.root}/delivered")
+        delivered = FD.delivered_lines(pending, self.margin, self.pattern)
+        delivered.write.mode("append").option("compression", "zstd").parquet(f"{self.root}/delivered")
         self._finish(last)
         return last
 
@@ -67,12 +75,12 @@ class LineHistory:
 
     def versions(self) -> DataFrame:
         """Starting lines and valid messages: all versions of all lines."""
-        starting = self._starting().dropDuplicates(list(FD.LINE_KEY))
-        return starting.unionByName(FD.line_versions(self.delivered()))
+        return dedup_order_lines(self._starting()).unionByName(FD.line_versions(self.delivered()))
 
-    def current(self) -> DataFrame:
-        """The newest version of every line."""
-        return FD.current_lines(self._starting().unionByName(FD.valid_messages(self.delivered())))
+    def current(self, columns: Iterable[str] = CLEAN_COLUMNS) -> DataFrame:
+        """The newest version of every line, or only some ``columns`` of it."""
+        versions = self._starting().unionByName(FD.valid_messages(self.delivered()))
+        return FD.current_lines(versions, *survivor_order(columns)).select(*columns)
 
     def invalid_messages(self) -> DataFrame:
         """The messages that failed validation, with the first failed rule."""

@@ -5,10 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, raw_row
+from conftest import data_dir, raw_frame, raw_row
 from orderlens import jobs
 from orderlens.operators import feed as FD
 from orderlens.operators.feed import feed_batch_audit, feed_redelivery_dedup
+from orderlens.plans.cleaning import clean_columns, clean_order_lines, cleaned_copies
 from orderlens.plans.line_history import LineHistory
 from orderlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_SCHEMA
 
@@ -104,6 +105,19 @@ def test_newest_valid_version_wins(spark, scratch):
     assert [(r["feed_id"], r["reason"]) for r in history.invalid_messages().collect()] == [(3, "sales")]
 
 
+def test_starting_lines_may_hold_copies(spark, scratch):
+    # lines made up for this test: copies of one line that differ in sales, and in a column that few read
+    copies = raw_frame(spark, [raw_row(ORDERDATE="2/5/2021 12:19", **values) for values in (
+        dict(SALES=10.0), dict(SALES=12.0, CITY="b"), dict(SALES=12.0, CITY="a"), dict(ORDERNUMBER=None), dict(ORDERNUMBER=None))])
+    history = LineHistory(spark, f"{scratch}/lines")
+    history.start(cleaned_copies(copies))
+    assert sorted_rows(history.current()) == sorted_rows(clean_order_lines(copies))
+    assert history.versions().count() == 2
+    for columns in (("Sales", "City"), ("OrderNumber", "Profit"), ("OrderNumber",)):
+        expected = sorted_rows(clean_order_lines(copies).select(*columns))
+        assert sorted_rows(history.current(columns)) == sorted_rows(clean_columns(copies, columns)) == expected
+
+
 def test_history_of_a_line(spark):
     # messages made up for this test; the second correction arrives before the first
     feed = feed_frame(spark, [(2, 4, dict(SALES=12.0)), (1, 2, dict(SALES=11.0)), (1, 2, dict(SALES=11.0)), (3, 5, dict(SALES=-1.0)),
