@@ -483,7 +483,7 @@ def resume_feed_after_stop(spark, data_dir, k: int = RESUME_AFTER_BATCH):
 def refresh_reports_after_merge(spark, data_dir):
     history = _history(spark, data_dir, "refresh_reports_after_merge")
     history.apply_feed(feed(spark, data_dir))
-    return publish_reports(history.current(), report_store(spark))
+    return publish_reports(history.current(REPORT_INPUT_COLUMNS), report_store(spark))
 
 
 def report_changes_after_merge(spark, data_dir):
