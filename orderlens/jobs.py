@@ -234,7 +234,7 @@ def sales_cube(spark, data_dir):
 
 
 def customer_price_changes(spark, data_dir):
-    return C.customer_price_changes(lines(spark, data_dir))
+    return C.customer_price_changes(PC.clean_columns(raw_lines(spark, data_dir), C.PURCHASE_COLUMNS))
 
 
 def sales_forecast(spark, data_dir):

@@ -27,6 +27,9 @@ def high_value_by_product_line(lines: DataFrame, share: float = 0.95, accuracy:
             .select(*HIGH_VALUE_COLUMNS, "Threshold"))
 
 
+PURCHASE_COLUMNS = ("CustomerName", "ProductCode", "OrderDate", "Sales", "QuantityOrdered")
+
+
 def _orders_per_mix(lines: DataFrame, dimensions: list[str]) -> DataFrame:
     """``Orders`` for every mix of values of every choice of ``dimensions``, numbered ``choice`` as by ``grouping_id``.
 
@@ -68,10 +71,10 @@ def customer_price_changes(lines: DataFrame) -> DataFrame:
     """What a customer paid for a product on each day, beside the price of their last earlier purchase of it.
 
     The lines of one day are one purchase at their mean price. Lines without a customer, product
-    or sales are left out.
+    or sales are left out. Lines are dealt by customer and product once, for the days and for the comparison.
     """
     named = lines.where((F.col("CustomerName") != NA) & (F.col("ProductCode") != NA) & (F.col("Sales") != 0))
-    days = named.groupBy("CustomerName", "ProductCode", "OrderDate").agg(
+    days = named.repartition("CustomerName", "ProductCode").groupBy("CustomerName", "ProductCode", "OrderDate").agg(
         (F.sum(exact("Sales")).cast("double") / F.sum("QuantityOrdered")).alias("UnitPrice"))
     purchases = Window.partitionBy("CustomerName", "ProductCode").orderBy("OrderDate")
     return (days.withColumns({"PreviousDate": F.lag("OrderDate").over(purchases), "PreviousPrice": F.lag("UnitPrice").over(purchases)})

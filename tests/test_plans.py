@@ -5,9 +5,10 @@ from orderlens import jobs
 from orderlens.operators import cleaning as CL
 from orderlens.operators import feed as FD
 from orderlens.operators import reports as R
-from orderlens.operators.comparisons import high_value_by_product_line, sales_cube
-from orderlens.plans.cleaning import clean_order_lines, typed_order_lines
-from orderlens.plans.report_set import report_set
+from orderlens.operators.comparisons import PURCHASE_COLUMNS, customer_price_changes, high_value_by_product_line, sales_cube
+from orderlens.plans.cleaning import clean_columns, clean_order_lines, cleaned_copies, typed_order_lines
+from orderlens.plans.line_history import LineHistory
+from orderlens.plans.report_set import REPORT_INPUT_COLUMNS, report_set
 
 
 def plan_text(df):
@@ -39,6 +40,26 @@ def test_line_history_deals_cleaned_lines_only_once(spark):
     assert len([x for x in text.splitlines() if "Exchange" in x]) == 2  # one for the lines, one for the messages
 
 
+def test_lines_and_feed_are_dealt_together(spark, scratch):
+    raw = jobs.raw_lines(spark, data_dir("sf0.001"))
+    assert "Exchange" not in plan_text(cleaned_copies(raw))
+    history = LineHistory(spark, f"{scratch}/lines")
+    history.start(cleaned_copies(raw))
+    history.apply_feed(jobs.feed(spark, data_dir("sf0.001")))
+    assert len([x for x in plan_text(history.current()).splitlines() if "Exchange" in x]) == 1
+
+
+def test_columns_that_nobody_reads_are_not_shuffled(spark):
+    raw = jobs.raw_lines(spark, data_dir("sf0.001"))
+    assert "PHONE" not in plan_text(clean_columns(raw, PURCHASE_COLUMNS))
+    assert "TERRITORY" not in plan_text(clean_columns(raw, REPORT_INPUT_COLUMNS))
+
+
+def test_purchases_are_dealt_once_after_cleaning(spark):
+    lines = clean_columns(jobs.raw_lines(spark, data_dir("sf0.001")), PURCHASE_COLUMNS)
+    assert len([x for x in plan_text(customer_price_changes(lines)).splitlines() if "Exchange" in x]) == 2
+
+
 def test_thresholds_go_to_the_lines(spark):
     text = plan_text(high_value_by_product_line(jobs.lines(spark, data_dir("sf0.001"))))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
