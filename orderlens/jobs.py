@@ -71,6 +71,11 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return PC.clean_order_lines(raw_lines(spark, data_dir))
 
 
+def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned columns that reports read."""
+    return PC.clean_columns(raw_lines(spark, data_dir), REPORT_INPUT_COLUMNS)
+
+
 def reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return build_reports(lines(spark, data_dir))
 
@@ -209,7 +214,7 @@ def top_10_customers_by_profit(spark, data_dir):
 
 def _report_input(spark, data_dir, job) -> DataFrame:
     """The cleaned columns that reports read, cleaned once and stored for all of them."""
-    return _written(lines(spark, data_dir).select(*REPORT_INPUT_COLUMNS), f"{run_folder(spark, job)}/lines")
+    return _written(report_lines(spark, data_dir), f"{run_folder(spark, job)}/lines")
 
 
 def report_set_job(spark, data_dir):
@@ -253,11 +258,11 @@ def sales_report_batch(spark, data_dir):
 
 
 def sink_tables(spark, data_dir):
-    return publish_reports(lines(spark, data_dir), report_store(spark))
+    return publish_reports(report_lines(spark, data_dir), report_store(spark))
 
 
 def report_round_trip_tables(spark, data_dir):
-    return round_trip(lines(spark, data_dir), report_store(spark))
+    return round_trip(report_lines(spark, data_dir), report_store(spark))
 
 
 def scan_report_job(spark, data_dir):
@@ -287,7 +292,7 @@ FLAT_REPORTS = ("top_10_customers_by_profit", "category_wise_avg_discount",
 
 def sink_parquet_flat(spark, data_dir):
     base = f"{run_folder(spark, 'sink_parquet_flat')}/reports"
-    with shared_lines(lines(spark, data_dir)) as shared:
+    with shared_lines(report_lines(spark, data_dir)) as shared:
         built = build_reports(shared, ordered=False)
         for name in FLAT_REPORTS:
             W.write_parquet_flat(built[name], f"{base}/{name}")
@@ -307,7 +312,7 @@ EXPORTED = ("monthly_sales_head", "top_10_customers_by_profit", "category_wise_a
 
 def export_reports_json(spark, data_dir):
     base = run_folder(spark, "export_reports_json")
-    with shared_lines(lines(spark, data_dir)) as shared:
+    with shared_lines(report_lines(spark, data_dir)) as shared:
         built = build_reports(shared)
         built["monthly_sales_head"] = D.monthly_sales_head(built["monthly_sales_by_region"])
         for name in EXPORTED:
@@ -438,7 +443,7 @@ def endpoint_payloads(spark, data_dir):
 
 def answer_monthly_sales_requests(spark, data_dir):
     base = f"{run_folder(spark, 'answer_monthly_sales_requests')}/reports"
-    W.write_parquet_by_period(R.monthly_sales_by_region(lines(spark, data_dir), ordered=False),
+    W.write_parquet_by_period(R.monthly_sales_by_region(report_lines(spark, data_dir), ordered=False),
                               f"{base}/monthly_sales_by_region")
     return RQ.answer_monthly_sales_requests(read_table(spark, data_dir, "dashboard_requests"),
                                             scan_report(spark, base, "monthly_sales_by_region"))
