@@ -91,11 +91,20 @@ def stacked(reports: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named).select("report_name", *STACKED)
 
 
+def differing_rows(report: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that one of the two holds more often than the other; ``n`` is positive if ``report`` does.
+
+    Rows are dealt to partitions before they are counted. Hardly any two rows of a report are equal, so
+    counting ahead of the shuffle would keep every row that a task reads in its memory.
+    """
+    both = report.withColumn("n", F.lit(1)).unionByName(stored.withColumn("n", F.lit(-1)))
+    dealt_by = [c for c, kind in report.dtypes if kind != "double"]  # Spark would deal again for grouping by doubles
+    return both.repartition(*dealt_by).groupBy(*report.columns).agg(F.sum("n").alias("n")).where("n != 0")
+
+
 def check_stored(reports: dict[str, DataFrame], stored: dict[str, DataFrame]) -> None:
     """Raise unless the stored reports have exactly the rows of ``reports``, counting repeats."""
-    both = (stacked(reports).withColumn("n", F.lit(1))
-            .unionByName(stacked(stored).withColumn("n", F.lit(-1))))
-    differing = both.groupBy("report_name", *STACKED).agg(F.sum("n").alias("n")).where("n != 0")
-    names = [r["report_name"] for r in differing.select("report_name").distinct().collect()]
+    differing = [differing_rows(df, stored[name]).select(F.lit(name).alias("report_name")) for name, df in reports.items()]
+    names = [r["report_name"] for r in reduce(DataFrame.unionByName, differing).distinct().collect()]
     if names:
         raise RuntimeError(f"stored reports differ from what was written: {', '.join(sorted(names))}")
