@@ -2,8 +2,7 @@
 
 Each request selects one slice of a small, bounded report. The slices are laid
 out as one lookup table keyed by (kind, key) and joined to the requests with an
-equi-join, which adaptive execution plans by the measured sizes; where it shuffles,
-the hot "no country" key is split.
+equi-join.
 """
 
 from __future__ import annotations
@@ -43,10 +42,14 @@ def monthly_answers(monthly: DataFrame) -> DataFrame:
 
 
 def answer_monthly_sales_requests(requests: DataFrame, monthly: DataFrame) -> DataFrame:
-    """request_id with each row of the series its monthly-sales request returns."""
+    """request_id with each row of the series its monthly-sales request returns.
+
+    The slices go to the requests: they grow with months and countries, not with orders or requests. Most
+    requests name no country, so dealt by slice they would nearly all be answered by one task.
+    """
     reqs = request_selector(requests.where(F.col("endpoint") == MONTHLY_ENDPOINT)
                             .select("request_id", F.col("country").alias("__country")))
-    return (reqs.join(monthly_answers(monthly), ["kind", "key"])
+    return (reqs.join(F.broadcast(monthly_answers(monthly)), ["kind", "key"])
             .select("request_id", "SalesYear", "SalesMonth", "Country", "TotalSales"))
 
 
