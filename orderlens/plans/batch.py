report_round_trip_tables: compare the reports that were written

Symptom: All six reports were computed a second time from the cleaned lines, only to be compared with what had been stored.
Evidence: 13 stages read the kept lines. Over 0.07 GB the job took 1,028 CPU seconds a GB and shuffled 432 MB.
Fix: Reports with totals stay on disk between being written and being compared. Single order lines are still picked from the kept lines, which is cheaper than a copy.
Effect: at 1 GB of input CPU 1094 -> 940 s, shuffle 4.54 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 11.74 -> 7.62 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4148 -> 3546 s, shuffle 22.45 -> 21.45 GB, spill 0.00 -> 0.00 GB, read 69.28 -> 44.72 GB, longest task 25 -> 37 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1131 -> 1027 s, shuffle 4.73 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 11.94 -> 7.76 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -43,6 +43,20 @@ def shared_lines(lines: DataFrame) -> Iterator[DataFrame]:
         shared.unpersist()
 
 
+@contextmanager
+def kept_totals(reports: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """The reports; those with totals stay on disk once computed, while several jobs read them.
+
+    Single order lines are not kept: picking them again from the lines costs less than a copy of them.
+    """
+    totals = [df.persist(StorageLevel.DISK_ONLY) for name, df in reports.items() if name != "sales_above_threshold"]
+    try:
+        yield reports
+    finally:
+        for kept in totals:
+            kept.unpersist()
+
+
 def publish_reports(lines: DataFrame, store: ReportStore, threshold: float = SALES_THRESHOLD,
                     k: int = TOP_K, min_discount: float = MIN_DISCOUNT,
                     min_profit: float = MIN_PROFIT) -> DataFrame:
@@ -64,10 +78,13 @@ def sales_report_batch(exported: DataFrame, store: ReportStore,
 
 
 def round_trip(lines: DataFrame, store: ReportStore) -> DataFrame:
-    """Store the six reports, fail unless they read back unchanged by name, and return all stored rows."""
-    with shared_lines(lines) as shared:
-        built = build_reports(shared, ordered=False)
-        store.write(built)
+    """Store the six reports, fail unless they read back unchanged by name, and return all stored rows.
+
+    What was written is also what is compared: totals are kept, not added up again. They are kept in as many
+    parts as they were shuffled to, so they are rebalanced into few files.
+    """
+    with shared_lines(lines) as shared, kept_totals(build_reports(shared, ordered=False)) as built:
+        store.write({name: df.hint("rebalance") if df.storageLevel.useDisk else df for name, df in built.items()})
         stored = store.tables(lines.sparkSession)
         check_stored(built, stored)
     return stacked(stored)
