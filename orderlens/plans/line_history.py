@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import feed as FD
@@ -48,27 +48,31 @@ class LineHistory:
             self._finish(BEFORE_ANY)
 
     def apply_feed(self, feed: DataFrame, through_batch: int | None = None) -> int:
-        """Append the batches after the last applied one, up to ``through_batch``; returns the last one applied."""
+        """Append the batches after the last applied one, up to ``through_batch``; returns the last one applied.
+
+        The feed is read once: the last batch is noted while its rows are stored.
+        """
         done = self.last_batch()
         if done is None:
             raise RuntimeError("start the history before applying feed rows")
         pending = feed.where(F.col("batch_no") > done)
         if through_batch is not None:
             pending = pending.where(F.col("batch_no") <= through_batch)
-        last = pending.agg(F.max("batch_no")).first()[0]
-        if last is None:
+        if pending.isEmpty():
             return done
-        delivered = FD.delivered_lines(pending, self.margin, self.pattern)
+        stored = Observation()
+        delivered = FD.delivered_lines(pending, self.margin, self.pattern).observe(stored, F.max("batch_no").alias("last"))
         delivered.write.mode("append").option("compression", "zstd").parquet(f"{self.root}/delivered")
+        last = stored.get["last"]
         self._finish(last)
         return last
 
     def delivered(self) -> DataFrame:
         """Every applied feed row as a cleaned line, with the reason if it is invalid."""
-        if self.last_batch() in (None, BEFORE_ANY):
+        last = self.last_batch()
+        if last in (None, BEFORE_ANY):
             return self.spark.createDataFrame([], FD.DELIVERED_SCHEMA)
-        return (self.spark.read.schema(FD.DELIVERED_SCHEMA).parquet(f"{self.root}/delivered")
-                .where(F.col("batch_no") <= self.last_batch()))
+        return self.spark.read.schema(FD.DELIVERED_SCHEMA).parquet(f"{self.root}/delivered").where(F.col("batch_no") <= last)
 
     def _starting(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/starting")

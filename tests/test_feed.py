@@ -118,6 +118,25 @@ def test_starting_lines_may_hold_copies(spark, scratch):
         assert sorted_rows(history.current(columns)) == sorted_rows(clean_columns(copies, columns)) == expected
 
 
+def test_the_feed_is_read_once(spark, scratch):
+    # messages made up for this test, in three batches; each row counts itself when it is read
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(i, i % 3, datetime(2021, 3, 1), *raw_row(ORDERDATE="2/5/2021 12:19", ORDERNUMBER=i)) for i in range(80)]
+    feed = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8).map(counted), FEED_SCHEMA, verifySchema=False)
+    history = LineHistory(spark, f"{scratch}/lines")
+    history.start(spark.createDataFrame([], CLEAN_SCHEMA))
+    read.value = 0
+    assert history.apply_feed(feed) == 2
+    assert 80 <= read.value < 160
+    assert history.apply_feed(feed) == history.apply_feed(feed.limit(0)) == 2
+    assert history.delivered().count() == history.current().count() == 80
+
+
 def test_history_of_a_line(spark):
     # messages made up for this test; the second correction arrives before the first
     feed = feed_frame(spark, [(2, 4, dict(SALES=12.0)), (1, 2, dict(SALES=11.0)), (1, 2, dict(SALES=11.0)), (3, 5, dict(SALES=-1.0)),
